@@ -25,25 +25,34 @@ def redelivery_change_report(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def apply_to_published_silver(spark: SparkSession, root: str, current: DataFrame,
-                              legacy: DataFrame, redeliveries: DataFrame) -> DataFrame:
+                              legacy: DataFrame, redeliveries: DataFrame,
+                              table: str = SILVER_TABLE,
+                              touched_files: DataFrame | None = None) -> DataFrame:
     """Rewrite only the silver day partitions whose rows the latest file versions change.
 
     Only days holding a row of a re-sent file are recomputed; their new rows are checkpointed,
     compared by fingerprint with the published days, and just the differing days are
-    overwritten. Running it again with no newer version rewrites nothing.
+    overwritten. Running it again with no newer version rewrites nothing. ``touched_files``
+    limits the recomputed days to those of some re-sent files (all versions still count).
     """
     checkpoint_root(spark)
-    published = tables.read_current(spark, root, SILVER_TABLE)
-    days = rd.touched_days(current, redeliveries).checkpoint()
+    published = tables.read_current(spark, root, table)
+    if touched_files is None:
+        days = rd.touched_days(current, redeliveries)
+    else:
+        files = F.broadcast(touched_files)
+        days = rd.touched_days(current.join(files, "source_file", "left_semi"),
+                               redeliveries.join(files, "source_file", "left_semi"))
+    days = days.checkpoint()
     fresh = rd.silver_of_days(current, legacy, redeliveries, days).checkpoint()
     old = published.join(F.broadcast(days), SILVER_PARTITIONS, "left_semi")
     changed = [tuple(r) for r in rd.changed_days(old, fresh).collect()]
     if changed:
         wanted = spark.createDataFrame(changed, "year int, month int, day int")
         to_write = fresh.join(F.broadcast(wanted), SILVER_PARTITIONS, "left_semi")
-        tables.overwrite_partitions(to_write.select(*SILVER_COLUMN_NAMES), root, SILVER_TABLE,
+        tables.overwrite_partitions(to_write.select(*SILVER_COLUMN_NAMES), root, table,
                                     SILVER_PARTITIONS)
-    return spark.table(SILVER_TABLE)
+    return spark.table(table)
 
 
 def apply_redeliveries(spark: SparkSession, source_dir: str) -> DataFrame:
