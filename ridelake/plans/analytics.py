@@ -14,7 +14,9 @@ from pyspark.sql import functions as F
 from ridelake.contract import DROPOFF, PICKUP
 from ridelake.functions.expressions import duration_minutes, safe_divide
 
-ONE = F.lit(1)
+
+def _one():
+    return F.lit(1)
 
 
 def _duration() -> F.Column:
@@ -24,7 +26,7 @@ def _duration() -> F.Column:
 def monthly_kpis(flat: DataFrame) -> DataFrame:
     """One row per stored month: trips, sums of the measures and mean duration, unrounded."""
     return flat.groupBy("year", "month").agg(
-        F.count(ONE).alias("trips"),
+        F.count(_one()).alias("trips"),
         F.sum("passenger_count").alias("passengers"),
         F.sum("trip_distance").alias("distance"),
         F.sum("fare_amount").alias("fare"),
@@ -38,14 +40,14 @@ def monthly_kpis(flat: DataFrame) -> DataFrame:
 def payment_mix_by_month(flat: DataFrame) -> DataFrame:
     """Trips, revenue and share of the month's trips per payment type (NULL its own group)."""
     per_type = flat.groupBy("year", "month", "payment_type").agg(
-        F.count(ONE).alias("trips"), F.sum("total_amount").alias("revenue"))
+        F.count(_one()).alias("trips"), F.sum("total_amount").alias("revenue"))
     month = Window.partitionBy("year", "month")
     return per_type.withColumn("trip_share", F.col("trips") / F.sum("trips").over(month))
 
 
 def vendor_monthly_revenue(flat: DataFrame) -> DataFrame:
     return flat.groupBy("year", "month", "vendor_id").agg(
-        F.count(ONE).alias("trips"),
+        F.count(_one()).alias("trips"),
         F.sum("total_amount").alias("revenue"),
         F.avg("total_amount").alias("avg_total_amount"),
     )
@@ -54,7 +56,7 @@ def vendor_monthly_revenue(flat: DataFrame) -> DataFrame:
 def tip_rate_by_payment_type(flat: DataFrame) -> DataFrame:
     """Tips as a share of fares per payment type, refunds included as they are."""
     agg = flat.groupBy("payment_type").agg(
-        F.count(ONE).alias("trips"),
+        F.count(_one()).alias("trips"),
         F.sum("tip_amount").alias("tips"),
         F.sum("fare_amount").alias("fares"),
     )
@@ -64,18 +66,18 @@ def tip_rate_by_payment_type(flat: DataFrame) -> DataFrame:
 def hour_of_week_demand(flat: DataFrame) -> DataFrame:
     """Trips and mean total per ISO weekday (1 = Monday) and stored pickup hour."""
     return (flat.groupBy((F.weekday(PICKUP) + 1).alias("day_of_week"), "hour")
-            .agg(F.count(ONE).alias("trips"), F.avg("total_amount").alias("avg_total_amount")))
+            .agg(F.count(_one()).alias("trips"), F.avg("total_amount").alias("avg_total_amount")))
 
 
 def pickup_zone_hourly_demand(flat: DataFrame) -> DataFrame:
     return flat.groupBy("pickup_location_id", "hour").agg(
-        F.count(ONE).alias("trips"), F.avg("trip_distance").alias("avg_distance"))
+        F.count(_one()).alias("trips"), F.avg("trip_distance").alias("avg_distance"))
 
 
 def top_zone_pairs_by_month(flat: DataFrame, k: int = 10) -> DataFrame:
     """The k busiest (pickup, dropoff) pairs per month, ties by ascending zone IDs, NULL first."""
     pairs = flat.groupBy("year", "month", "pickup_location_id", "dropoff_location_id").agg(
-        F.count(ONE).alias("trips"))
+        F.count(_one()).alias("trips"))
     order = Window.partitionBy("year", "month").orderBy(
         F.col("trips").desc(), F.col("pickup_location_id").asc_nulls_first(),
         F.col("dropoff_location_id").asc_nulls_first())
@@ -87,7 +89,7 @@ def top_zone_pairs_by_month(flat: DataFrame, k: int = 10) -> DataFrame:
 def top_pickup_zones_by_month(flat: DataFrame, k: int = 10) -> DataFrame:
     """The k pickup zones with most trips per month, with revenue; ties by zone, NULL first."""
     zones = flat.groupBy("year", "month", "pickup_location_id").agg(
-        F.count(ONE).alias("trips"), F.sum("total_amount").alias("revenue"))
+        F.count(_one()).alias("trips"), F.sum("total_amount").alias("revenue"))
     order = Window.partitionBy("year", "month").orderBy(
         F.col("trips").desc(), F.col("pickup_location_id").asc_nulls_first())
     ranked = zones.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
@@ -113,7 +115,7 @@ def fare_component_mismatch(silver: DataFrame, tolerance: float = 0.01 + 1e-9) -
 def refund_trips_by_month(flat: DataFrame) -> DataFrame:
     total = F.col("total_amount")
     return flat.groupBy("year", "month").agg(
-        F.count(ONE).alias("trips"),
+        F.count(_one()).alias("trips"),
         F.count_if(total < 0).alias("negative_trips"),
         F.sum(F.when(total < 0, total)).alias("refund_amount"),
         F.count_if(total == 0).alias("zero_trips"),
@@ -123,7 +125,7 @@ def refund_trips_by_month(flat: DataFrame) -> DataFrame:
 def negative_duration_trips_by_month(flat: DataFrame) -> DataFrame:
     d = _duration()
     return flat.groupBy("year", "month").agg(
-        F.count(ONE).alias("trips"),
+        F.count(_one()).alias("trips"),
         F.count_if(d < 0).alias("negative_duration_trips"),
         F.count_if(F.col(DROPOFF).isNull()).alias("missing_dropoff_trips"),
         F.count_if(d > 1440).alias("over_day_trips"),
@@ -133,7 +135,7 @@ def negative_duration_trips_by_month(flat: DataFrame) -> DataFrame:
 def airport_trips_by_month(silver: DataFrame) -> DataFrame:
     fee = F.col("airport_fee")
     return silver.groupBy("year", "month").agg(
-        F.count(ONE).alias("trips"),
+        F.count(_one()).alias("trips"),
         F.count_if(fee > 0).alias("airport_trips"),
         F.sum(fee).alias("airport_fees"),
         F.count_if(fee.isNull()).alias("unknown_fee_trips"),
@@ -142,7 +144,7 @@ def airport_trips_by_month(silver: DataFrame) -> DataFrame:
 
 def rate_code_profile(silver: DataFrame) -> DataFrame:
     return silver.groupBy("year", "month", "ratecodeid").agg(
-        F.count(ONE).alias("trips"), F.avg("fare_amount").alias("avg_fare_amount"))
+        F.count(_one()).alias("trips"), F.avg("fare_amount").alias("avg_fare_amount"))
 
 
 SURCHARGES = ["extra", "mta_tax", "improvement_surcharge", "congestion_surcharge", "airport_fee",
@@ -155,7 +157,7 @@ def surcharge_revenue_by_month(silver: DataFrame) -> DataFrame:
 
 def zone_flow_matrix(flat: DataFrame) -> DataFrame:
     return flat.groupBy("pickup_location_id", "dropoff_location_id").agg(
-        F.count(ONE).alias("trips"),
+        F.count(_one()).alias("trips"),
         F.avg(_duration()).alias("avg_duration_minutes"),
         F.avg("fare_amount").alias("avg_fare_amount"),
     )
@@ -173,7 +175,7 @@ def monthly_distinct_zones(flat: DataFrame) -> DataFrame:
     return pairs.groupBy("year", "month").agg(
         F.count_distinct(pu).alias("pickup_zones"),
         F.count_distinct(do).alias("dropoff_zones"),
-        F.count(F.when(pu.isNotNull() & do.isNotNull(), ONE)).alias("zone_pairs"),
+        F.count(F.when(pu.isNotNull() & do.isNotNull(), _one())).alias("zone_pairs"),
     )
 
 
@@ -186,7 +188,7 @@ def lower_quantile(df: DataFrame, group: list[str], value: str, q: float,
     holds one row per distinct value rather than one per trip.
     """
     counts = (df.where(F.col(value).isNotNull())
-              .groupBy(*group, value).agg(F.count(ONE).alias("__n")))
+              .groupBy(*group, value).agg(F.count(_one()).alias("__n")))
     by_value = Window.partitionBy(*group).orderBy(value).rowsBetween(
         Window.unboundedPreceding, Window.currentRow)
     whole = Window.partitionBy(*group)

@@ -13,7 +13,9 @@ from pyspark.sql import functions as F
 from ridelake.contract import DROPOFF, PICKUP, TRIP_COLUMN_NAMES
 from ridelake.functions.expressions import duration_minutes
 
-ONE = F.lit(1)
+
+def _one():
+    return F.lit(1)
 
 # Relative standard deviations of the distinct-count sketches (4 sigma stays inside the
 # tolerances the reports promise: 5% for zones per day, 2% for distinct trips).
@@ -25,7 +27,7 @@ QUANTILE_ACCURACY = 10_000
 
 def approx_distinct_pickup_zones_by_day(flat: DataFrame) -> DataFrame:
     return flat.groupBy("year", "month", "day").agg(
-        F.count(ONE).alias("trips"),
+        F.count(_one()).alias("trips"),
         F.approx_count_distinct("pickup_location_id", rsd=ZONES_RSD).alias("pickup_zones"))
 
 
@@ -33,14 +35,14 @@ def approx_duration_quantiles_by_hour(flat: DataFrame) -> DataFrame:
     d = duration_minutes(PICKUP, DROPOFF)
     q = F.percentile_approx(d, [0.5, 0.9, 0.99], QUANTILE_ACCURACY)
     out = (flat.where(d.isNotNull()).groupBy("hour")
-           .agg(F.count(ONE).alias("trips"), q.alias("__q")))
+           .agg(F.count(_one()).alias("trips"), q.alias("__q")))
     return out.select("hour", "trips", F.col("__q")[0].alias("p50"), F.col("__q")[1].alias("p90"),
                       F.col("__q")[2].alias("p99"))
 
 
 def approx_fare_median_by_month(flat: DataFrame) -> DataFrame:
     return (flat.where(F.col("fare_amount").isNotNull()).groupBy("year", "month")
-            .agg(F.count(ONE).alias("trips"),
+            .agg(F.count(_one()).alias("trips"),
                  F.percentile_approx("fare_amount", 0.5, QUANTILE_ACCURACY).alias("median_fare")))
 
 
@@ -55,7 +57,7 @@ def row_fingerprint(cols: list[str]) -> Column:
 def approx_distinct_trips(conformed: DataFrame) -> DataFrame:
     """Raw rows with a pickup and an estimate of how many distinct trips they hold."""
     rows = conformed.where(F.col(PICKUP).isNotNull())
-    return rows.agg(F.count(ONE).alias("raw_rows"),
+    return rows.agg(F.count(_one()).alias("raw_rows"),
                     F.approx_count_distinct(row_fingerprint(TRIP_COLUMN_NAMES), rsd=TRIPS_RSD)
                     .alias("distinct_trips"))
 
@@ -79,6 +81,6 @@ def heavy_zone_pairs(flat: DataFrame, limit: int = 50) -> DataFrame:
     pairs = (flat.where(F.col("pickup_location_id").isNotNull() &
                         F.col("dropoff_location_id").isNotNull())
              .groupBy("pickup_location_id", "dropoff_location_id")
-             .agg(F.count(ONE).alias("trips")))
+             .agg(F.count(_one()).alias("trips")))
     return pairs.orderBy(F.col("trips").desc(), "pickup_location_id",
                          "dropoff_location_id").limit(limit)

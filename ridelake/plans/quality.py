@@ -9,7 +9,9 @@ from ridelake.contract import PICKUP, TRIP_COLUMN_NAMES
 from ridelake.operators.conform import conform
 from ridelake.sources.trips import source_file_column
 
-ONE = F.lit(1)
+
+def _one():
+    return F.lit(1)
 
 # Folder part of a delivery path that names its month: yellow_taxi/YYYY/MM/.
 DELIVERY_MONTH_PATTERN = r"yellow_taxi/([0-9]{4})/([0-9]{2})/"
@@ -33,10 +35,10 @@ def dedup_report_by_file(current: DataFrame, legacy: DataFrame) -> DataFrame:
     rows = conformed_with_file(current, "current").unionByName(
         conformed_with_file(legacy, "legacy"))
     per_row = rows.groupBy("source_file", "format", *TRIP_COLUMN_NAMES).agg(
-        F.count(ONE).alias("__n"))
+        F.count(_one()).alias("__n"))
     return per_row.groupBy("source_file", "format").agg(
         F.sum("__n").cast("bigint").alias("rows"),
-        F.count(ONE).alias("distinct_rows"),
+        F.count(_one()).alias("distinct_rows"),
         F.sum(F.when(F.col(PICKUP).isNull(), F.col("__n")).otherwise(0)).cast("bigint")
         .alias("null_pickup_rows"),
     ).select("source_file", "format", "rows", "distinct_rows", "null_pickup_rows")
@@ -66,7 +68,7 @@ def column_null_profile(current: DataFrame, legacy: DataFrame) -> DataFrame:
     rows = conformed_with_file(current, "current").unionByName(
         conformed_with_file(legacy, "legacy"))
     wide = rows.groupBy("source_file").agg(
-        F.count(ONE).alias("rows"),
+        F.count(_one()).alias("rows"),
         *[F.count_if(F.col(c).isNull()).alias(c) for c in TRIP_COLUMN_NAMES])
     return wide.unpivot(["source_file", "rows"], TRIP_COLUMN_NAMES, "column_name",
                         "null_count").select("source_file", "column_name", "rows", "null_count")
@@ -84,7 +86,7 @@ def store_and_forward_share(current: DataFrame, legacy: DataFrame) -> DataFrame:
     rows = _flag_rows(current, "current").unionByName(_flag_rows(legacy, "legacy"))
     flagged = F.upper(F.trim(F.col("flag"))) == "Y"
     agg = rows.groupBy("format", "vendor_id").agg(
-        F.count(ONE).alias("rows"),
+        F.count(_one()).alias("rows"),
         F.count_if(flagged).alias("flagged_rows"),
         F.count_if(F.col("flag").isNull()).alias("null_flag_rows"),
     )
@@ -98,12 +100,12 @@ def cross_format_duplicates(current: DataFrame, legacy: DataFrame) -> DataFrame:
     aggregate, instead of an 18-column join.
     """
     tagged = (conform(current).where(F.col(PICKUP).isNotNull())
-              .withColumns({"__cur": ONE, "__leg": F.lit(0)})
+              .withColumns({"__cur": _one(), "__leg": F.lit(0)})
               .unionByName(conform(legacy).where(F.col(PICKUP).isNotNull())
-                           .withColumns({"__cur": F.lit(0), "__leg": ONE})))
+                           .withColumns({"__cur": F.lit(0), "__leg": _one()})))
     trips = tagged.groupBy(*TRIP_COLUMN_NAMES).agg(
         F.max("__cur").alias("cur"), F.max("__leg").alias("leg"))
     return (trips.where(F.col("leg") == 1)
             .groupBy(F.year(PICKUP).alias("year"), F.month(PICKUP).alias("month"))
-            .agg(F.count(ONE).alias("legacy_trips"),
+            .agg(F.count(_one()).alias("legacy_trips"),
                  F.sum("cur").cast("bigint").alias("also_current")))
