@@ -203,3 +203,130 @@ def duration_median_by_hour(flat: DataFrame) -> DataFrame:
     """Exact lower median of trip minutes per stored hour, negative durations included."""
     d = flat.select("hour", _duration().alias("duration"))
     return lower_quantile(d, ["hour"], "duration", 0.5, "trips", "median_duration_minutes")
+
+
+# DuckDB reference SQL for the analyses, over a relation named ``silver`` (see
+# ``ridelake.plans.silver.with_silver``); the flat fact's columns are silver's under other names.
+_MINUTES = "(date_diff('second', tpep_pickup_datetime, tpep_dropoff_datetime) / 60.0)"
+_HOUR = "CAST(hour(tpep_pickup_datetime) AS INTEGER)"
+
+MONTHLY_KPIS_SQL = f"""
+SELECT year, month, CAST(count(*) AS BIGINT) AS trips, sum(passenger_count) AS passengers,
+       sum(trip_distance) AS distance, sum(fare_amount) AS fare, sum(tip_amount) AS tips,
+       sum(tolls_amount) AS tolls, sum(total_amount) AS revenue,
+       avg({_MINUTES}) AS avg_duration_minutes
+FROM silver GROUP BY 1, 2"""
+
+PAYMENT_MIX_BY_MONTH_SQL = """
+SELECT year, month, payment_type, CAST(count(*) AS BIGINT) AS trips,
+       sum(total_amount) AS revenue,
+       count(*) / sum(count(*)) OVER (PARTITION BY year, month) AS trip_share
+FROM silver GROUP BY 1, 2, 3"""
+
+VENDOR_MONTHLY_REVENUE_SQL = """
+SELECT year, month, vendorid AS vendor_id, CAST(count(*) AS BIGINT) AS trips,
+       sum(total_amount) AS revenue, avg(total_amount) AS avg_total_amount
+FROM silver GROUP BY 1, 2, 3"""
+
+TIP_RATE_BY_PAYMENT_TYPE_SQL = """
+SELECT payment_type, CAST(count(*) AS BIGINT) AS trips, sum(tip_amount) AS tips,
+       sum(fare_amount) AS fares, sum(tip_amount) / NULLIF(sum(fare_amount), 0) AS tip_rate
+FROM silver GROUP BY 1"""
+
+HOUR_OF_WEEK_DEMAND_SQL = f"""
+SELECT CAST(isodow(tpep_pickup_datetime) AS INTEGER) AS day_of_week, {_HOUR} AS hour,
+       CAST(count(*) AS BIGINT) AS trips, avg(total_amount) AS avg_total_amount
+FROM silver GROUP BY 1, 2"""
+
+PICKUP_ZONE_HOURLY_DEMAND_SQL = f"""
+SELECT pulocationid AS pickup_location_id, {_HOUR} AS hour, CAST(count(*) AS BIGINT) AS trips,
+       avg(trip_distance) AS avg_distance
+FROM silver GROUP BY 1, 2"""
+
+TOP_ZONE_PAIRS_BY_MONTH_SQL = """
+SELECT year, month, CAST(rank AS INTEGER) AS rank, pickup_location_id, dropoff_location_id, trips
+FROM (SELECT year, month, pulocationid AS pickup_location_id, dolocationid AS dropoff_location_id,
+             CAST(count(*) AS BIGINT) AS trips,
+             row_number() OVER (PARTITION BY year, month ORDER BY count(*) DESC,
+                                pulocationid ASC NULLS FIRST, dolocationid ASC NULLS FIRST) AS rank
+      FROM silver GROUP BY 1, 2, 3, 4) t
+WHERE rank <= 10"""
+
+TOP_PICKUP_ZONES_BY_MONTH_SQL = """
+SELECT year, month, CAST(rank AS INTEGER) AS rank, pickup_location_id, trips, revenue
+FROM (SELECT year, month, pulocationid AS pickup_location_id, CAST(count(*) AS BIGINT) AS trips,
+             sum(total_amount) AS revenue,
+             row_number() OVER (PARTITION BY year, month ORDER BY count(*) DESC,
+                                pulocationid ASC NULLS FIRST) AS rank
+      FROM silver GROUP BY 1, 2, 3) t
+WHERE rank <= 10"""
+
+FARE_COMPONENT_MISMATCH_SQL = """
+SELECT *, total_amount - parts_sum AS difference
+FROM (SELECT *, coalesce(fare_amount, 0) + coalesce(extra, 0) + coalesce(mta_tax, 0)
+                + coalesce(tip_amount, 0) + coalesce(tolls_amount, 0)
+                + coalesce(improvement_surcharge, 0) + coalesce(congestion_surcharge, 0)
+                + coalesce(airport_fee, 0) AS parts_sum
+      FROM silver) t
+WHERE total_amount IS NOT NULL AND abs(total_amount - parts_sum) > 0.01 + 1e-9"""
+
+REFUND_TRIPS_BY_MONTH_SQL = """
+SELECT year, month, CAST(count(*) AS BIGINT) AS trips,
+       CAST(count(*) FILTER (WHERE total_amount < 0) AS BIGINT) AS negative_trips,
+       sum(total_amount) FILTER (WHERE total_amount < 0) AS refund_amount,
+       CAST(count(*) FILTER (WHERE total_amount = 0) AS BIGINT) AS zero_trips
+FROM silver GROUP BY 1, 2"""
+
+NEGATIVE_DURATION_TRIPS_BY_MONTH_SQL = f"""
+SELECT year, month, CAST(count(*) AS BIGINT) AS trips,
+       CAST(count(*) FILTER (WHERE {_MINUTES} < 0) AS BIGINT) AS negative_duration_trips,
+       CAST(count(*) FILTER (WHERE tpep_dropoff_datetime IS NULL) AS BIGINT)
+         AS missing_dropoff_trips,
+       CAST(count(*) FILTER (WHERE {_MINUTES} > 1440) AS BIGINT) AS over_day_trips
+FROM silver GROUP BY 1, 2"""
+
+AIRPORT_TRIPS_BY_MONTH_SQL = """
+SELECT year, month, CAST(count(*) AS BIGINT) AS trips,
+       CAST(count(*) FILTER (WHERE airport_fee > 0) AS BIGINT) AS airport_trips,
+       sum(airport_fee) AS airport_fees,
+       CAST(count(*) FILTER (WHERE airport_fee IS NULL) AS BIGINT) AS unknown_fee_trips
+FROM silver GROUP BY 1, 2"""
+
+RATE_CODE_PROFILE_SQL = """
+SELECT year, month, ratecodeid, CAST(count(*) AS BIGINT) AS trips, avg(fare_amount) AS avg_fare_amount
+FROM silver GROUP BY 1, 2, 3"""
+
+SURCHARGE_REVENUE_BY_MONTH_SQL = """
+SELECT year, month, sum(extra) AS extra, sum(mta_tax) AS mta_tax,
+       sum(improvement_surcharge) AS improvement_surcharge,
+       sum(congestion_surcharge) AS congestion_surcharge, sum(airport_fee) AS airport_fee,
+       sum(tolls_amount) AS tolls_amount
+FROM silver GROUP BY 1, 2"""
+
+ZONE_FLOW_MATRIX_SQL = f"""
+SELECT pulocationid AS pickup_location_id, dolocationid AS dropoff_location_id,
+       CAST(count(*) AS BIGINT) AS trips, avg({_MINUTES}) AS avg_duration_minutes,
+       avg(fare_amount) AS avg_fare_amount
+FROM silver GROUP BY 1, 2"""
+
+MONTHLY_DISTINCT_ZONES_SQL = """
+SELECT year, month, CAST(count(DISTINCT pulocationid) AS BIGINT) AS pickup_zones,
+       CAST(count(DISTINCT dolocationid) AS BIGINT) AS dropoff_zones,
+       CAST(count(DISTINCT (pulocationid, dolocationid))
+            FILTER (WHERE pulocationid IS NOT NULL AND dolocationid IS NOT NULL) AS BIGINT)
+         AS zone_pairs
+FROM silver GROUP BY 1, 2"""
+
+DURATION_MEDIAN_BY_HOUR_SQL = f"""
+WITH d AS (SELECT {_HOUR} AS hour, {_MINUTES} AS m FROM silver
+           WHERE tpep_dropoff_datetime IS NOT NULL),
+     ranked AS (SELECT hour, m, row_number() OVER (PARTITION BY hour ORDER BY m) AS pos,
+                       count(*) OVER (PARTITION BY hour) AS n
+                FROM d)
+SELECT hour, CAST(max(n) AS BIGINT) AS trips,
+       max(m) FILTER (WHERE pos = CAST(ceil(n / 2.0) AS BIGINT)) AS median_duration_minutes
+FROM ranked GROUP BY hour"""
+
+DAILY_TRIP_COUNTS_SQL = """
+SELECT year, month, day, CAST(count(*) AS BIGINT) AS trips, sum(total_amount) AS revenue
+FROM silver GROUP BY 1, 2, 3"""

@@ -17,6 +17,7 @@ from ridelake.functions.expressions import duration_minutes
 def _one():
     return F.lit(1)
 
+
 # Relative standard deviations of the distinct-count sketches (4 sigma stays inside the
 # tolerances the reports promise: 5% for zones per day, 2% for distinct trips).
 ZONES_RSD = 0.01

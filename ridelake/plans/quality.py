@@ -13,6 +13,7 @@ from ridelake.sources.trips import source_file_column
 def _one():
     return F.lit(1)
 
+
 # Folder part of a delivery path that names its month: yellow_taxi/YYYY/MM/.
 DELIVERY_MONTH_PATTERN = r"yellow_taxi/([0-9]{4})/([0-9]{2})/"
 
@@ -109,3 +110,71 @@ def cross_format_duplicates(current: DataFrame, legacy: DataFrame) -> DataFrame:
             .groupBy(F.year(PICKUP).alias("year"), F.month(PICKUP).alias("month"))
             .agg(F.count(_one()).alias("legacy_trips"),
                  F.sum("cur").cast("bigint").alias("also_current")))
+
+
+# DuckDB reference SQL for the delivery-file ledgers, over views named trip_records and
+# trip_records_legacy.
+def _conformed_with_file() -> str:
+    from ridelake.plans.silver import conformed_trips_sql
+    return conformed_trips_sql(", source_file, 'current' AS format", ", SOURCE_FILE, 'legacy'")
+
+
+DEDUP_REPORT_BY_FILE_SQL = f"""
+SELECT source_file, format, CAST(sum(n) AS BIGINT) AS rows, CAST(count(*) AS BIGINT) AS distinct_rows,
+       CAST(coalesce(sum(n) FILTER (WHERE tpep_pickup_datetime IS NULL), 0) AS BIGINT)
+         AS null_pickup_rows
+FROM (SELECT *, count(*) AS n FROM ({_conformed_with_file()}) c GROUP BY ALL) t
+GROUP BY 1, 2"""
+
+LATE_RECORDS_BY_FILE_SQL = f"""
+SELECT source_file, file_year, file_month,
+       CAST(count(tpep_pickup_datetime) AS BIGINT) AS rows,
+       CAST(count(*) FILTER (WHERE tpep_pickup_datetime < make_timestamp(file_year, file_month, 1,
+                                                                        0, 0, 0)) AS BIGINT)
+         AS before_month_rows,
+       CAST(count(*) FILTER (WHERE tpep_pickup_datetime >= make_timestamp(file_year, file_month, 1,
+                                                                         0, 0, 0)
+                                   + INTERVAL 1 MONTH) AS BIGINT) AS after_month_rows
+FROM (SELECT *, CAST(regexp_extract(source_file, 'yellow_taxi/([0-9]{{4}})/', 1) AS INTEGER)
+                  AS file_year,
+             CAST(regexp_extract(source_file, 'yellow_taxi/[0-9]{{4}}/([0-9]{{2}})/', 1) AS INTEGER)
+                  AS file_month
+      FROM ({_conformed_with_file()}) c) t
+GROUP BY 1, 2, 3"""
+
+COLUMN_NULL_PROFILE_SQL = f"""
+WITH c AS ({_conformed_with_file()})
+SELECT source_file, column_name, CAST(rows AS BIGINT) AS rows, CAST(null_count AS BIGINT) AS null_count
+FROM (UNPIVOT (SELECT source_file, count(*) AS rows,
+                      {", ".join(f"count(*) FILTER (WHERE {n} IS NULL) AS {n}"
+                                 for n in TRIP_COLUMN_NAMES)}
+               FROM c GROUP BY source_file)
+      ON {", ".join(TRIP_COLUMN_NAMES)} INTO NAME column_name VALUE null_count)"""
+
+STORE_AND_FORWARD_SHARE_SQL = """
+SELECT format, vendor_id, CAST(count(*) AS BIGINT) AS rows,
+       CAST(count(*) FILTER (WHERE upper(trim(flag)) = 'Y') AS BIGINT) AS flagged_rows,
+       CAST(count(*) FILTER (WHERE flag IS NULL) AS BIGINT) AS null_flag_rows,
+       count(*) FILTER (WHERE upper(trim(flag)) = 'Y') / count(*) AS flagged_share
+FROM (SELECT 'current' AS format, CAST(VendorID AS BIGINT) AS vendor_id,
+             CAST(store_and_fwd_flag AS VARCHAR) AS flag FROM trip_records
+      UNION ALL
+      SELECT 'legacy', CAST(VENDORID AS BIGINT), CAST(STORE_AND_FWD_FLAG AS VARCHAR)
+      FROM trip_records_legacy) t
+GROUP BY 1, 2"""
+
+CROSS_FORMAT_DUPLICATES_SQL = f"""
+WITH c AS ({_conformed_with_file()}),
+     cur AS (SELECT * EXCLUDE (source_file, format) FROM c
+             WHERE format = 'current' AND tpep_pickup_datetime IS NOT NULL),
+     leg AS (SELECT DISTINCT * EXCLUDE (source_file, format) FROM c
+             WHERE format = 'legacy' AND tpep_pickup_datetime IS NOT NULL),
+     both_formats AS (SELECT * FROM leg INTERSECT SELECT * FROM cur),
+     per_month AS (SELECT CAST(year(tpep_pickup_datetime) AS INTEGER) AS year,
+                          CAST(month(tpep_pickup_datetime) AS INTEGER) AS month,
+                          CAST(count(*) AS BIGINT) AS legacy_trips FROM leg GROUP BY 1, 2),
+     shared AS (SELECT CAST(year(tpep_pickup_datetime) AS INTEGER) AS year,
+                       CAST(month(tpep_pickup_datetime) AS INTEGER) AS month,
+                       CAST(count(*) AS BIGINT) AS also_current FROM both_formats GROUP BY 1, 2)
+SELECT p.year, p.month, p.legacy_trips, CAST(coalesce(s.also_current, 0) AS BIGINT) AS also_current
+FROM per_month p LEFT JOIN shared s ON p.year = s.year AND p.month = s.month"""

@@ -50,9 +50,11 @@ def silver_trips(current: DataFrame, legacy: DataFrame | None = None) -> DataFra
     return clean(union_by_name(frames))
 
 
-# DuckDB SQL computing the silver rows from views named trip_records and trip_records_legacy; it
-# states the conforming rules independently of Spark and serves as the reference in tests.
-CONFORMED_TRIPS_SQL = r"""
+# DuckDB SQL computing the conformed rows from views named trip_records and trip_records_legacy;
+# it states the conforming rules independently of Spark and serves as the reference in tests.
+def conformed_trips_sql(current_extra: str = "", legacy_extra: str = "") -> str:
+    """Both formats conformed and appended; ``*_extra`` append columns to each branch."""
+    return rf"""
 SELECT CAST(VendorID AS BIGINT) AS vendorid, CAST(PULocationID AS BIGINT) AS pulocationid,
        CAST(DOLocationID AS BIGINT) AS dolocationid, CAST(payment_type AS BIGINT) AS payment_type,
        CAST(tpep_pickup_datetime AS TIMESTAMP) AS tpep_pickup_datetime,
@@ -64,7 +66,7 @@ SELECT CAST(VendorID AS BIGINT) AS vendorid, CAST(PULocationID AS BIGINT) AS pul
        CAST(improvement_surcharge AS DOUBLE) AS improvement_surcharge,
        CAST(total_amount AS DOUBLE) AS total_amount,
        CAST(congestion_surcharge AS DOUBLE) AS congestion_surcharge,
-       CAST(Airport_fee AS DOUBLE) AS airport_fee
+       CAST(Airport_fee AS DOUBLE) AS airport_fee{current_extra}
 FROM trip_records
 UNION ALL
 SELECT CAST(VENDORID AS BIGINT), CAST(PULOCATIONID AS BIGINT), CAST(DOLOCATIONID AS BIGINT),
@@ -75,10 +77,13 @@ SELECT CAST(VENDORID AS BIGINT), CAST(PULOCATIONID AS BIGINT), CAST(DOLOCATIONID
        CASE WHEN regexp_full_match(trim(TIP_AMOUNT), '[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?')
             THEN TRY_CAST(trim(TIP_AMOUNT) AS DOUBLE) END,
        CAST(TOLLS_AMOUNT AS DOUBLE), CAST(IMPROVEMENT_SURCHARGE AS DOUBLE), CAST(TOTAL_AMOUNT AS DOUBLE),
-       CAST(NULL AS DOUBLE), CAST(NULL AS DOUBLE)
+       CAST(NULL AS DOUBLE), CAST(NULL AS DOUBLE){legacy_extra}
 FROM trip_records_legacy
 """
 
+
+CONFORMED_TRIPS_SQL = conformed_trips_sql()
+
 SILVER_TRIPS_SQL = f"""
 SELECT *, CAST(year(tpep_pickup_datetime) AS INTEGER) AS year,
        CAST(month(tpep_pickup_datetime) AS INTEGER) AS month,
@@ -89,4 +94,7 @@ FROM (SELECT DISTINCT * FROM ({CONFORMED_TRIPS_SQL}) c WHERE tpep_pickup_datetim
 
 def with_silver(sql: str) -> str:
     """Prefix DuckDB SQL over a relation named ``silver`` with the silver definition."""
-    return f"WITH silver AS ({SILVER_TRIPS_SQL}) {sql}"
+    body = sql.lstrip()
+    if body[:5].upper() == "WITH ":
+        return f"WITH silver AS ({SILVER_TRIPS_SQL}), {body[5:]}"
+    return f"WITH silver AS ({SILVER_TRIPS_SQL}) {body}"

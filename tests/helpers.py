@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import decimal
 import math
 import os
 
@@ -21,8 +22,22 @@ def duck(source_dir: str) -> duckdb.DuckDBPyConnection:
     return con
 
 
-def duck_rows(source_dir: str, sql: str) -> pd.DataFrame:
-    return duck(source_dir).execute(sql).fetchdf()
+class DuckResult:
+    """Rows and column names of a DuckDB query, values as DuckDB returns them."""
+
+    def __init__(self, columns: list[str], rows: list[tuple]):
+        self.columns = columns
+        self.rows = rows
+
+    def __getitem__(self, names: list[str]) -> "DuckResult":
+        idx = [self.columns.index(n) for n in names]
+        return DuckResult(list(names), [tuple(r[i] for i in idx) for r in self.rows])
+
+
+def duck_rows(source_dir: str, sql: str) -> DuckResult:
+    cur = duck(source_dir).execute(sql)
+    columns = [d[0] for d in cur.description]
+    return DuckResult(columns, cur.fetchall())
 
 
 def _norm(v):
@@ -32,19 +47,31 @@ def _norm(v):
         return None
     if isinstance(v, pd.Timestamp):
         return v.to_pydatetime().replace(tzinfo=None)
+    if isinstance(v, decimal.Decimal):
+        return float(v)
     if hasattr(v, "item"):
         return v.item()
     return v
 
 
 def rows_of(df) -> list[tuple]:
+    if isinstance(df, DuckResult):
+        return [tuple(_norm(v) for v in r) for r in df.rows]
     if isinstance(df, pd.DataFrame):
         return [tuple(_norm(v) for v in r) for r in df.astype(object).itertuples(index=False)]
     return [tuple(_norm(v) for v in r) for r in df.collect()]
 
 
 def _key(row):
-    return tuple((v is not None, str(type(v)), v if v is not None else 0) for v in row)
+    out = []
+    for v in row:
+        if v is None:
+            out.append((0, 0.0, ""))
+        elif isinstance(v, (int, float)) and not isinstance(v, bool):
+            out.append((1, float(v), ""))
+        else:
+            out.append((2, 0.0, str(v)))
+    return tuple(out)
 
 
 def same_values(a, b, tol: float) -> bool:
