@@ -1,8 +1,10 @@
 """Exploration over the facts: sketches, reproducible samples and heavy zone pairs.
 
-Sketch aggregates (HyperLogLog++ for distinct counts, Greenwald-Khanna for quantiles) are
-Spark's own: each task keeps a small fixed-size summary per group and only summaries are
-shuffled, so memory stays bounded however many trips a day, hour or month holds.
+Sketch aggregates are Spark's own: HLL sketches (Apache DataSketches) for distinct counts and
+Greenwald-Khanna summaries for quantiles. Each task keeps a small fixed-size summary per group and
+only summaries are shuffled, so memory stays bounded however many trips a day, hour or month
+holds. HLL sketches keep small sets as exact coupon lists and switch to registers only when a
+group grows, so small days are counted exactly and large ones within the sketch's error.
 """
 
 from __future__ import annotations
@@ -18,10 +20,10 @@ def _one():
     return F.lit(1)
 
 
-# Relative standard deviations of the distinct-count sketches (4 sigma stays inside the
-# tolerances the reports promise: 5% for zones per day, 2% for distinct trips).
-ZONES_RSD = 0.01
-TRIPS_RSD = 0.004
+# Size (log2 of registers) of the distinct-count sketches; relative standard error is about
+# 1.04 / sqrt(2 ** k), so 4 sigma stays inside 5% for zones per day and 2% for distinct trips.
+ZONES_LG_K = 14
+TRIPS_LG_K = 16
 # Quantile sketch accuracy: rank error at most n / QUANTILE_ACCURACY.
 QUANTILE_ACCURACY = 10_000
 
@@ -29,7 +31,8 @@ QUANTILE_ACCURACY = 10_000
 def approx_distinct_pickup_zones_by_day(flat: DataFrame) -> DataFrame:
     return flat.groupBy("year", "month", "day").agg(
         F.count(_one()).alias("trips"),
-        F.approx_count_distinct("pickup_location_id", rsd=ZONES_RSD).alias("pickup_zones"))
+        F.hll_sketch_estimate(F.hll_sketch_agg("pickup_location_id", ZONES_LG_K))
+        .alias("pickup_zones"))
 
 
 def approx_duration_quantiles_by_hour(flat: DataFrame) -> DataFrame:
@@ -59,8 +62,8 @@ def approx_distinct_trips(conformed: DataFrame) -> DataFrame:
     """Raw rows with a pickup and an estimate of how many distinct trips they hold."""
     rows = conformed.where(F.col(PICKUP).isNotNull())
     return rows.agg(F.count(_one()).alias("raw_rows"),
-                    F.approx_count_distinct(row_fingerprint(TRIP_COLUMN_NAMES), rsd=TRIPS_RSD)
-                    .alias("distinct_trips"))
+                    F.hll_sketch_estimate(F.hll_sketch_agg(row_fingerprint(TRIP_COLUMN_NAMES),
+                                                           TRIPS_LG_K)).alias("distinct_trips"))
 
 
 def sample_trips(silver: DataFrame, fraction: float = 0.01, seed: int = 42) -> DataFrame:
