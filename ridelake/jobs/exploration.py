@@ -67,3 +67,8 @@ def zone_flow_rank(spark: SparkSession, source_dir: str) -> DataFrame:
 def tip_amount_model(spark: SparkSession, source_dir: str) -> DataFrame:
     """Held-out card trips scored by a tip model trained on the rest."""
     return tip_model.fit_and_score(flat_rows(spark, source_dir))
+
+
+def tip_model_holdout_metrics(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Held-out rows, RMSE, RMSE of predicting the mean tip, and R squared of the tip model."""
+    return tip_model.holdout_metrics(tip_amount_model(spark, source_dir))

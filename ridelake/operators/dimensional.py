@@ -13,8 +13,9 @@ from pyspark.sql import functions as F
 
 from ridelake.functions.expressions import surrogate_key
 
-# Dimensions up to this many rows are broadcast to every task.
-BROADCAST_ROW_LIMIT = 1_000_000
+# Dimensions up to this many rows are broadcast to every task. A row of key plus 64-character
+# hash key is about 100 bytes, so the bound keeps a broadcast under about 50 MB.
+BROADCAST_ROW_LIMIT = 500_000
 
 
 def has_at_most(df: DataFrame, rows: int) -> bool:
