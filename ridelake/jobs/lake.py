@@ -8,6 +8,8 @@ and a lost executor during the gold build recomputes from silver files, not from
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -85,29 +87,34 @@ def silver_trips(spark: SparkSession, source_dir: str) -> DataFrame:
 def publish_gold_from(silver: DataFrame, root: str, cluster: bool = False) -> DataFrame:
     """Write and register the five gold tables from silver; one row per table published.
 
-    With ``cluster`` the star fact is z-ordered on its location and payment keys as it is
-    written, which saves rewriting it afterwards.
+    The five writes are independent Spark jobs and run concurrently, so the small dimension
+    jobs share the cluster with the two facts instead of waiting for them. With ``cluster`` the
+    star fact is z-ordered on its location and payment keys as it is written, which saves
+    rewriting it afterwards.
     """
     spark = silver.sparkSession
-    fact = gold.fact_trips(silver)
     layout = None
     if cluster:
         files = files_for(silver.count(), CLUSTER_ROWS_PER_FILE)
+
         def layout(df):
             return clustered(df, CLUSTER_KEYS, FACT_PARTITIONS, files)
-    out = [
-        (FACT_TABLE, tables.publish(fact, root, FACT_TABLE, FACT_PARTITIONS, layout=layout),
-         "year,month"),
-        (DIM_LOCATION_TABLE, tables.publish(gold.dim_location(silver), root, DIM_LOCATION_TABLE),
-         ""),
-        (DIM_DATETIME_TABLE, tables.publish(gold.dim_datetime(silver), root, DIM_DATETIME_TABLE),
-         ""),
-        (DIM_PAYMENT_TABLE, tables.publish(gold.dim_payment(silver), root, DIM_PAYMENT_TABLE),
-         ""),
-        (FLAT_TABLE, tables.publish(gold.fact_trips_flat(silver), root, FLAT_TABLE,
-                                    FACT_PARTITIONS), "year,month"),
+
+    plans = [
+        (FACT_TABLE, gold.fact_trips(silver), FACT_PARTITIONS, layout),
+        (DIM_LOCATION_TABLE, gold.dim_location(silver), [], None),
+        (DIM_DATETIME_TABLE, gold.dim_datetime(silver), [], None),
+        (DIM_PAYMENT_TABLE, gold.dim_payment(silver), [], None),
+        (FLAT_TABLE, gold.fact_trips_flat(silver), FACT_PARTITIONS, None),
     ]
-    rows = [(name, df.count(), parts) for name, df, parts in out]
+
+    def write(plan):
+        name, df, parts, lay = plan
+        out = tables.publish(df, root, name, parts, layout=lay)
+        return name, out.count(), ",".join(parts)
+
+    with ThreadPoolExecutor(max_workers=len(plans)) as pool:
+        rows = list(pool.map(write, plans))
     return spark.createDataFrame(rows, "table_name string, row_count bigint, "
                                        "partition_columns string")
 
@@ -120,7 +127,8 @@ def publish_gold(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def _published_silver(spark: SparkSession, source_dir: str) -> DataFrame:
-    return build_silver(spark, source_dir)
+    """Silver rows for a single gold table: derived in the same plan, not written first."""
+    return silver_rows(spark, source_dir)
 
 
 def fact_trips(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -241,9 +249,13 @@ def silver_required_columns_check(spark: SparkSession, source_dir: str) -> DataF
 
 
 def layer_row_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Row counts from raw input to both facts; silver is checkpointed once and the facts are
+    counted from it, so deduplication runs a single time."""
+    from ridelake.session import checkpoint_root
     prepare(spark)
+    checkpoint_root(spark)
     raw = union_by_name([conform_current(trips.read_current(spark, source_dir)),
                          conform_legacy(trips.read_legacy(spark, source_dir))])
-    silver = silver_rows(spark, source_dir)
+    silver = silver_rows(spark, source_dir).checkpoint()
     return checks.layer_row_reconciliation(spark, raw, silver, gold.fact_trips(silver),
                                            gold.fact_trips_flat(silver))

@@ -70,7 +70,8 @@ def change_report(current: DataFrame, redeliveries: DataFrame) -> DataFrame:
         F.count_if((F.col("o") == 1) & (F.col("l") == 0)).alias("withdrawn_rows"),
         F.count_if((F.col("o") == 0) & (F.col("l") == 1)).alias("added_rows"))
     return (stamps.join(counts, "source_file", "left")
-            .select("source_file", F.col("versions").cast("bigint"), "latest_delivered_at",
+            .select("source_file", F.col("versions").cast("bigint"),
+                    F.col("latest_delivered_at").cast("timestamp").alias("latest_delivered_at"),
                     *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c)
                       for c in ["kept_rows", "withdrawn_rows", "added_rows"]]))
 

@@ -51,7 +51,7 @@ def silver_trips(current: DataFrame, legacy: DataFrame | None = None) -> DataFra
 
 
 # DuckDB SQL computing the conformed rows from views named trip_records and trip_records_legacy;
-# it states the conforming rules independently of Spark and serves as the reference in tests.
+# it states the conforming rules independently of Spark and serves as the expected answer in tests.
 def conformed_trips_sql(current_extra: str = "", legacy_extra: str = "") -> str:
     """Both formats conformed and appended; ``*_extra`` append columns to each branch."""
     return rf"""

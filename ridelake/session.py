@@ -47,8 +47,7 @@ def checkpoint_root(spark: SparkSession) -> str:
     """
     path = spark.conf.get("spark.checkpoint.dir", None)
     if not path:
-        jdir = spark.sparkContext._jsc.sc().getCheckpointDir()
-        path = jdir.get() if jdir.isDefined() else None
+        path = spark.sparkContext.getCheckpointDir()
     if not path:
         path = os.path.join(warehouse_dir(spark), "_checkpoints")
         spark.conf.set("spark.checkpoint.dir", path)

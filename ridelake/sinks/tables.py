@@ -13,6 +13,7 @@ rows of the current slot, using Spark's dynamic partition overwrite.
 from __future__ import annotations
 
 import os
+import threading
 import uuid
 
 from pyspark.errors import AnalysisException
@@ -21,6 +22,9 @@ from pyspark.sql import functions as F
 
 SLOTS = ("a", "b")
 
+# Catalog changes are serialized when several tables publish from concurrent threads.
+_CATALOG_LOCK = threading.Lock()
+
 
 def _table_dir(root: str, name: str) -> str:
     schema, table = name.split(".")
@@ -49,12 +53,13 @@ def register(spark: SparkSession, name: str, location: str, fmt: str,
              partition_by: list[str]) -> None:
     """Bind a catalog name to a location afresh, so schema and partitions follow the data."""
     schema = name.split(".")[0]
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS {schema}")
-    spark.sql(f"DROP TABLE IF EXISTS {name}")
-    spark.catalog.createTable(name, path=location, source=fmt)
-    if partition_by:
-        spark.catalog.recoverPartitions(name)
-    spark.catalog.refreshTable(name)
+    with _CATALOG_LOCK:
+        spark.sql(f"CREATE DATABASE IF NOT EXISTS {schema}")
+        spark.sql(f"DROP TABLE IF EXISTS {name}")
+        spark.catalog.createTable(name, path=location, source=fmt)
+        if partition_by:
+            spark.catalog.recoverPartitions(name)
+        spark.catalog.refreshTable(name)
 
 
 def publish(df: DataFrame, root: str, name: str, partition_by: list[str] = (),

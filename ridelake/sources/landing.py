@@ -19,6 +19,7 @@ import hashlib
 import io
 import os
 import sys
+import uuid
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -309,8 +310,12 @@ def _copier(target_root: str):
                 data = data or b""
                 full = f"{base.rstrip('/')}/{tgt}"
                 filesystem.create_dir(full.rsplit("/", 1)[0], recursive=True)
-                with filesystem.open_output_stream(full) as f:
+                # Write beside the target, then move it into place: a retried or speculative
+                # task never leaves a half-written copy under the final name.
+                staging = f"{full}.{uuid.uuid4().hex}.tmp"
+                with filesystem.open_output_stream(staging) as f:
                     f.write(data)
+                filesystem.move(staging, full)
                 out["source_path"].append(src)
                 out["target_path"].append(tgt)
                 out["length"].append(len(data))

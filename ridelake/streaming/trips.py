@@ -17,6 +17,7 @@ from ridelake.streaming.common import (
     read_or_none,
     register_path,
     run_available,
+    stateful_settings,
 )
 
 
@@ -68,7 +69,8 @@ def hourly_zone_counts(conformed_stream: DataFrame, store: str, checkpoint: str)
         (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("window_day").parquet(store))
 
-    run_available(counts.writeStream.outputMode("update").foreachBatch(upsert), checkpoint)
+    with stateful_settings(conformed_stream.sparkSession):
+        run_available(counts.writeStream.outputMode("update").foreachBatch(upsert), checkpoint)
 
 
 def monthly_revenue_upsert(conformed_stream: DataFrame, trip_store: str, table_root: str,

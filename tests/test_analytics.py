@@ -42,7 +42,7 @@ RAW_CASES = [
 
 
 @pytest.mark.parametrize("job,ref", SILVER_CASES, ids=[c[0].__name__ for c in SILVER_CASES])
-def test_analysis_matches_reference(spark, small_dir, job, ref):
+def test_analysis_matches_duckdb(spark, small_dir, job, ref):
     actual = job(spark, small_dir)
     expected = duck_rows(small_dir, with_silver(ref))
     assert actual.columns == list(expected.columns)
@@ -50,7 +50,7 @@ def test_analysis_matches_reference(spark, small_dir, job, ref):
 
 
 @pytest.mark.parametrize("job,ref", RAW_CASES, ids=[c[0].__name__ for c in RAW_CASES])
-def test_file_ledger_matches_reference(spark, small_dir, job, ref):
+def test_file_ledger_matches_duckdb(spark, small_dir, job, ref):
     actual = job(spark, small_dir)
     expected = duck_rows(small_dir, ref)
     assert actual.columns == list(expected.columns)

@@ -28,7 +28,7 @@ CASES = [
 
 
 @pytest.mark.parametrize("job,ref,ordered,rounded", CASES, ids=[c[0].__name__ for c in CASES])
-def test_report_matches_reference(spark, small_dir, job, ref, ordered, rounded):
+def test_report_matches_duckdb(spark, small_dir, job, ref, ordered, rounded):
     actual = job(spark, small_dir)
     expected = duck_rows(small_dir, with_silver(ref))
     assert actual.columns == list(expected.columns)

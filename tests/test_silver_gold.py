@@ -14,7 +14,7 @@ from ridelake.plans.silver import SILVER_TRIPS_SQL
 from tests.helpers import assert_same_rows, duck_rows
 
 
-def test_silver_matches_reference(spark, small_dir):
+def test_silver_matches_duckdb(spark, small_dir):
     actual = silver_rows(spark, small_dir)
     assert actual.schema.simpleString() == SILVER_SCHEMA.simpleString()
     expected = duck_rows(small_dir, SILVER_TRIPS_SQL)

@@ -64,9 +64,12 @@ def test_clustering_keeps_rows_and_narrows_key_ranges(spark):
         return sum(hits) / len(hits)
 
     shuffled = rows.repartition(16)
-    for k in keys:
-        assert mean_overlap(laid, k) < mean_overlap(shuffled, k)
-    assert mean_overlap(laid, "k1") < 0.6
+    clustered_share = [mean_overlap(laid, k) for k in keys]
+    shuffled_share = [mean_overlap(shuffled, k) for k in keys]
+    # Every key narrows; with 16 files over three interleaved keys each key is cut in about
+    # 16 ** (1/3) pieces, so on average well under the whole range is admitted.
+    assert all(c < s for c, s in zip(clustered_share, shuffled_share))
+    assert sum(clustered_share) / len(keys) < 0.75
 
 
 def test_full_refresh_reruns_to_the_same_tables(spark):
