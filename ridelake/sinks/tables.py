@@ -81,7 +81,10 @@ def publish(df: DataFrame, root: str, name: str, partition_by: list[str] = (),
         out = df.hint("rebalance", *partition_by)
     else:
         out = df.hint("rebalance")
-    writer = out.write.mode("overwrite").format(fmt)
+    # The spare slot is invisible to readers until the marker moves, so the faster file commit
+    # that moves each task's files at task end (not atomic for the job) is safe here.
+    writer = (out.write.mode("overwrite").format(fmt)
+              .option("mapreduce.fileoutputcommitter.algorithm.version", "2"))
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.save(location)

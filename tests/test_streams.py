@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
@@ -90,3 +91,66 @@ def test_monthly_upsert_counts_repeats_once(spark, scratch_dir, small_dir):
 
 def test_silver_rows_helper_is_the_batch_answer(spark, small_dir):
     assert silver_rows(spark, small_dir).count() > 0
+
+
+def test_redelivery_stream_newest_version_wins_in_any_order(spark, scratch_dir, small_dir):
+    from ridelake.jobs.redelivery import apply_to_published_silver
+    from ridelake.plans import redelivery as rd
+    from ridelake.sinks import tables
+    from ridelake.streaming.redelivery import apply_arriving_versions
+
+    red = pq.read_table(os.path.join(small_dir, "trip_redeliveries.parquet"))
+    stamps = sorted(set(red.column("delivered_at").to_pylist()), reverse=True)
+    src = os.path.join(scratch_dir, "versions")
+    os.makedirs(src)
+    # Newest versions arrive first, older ones after them.
+    for k, stamp in enumerate(stamps):
+        mask = pa.array([v == stamp for v in red.column("delivered_at").to_pylist()])
+        pq.write_table(red.filter(mask), os.path.join(src, f"part-{k:03d}.parquet"))
+
+    current = spark.read.parquet(os.path.join(small_dir, "trip_records.parquet"))
+    legacy = spark.read.parquet(os.path.join(small_dir, "trip_records_legacy.parquet"))
+    root = os.path.join(scratch_dir, "lake")
+    tables.publish(silver_trips(current, legacy), root, "streams.resilver",
+                   ["year", "month", "day"])
+
+    def apply(versions, touched):
+        apply_to_published_silver(spark, root, current, legacy, versions,
+                                  table="streams.resilver", touched_files=touched)
+
+    stream = stream_files(spark, src, "*.parquet", max_files_per_trigger=1)
+    apply_arriving_versions(stream, os.path.join(scratch_dir, "store"),
+                            os.path.join(scratch_dir, "progress"), apply)
+    got = tables.read_current(spark, root, "streams.resilver").select(*SILVER_COLUMN_NAMES)
+    redeliveries = spark.read.parquet(os.path.join(small_dir, "trip_redeliveries.parquet"))
+    want = rd.applied_silver(current, legacy, redeliveries)
+    assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+
+
+def test_landed_files_stream_loads_each_file_once(spark, scratch_dir, small_dir):
+    from ridelake.sources import landing
+    from ridelake.streaming.landed import load_landed_files
+
+    listing = pq.read_table(os.path.join(small_dir, "raw_files.parquet"))
+    src = os.path.join(scratch_dir, "listing")
+    os.makedirs(src)
+    half = listing.num_rows // 2
+    pq.write_table(listing.slice(0, half), os.path.join(src, "part-000.parquet"))
+    rows_store = os.path.join(scratch_dir, "rows")
+    rejected_store = os.path.join(scratch_dir, "rejected")
+    progress = os.path.join(scratch_dir, "progress")
+
+    def run():
+        load_landed_files(stream_files(spark, src, "*.parquet", max_files_per_trigger=1),
+                          rows_store, rejected_store, progress)
+
+    run()
+    pq.write_table(listing.slice(half), os.path.join(src, "part-001.parquet"))
+    run()
+    run()
+    got = spark.read.parquet(rows_store).drop("batch_id")
+    want, rejected = landing.read_landed(spark.read.parquet(os.path.join(small_dir,
+                                                                         "raw_files.parquet")))
+    assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+    got_rejected = spark.read.parquet(rejected_store).drop("batch_id")
+    assert sorted(map(tuple, got_rejected.collect())) == sorted(map(tuple, rejected.collect()))
