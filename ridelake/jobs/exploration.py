@@ -51,16 +51,18 @@ def approx_top_zone_pairs(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def zone_flow_rank(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Stationary share of trip flow per zone over the pickup-to-dropoff trip graph."""
+    """Stationary share of trip flow per zone over the pickup-to-dropoff trip graph.
+
+    Trips reduce to counts per (pickup, dropoff) pair, NULLs included, in one aggregate bounded by
+    the zone domain squared; only that small table is checkpointed, and both the weighted edges
+    and the node set come from it.
+    """
     checkpoint_root(spark)
-    flat = flat_rows(spark, source_dir).checkpoint()
-    edges = (flat.where(F.col("pickup_location_id").isNotNull() &
-                        F.col("dropoff_location_id").isNotNull())
-             .groupBy(F.col("pickup_location_id").alias("src"),
-                      F.col("dropoff_location_id").alias("dst"))
-             .agg(F.count(F.lit(1)).cast("double").alias("weight")))
-    nodes = distinct_over_roles(flat, ["pickup_location_id", "dropoff_location_id"], "id") \
-        .where(F.col("id").isNotNull())
+    pu, do = F.col("pickup_location_id"), F.col("dropoff_location_id")
+    pairs = (flat_rows(spark, source_dir).groupBy(pu.alias("src"), do.alias("dst"))
+             .agg(F.count(F.lit(1)).cast("double").alias("weight")).checkpoint())
+    edges = pairs.where(F.col("src").isNotNull() & F.col("dst").isNotNull())
+    nodes = distinct_over_roles(pairs, ["src", "dst"], "id").where(F.col("id").isNotNull())
     return stationary_rank(edges, nodes).select(F.col("id").alias("location_id"), "rank")
 
 

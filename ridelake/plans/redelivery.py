@@ -11,10 +11,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ridelake.contract import PICKUP, TRIP_COLUMN_NAMES
+from ridelake.contract import PICKUP, SILVER_COLUMN_NAMES, TRIP_COLUMN_NAMES
 from ridelake.operators.conform import conform
 from ridelake.operators.dimensional import BROADCAST_ROW_LIMIT, has_at_most
-from ridelake.plans.silver import silver_trips
+from ridelake.plans.silver import add_calendar_parts, silver_trips
 
 
 def _small(df: DataFrame) -> DataFrame:
@@ -112,6 +112,12 @@ def in_month(df: DataFrame, year: int, month: int) -> DataFrame:
 
 def silver_of_days(current: DataFrame, legacy: DataFrame, redeliveries: DataFrame,
                    days: DataFrame) -> DataFrame:
-    """Applied silver rows restricted to the given pickup days (a small, broadcast list)."""
-    return applied_silver(current, legacy, redeliveries).join(
-        _small(days), ["year", "month", "day"], "left_semi")
+    """Applied silver rows of the given pickup days only.
+
+    Identical rows share their pickup day, so rows are filtered to those days (a small broadcast
+    list) before deduplication: only the touched days are shuffled, not the whole table.
+    """
+    conformed = conform(replace_resent_files(current, redeliveries)).unionByName(conform(legacy))
+    with_day = add_calendar_parts(conformed.where(F.col(PICKUP).isNotNull()))
+    kept = with_day.join(_small(days), ["year", "month", "day"], "left_semi")
+    return kept.dropDuplicates(TRIP_COLUMN_NAMES).select(*SILVER_COLUMN_NAMES)

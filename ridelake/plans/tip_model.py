@@ -2,8 +2,9 @@
 
 Features are the pickup and dropoff zones and the pickup hour (one-hot), trip distance and fare.
 Trips are split by a hash of the trip itself, so the split is reproducible and every trip lands
-on the same side on every run. Training is Spark ML's distributed linear regression; scoring is
-a per-row transform inside the same plan.
+on the same side on every run. Training is Spark ML's distributed linear regression solved by the
+normal equations (one pass over the training trips); scoring is a per-row transform inside the
+same plan.
 """
 
 from __future__ import annotations
@@ -45,9 +46,11 @@ def pipeline() -> Pipeline:
     assemble = VectorAssembler(
         inputCols=["__pu_vec", "__do_vec", "__hour_vec", "trip_distance", "fare_amount"],
         outputCol="__features")
+    # The normal-equation solver fits in one pass over the data (a few hundred features give a
+    # small Gram matrix, summed with a tree aggregate), instead of one pass per iteration.
     model = LinearRegression(featuresCol="__features", labelCol="tip_amount",
                              predictionCol="predicted_tip", regParam=0.01,
-                             elasticNetParam=0.0, maxIter=50)
+                             elasticNetParam=0.0, solver="normal")
     return Pipeline(stages=[encode, assemble, model])
 
 
