@@ -86,3 +86,37 @@ def fact_trips_flat(silver: DataFrame) -> DataFrame:
         "year", "month", "day",
         F.hour(PICKUP).alias("hour"),
     )
+
+
+# DuckDB reference SQL for the gold models over a relation named ``silver`` (see
+# ``ridelake.plans.silver.with_silver``); keys are SHA-256 of the value's text in both engines.
+DIM_LOCATION_SQL = """
+SELECT location_id, sha256(CAST(location_id AS VARCHAR)) AS location_sk
+FROM (SELECT pulocationid AS location_id FROM silver UNION SELECT dolocationid FROM silver) t"""
+
+DIM_PAYMENT_SQL = """
+SELECT payment_type, sha256(CAST(payment_type AS VARCHAR)) AS payment_sk
+FROM (SELECT DISTINCT payment_type FROM silver) t"""
+
+DIM_DATETIME_SQL = """
+SELECT datetime, CAST(year(datetime) AS INTEGER) AS year, CAST(month(datetime) AS INTEGER) AS month,
+       CAST(day(datetime) AS INTEGER) AS day, CAST(hour(datetime) AS INTEGER) AS hour,
+       sha256(CAST(datetime AS VARCHAR)) AS datetime_sk
+FROM (SELECT tpep_pickup_datetime AS datetime FROM silver
+      UNION SELECT tpep_dropoff_datetime FROM silver) t"""
+
+FACT_TRIPS_SQL = """
+SELECT vendorid AS vendor_id, sha256(CAST(tpep_pickup_datetime AS VARCHAR)) AS pickup_datetime_sk,
+       sha256(CAST(pulocationid AS VARCHAR)) AS pickup_location_sk,
+       sha256(CAST(dolocationid AS VARCHAR)) AS dropoff_location_sk,
+       sha256(CAST(payment_type AS VARCHAR)) AS payment_sk,
+       tpep_pickup_datetime, tpep_dropoff_datetime, passenger_count, trip_distance, fare_amount,
+       tip_amount, tolls_amount, total_amount, year, month
+FROM silver"""
+
+FACT_TRIPS_FLAT_SQL = """
+SELECT vendorid AS vendor_id, tpep_pickup_datetime, tpep_dropoff_datetime,
+       pulocationid AS pickup_location_id, dolocationid AS dropoff_location_id, payment_type,
+       passenger_count, trip_distance, fare_amount, tip_amount, tolls_amount, total_amount,
+       year, month, day, CAST(hour(tpep_pickup_datetime) AS INTEGER) AS hour
+FROM silver"""

@@ -121,3 +121,66 @@ def silver_of_days(current: DataFrame, legacy: DataFrame, redeliveries: DataFram
     with_day = add_calendar_parts(conformed.where(F.col(PICKUP).isNotNull()))
     kept = with_day.join(_small(days), ["year", "month", "day"], "left_semi")
     return kept.dropDuplicates(TRIP_COLUMN_NAMES).select(*SILVER_COLUMN_NAMES)
+
+
+# DuckDB reference SQL over views named trip_records, trip_records_legacy and trip_redeliveries.
+def _latest_versions_sql() -> str:
+    return """
+latest AS (SELECT source_file, max(delivered_at) AS latest_delivered_at,
+                  count(DISTINCT delivered_at) AS versions
+           FROM trip_redeliveries GROUP BY 1),
+newest AS (SELECT r.* EXCLUDE (delivered_at) FROM trip_redeliveries r
+           JOIN latest l ON r.source_file = l.source_file
+                        AND r.delivered_at = l.latest_delivered_at),
+replaced AS (SELECT * FROM trip_records
+             WHERE source_file NOT IN (SELECT source_file FROM latest)
+             UNION ALL BY NAME SELECT * FROM newest)"""
+
+
+def _applied_silver_sql() -> str:
+    from ridelake.plans.silver import conformed_trips_sql, silver_sql
+    return silver_sql(conformed_trips_sql(current_table="replaced"))
+
+
+APPLIED_SILVER_SQL = f"WITH {_latest_versions_sql()} {_applied_silver_sql()}"
+
+
+def _reprocessed_month_sql(year: int, month: int) -> str:
+    from ridelake.plans.silver import SILVER_TRIPS_SQL
+    return f"""
+WITH {_latest_versions_sql()},
+     applied AS ({_applied_silver_sql()}),
+     base AS ({SILVER_TRIPS_SQL})
+SELECT * FROM applied WHERE year = {year} AND month = {month}
+UNION ALL
+SELECT * FROM base WHERE NOT (year = {year} AND month = {month})"""
+
+
+REPROCESSED_MARCH_2023_SQL = _reprocessed_month_sql(2023, 3)
+
+
+def _change_report_sql() -> str:
+    from ridelake.plans.silver import conformed_current_sql
+    return f"""
+WITH {_latest_versions_sql()},
+     original AS ({conformed_current_sql(
+         "(SELECT * FROM trip_records WHERE source_file IN (SELECT source_file FROM latest))",
+         ", source_file")}),
+     last AS ({conformed_current_sql("newest", ", source_file")}),
+     kept AS (SELECT source_file, count(*) AS n
+              FROM (SELECT * FROM original INTERSECT SELECT * FROM last) t GROUP BY 1),
+     withdrawn AS (SELECT source_file, count(*) AS n
+                   FROM (SELECT * FROM original EXCEPT SELECT * FROM last) t GROUP BY 1),
+     added AS (SELECT source_file, count(*) AS n
+               FROM (SELECT * FROM last EXCEPT SELECT * FROM original) t GROUP BY 1)
+SELECT l.source_file, CAST(l.versions AS BIGINT) AS versions, l.latest_delivered_at,
+       CAST(coalesce(k.n, 0) AS BIGINT) AS kept_rows,
+       CAST(coalesce(w.n, 0) AS BIGINT) AS withdrawn_rows,
+       CAST(coalesce(a.n, 0) AS BIGINT) AS added_rows
+FROM latest l
+LEFT JOIN kept k ON k.source_file = l.source_file
+LEFT JOIN withdrawn w ON w.source_file = l.source_file
+LEFT JOIN added a ON a.source_file = l.source_file"""
+
+
+CHANGE_REPORT_SQL = _change_report_sql()

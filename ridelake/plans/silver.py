@@ -52,9 +52,9 @@ def silver_trips(current: DataFrame, legacy: DataFrame | None = None) -> DataFra
 
 # DuckDB SQL computing the conformed rows from views named trip_records and trip_records_legacy;
 # it states the conforming rules independently of Spark and serves as the expected answer in tests.
-def conformed_trips_sql(current_extra: str = "", legacy_extra: str = "") -> str:
-    """Both formats conformed and appended; ``*_extra`` append columns to each branch."""
-    return rf"""
+def conformed_current_sql(table: str = "trip_records", extra: str = "") -> str:
+    """Current-format rows of ``table`` conformed; ``extra`` appends columns."""
+    return f"""
 SELECT CAST(VendorID AS BIGINT) AS vendorid, CAST(PULocationID AS BIGINT) AS pulocationid,
        CAST(DOLocationID AS BIGINT) AS dolocationid, CAST(payment_type AS BIGINT) AS payment_type,
        CAST(tpep_pickup_datetime AS TIMESTAMP) AS tpep_pickup_datetime,
@@ -66,32 +66,53 @@ SELECT CAST(VendorID AS BIGINT) AS vendorid, CAST(PULocationID AS BIGINT) AS pul
        CAST(improvement_surcharge AS DOUBLE) AS improvement_surcharge,
        CAST(total_amount AS DOUBLE) AS total_amount,
        CAST(congestion_surcharge AS DOUBLE) AS congestion_surcharge,
-       CAST(Airport_fee AS DOUBLE) AS airport_fee{current_extra}
-FROM trip_records
-UNION ALL
-SELECT CAST(VENDORID AS BIGINT), CAST(PULOCATIONID AS BIGINT), CAST(DOLOCATIONID AS BIGINT),
-       CAST(PAYMENT_TYPE AS BIGINT), CAST(TPEP_PICKUP_DATETIME AS TIMESTAMP),
-       CAST(TPEP_DROPOFF_DATETIME AS TIMESTAMP), CAST(PASSENGER_COUNT AS DOUBLE),
-       CAST(TRIP_DISTANCE AS DOUBLE), CAST(RATECODEID AS DOUBLE), CAST(FARE_AMOUNT AS DOUBLE),
-       CAST(EXTRA AS DOUBLE), CAST(MTA_TAX AS DOUBLE),
+       CAST(Airport_fee AS DOUBLE) AS airport_fee{extra}
+FROM {table}"""
+
+
+def conformed_legacy_sql(table: str = "trip_records_legacy", extra: str = "") -> str:
+    """Older-format rows of ``table`` conformed; text tips parse only when they spell a number."""
+    return rf"""
+SELECT CAST(VENDORID AS BIGINT) AS vendorid, CAST(PULOCATIONID AS BIGINT) AS pulocationid,
+       CAST(DOLOCATIONID AS BIGINT) AS dolocationid, CAST(PAYMENT_TYPE AS BIGINT) AS payment_type,
+       CAST(TPEP_PICKUP_DATETIME AS TIMESTAMP) AS tpep_pickup_datetime,
+       CAST(TPEP_DROPOFF_DATETIME AS TIMESTAMP) AS tpep_dropoff_datetime,
+       CAST(PASSENGER_COUNT AS DOUBLE) AS passenger_count, CAST(TRIP_DISTANCE AS DOUBLE) AS trip_distance,
+       CAST(RATECODEID AS DOUBLE) AS ratecodeid, CAST(FARE_AMOUNT AS DOUBLE) AS fare_amount,
+       CAST(EXTRA AS DOUBLE) AS extra, CAST(MTA_TAX AS DOUBLE) AS mta_tax,
        CASE WHEN regexp_full_match(trim(TIP_AMOUNT), '[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?')
-            THEN TRY_CAST(trim(TIP_AMOUNT) AS DOUBLE) END,
-       CAST(TOLLS_AMOUNT AS DOUBLE), CAST(IMPROVEMENT_SURCHARGE AS DOUBLE), CAST(TOTAL_AMOUNT AS DOUBLE),
-       CAST(NULL AS DOUBLE), CAST(NULL AS DOUBLE){legacy_extra}
-FROM trip_records_legacy
-"""
+            THEN TRY_CAST(trim(TIP_AMOUNT) AS DOUBLE) END AS tip_amount,
+       CAST(TOLLS_AMOUNT AS DOUBLE) AS tolls_amount,
+       CAST(IMPROVEMENT_SURCHARGE AS DOUBLE) AS improvement_surcharge,
+       CAST(TOTAL_AMOUNT AS DOUBLE) AS total_amount,
+       CAST(NULL AS DOUBLE) AS congestion_surcharge, CAST(NULL AS DOUBLE) AS airport_fee{extra}
+FROM {table}"""
 
 
-CONFORMED_TRIPS_SQL = conformed_trips_sql()
+def conformed_trips_sql(current_extra: str = "", legacy_extra: str = "",
+                        current_table: str = "trip_records") -> str:
+    """Both formats conformed and appended; ``*_extra`` append columns to each branch."""
+    return (conformed_current_sql(current_table, current_extra) + "\nUNION ALL\n"
+            + conformed_legacy_sql(extra=legacy_extra))
+
 
-SILVER_TRIPS_SQL = f"""
+def silver_sql(conformed: str) -> str:
+    """Silver rows from conformed rows: distinct, with a pickup, plus calendar parts."""
+    return f"""
 SELECT *, CAST(year(tpep_pickup_datetime) AS INTEGER) AS year,
        CAST(month(tpep_pickup_datetime) AS INTEGER) AS month,
        CAST(day(tpep_pickup_datetime) AS INTEGER) AS day
-FROM (SELECT DISTINCT * FROM ({CONFORMED_TRIPS_SQL}) c WHERE tpep_pickup_datetime IS NOT NULL) d
+FROM (SELECT DISTINCT * FROM ({conformed}) c WHERE tpep_pickup_datetime IS NOT NULL) d
 """
 
 
+CONFORMED_TRIPS_SQL = conformed_trips_sql()
+
+SILVER_TRIPS_SQL = silver_sql(CONFORMED_TRIPS_SQL)
+CONFORMED_CURRENT_SQL = conformed_current_sql()
+CONFORMED_LEGACY_SQL = conformed_legacy_sql()
+
+
 def with_silver(sql: str) -> str:
     """Prefix DuckDB SQL over a relation named ``silver`` with the silver definition."""
     body = sql.lstrip()

@@ -5,7 +5,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ridelake.contract import PICKUP, SILVER_COLUMN_NAMES, SILVER_PARTITIONS
@@ -148,3 +148,22 @@ def late_record_alerts(conformed_stream: DataFrame, store: str, checkpoint: str,
         overwrite_batch(spark.createDataFrame([(newest,)], "newest timestamp"), marks, batch_id)
 
     run_available(conformed_stream.writeStream.foreachBatch(alert), checkpoint)
+
+
+# DuckDB reference SQL for the final state of two streams once every row has arrived.
+def _hourly_zone_counts_sql() -> str:
+    from ridelake.plans.silver import CONFORMED_CURRENT_SQL
+    return f"""
+SELECT date_trunc('hour', tpep_pickup_datetime) AS window_start, pulocationid,
+       CAST(count(*) AS BIGINT) AS trips
+FROM ({CONFORMED_CURRENT_SQL}) c
+WHERE tpep_pickup_datetime IS NOT NULL
+GROUP BY 1, 2"""
+
+
+HOURLY_ZONE_COUNTS_SQL = _hourly_zone_counts_sql()
+
+# Over a relation named ``silver`` (see ``ridelake.plans.silver.with_silver``).
+MONTHLY_REVENUE_SQL = """
+SELECT year, month, CAST(count(*) AS BIGINT) AS trips, sum(total_amount) AS revenue
+FROM silver GROUP BY 1, 2"""

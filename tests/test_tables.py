@@ -75,8 +75,6 @@ def test_clustering_keeps_rows_and_narrows_key_ranges(spark):
 def test_full_refresh_reruns_to_the_same_tables(spark):
     small = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
     first = sorted(tuple(r) for r in lake.full_refresh(spark, small).collect())
-    fact_rows = spark.table("gold.fact_trips").exceptAll(spark.table("gold.fact_trips"))
-    assert fact_rows.count() == 0
     snapshot = spark.table("gold.fact_trips").collect()
     second = sorted(tuple(r) for r in lake.full_refresh(spark, small).collect())
     assert first == second
