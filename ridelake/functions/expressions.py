@@ -28,9 +28,14 @@ NUMBER_TEXT = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 _LONG_LIMIT = 9.223372036854775807e18
 
 
+def trim_space(c: Column) -> Column:
+    """Text without leading and trailing white space (spaces, tabs, line breaks)."""
+    return F.regexp_replace(c, r"^\s+|\s+$", "")
+
+
 def _number_text(c: Column) -> Column:
     """The trimmed text when it spells a number, else NULL."""
-    t = F.trim(c)
+    t = trim_space(c)
     return F.when(t.rlike(NUMBER_TEXT), t)
 
 
@@ -51,7 +56,7 @@ def to_long_exact(c: Column, source: DataType) -> Column:
     if isinstance(source, StringType):
         dec = _number_text(c).try_cast(DecimalType(38, 18))
         whole = F.when(dec == F.floor(dec), dec.try_cast(LongType()))
-        return F.coalesce(F.trim(c).try_cast(LongType()), whole)
+        return F.coalesce(trim_space(c).try_cast(LongType()), whole)
     return F.lit(None).cast(LongType())
 
 
@@ -69,7 +74,7 @@ def to_timestamp_wallclock(c: Column, source: DataType) -> Column:
     if isinstance(source, (TimestampType, TimestampNTZType, DateType)):
         return c.cast(TimestampType())
     if isinstance(source, StringType):
-        return F.trim(c).try_cast(TimestampType())
+        return trim_space(c).try_cast(TimestampType())
     return F.lit(None).cast(TimestampType())
 
 

@@ -21,6 +21,7 @@ from ridelake.contract import (
     FACT_TABLE,
     FLAT_TABLE,
     PICKUP,
+    SILVER_COLUMN_NAMES,
     SILVER_PARTITIONS,
     SILVER_TABLE,
 )
@@ -74,7 +75,8 @@ def build_silver(spark: SparkSession, source_dir: str) -> DataFrame:
     current = trips.read_current(spark, source_dir)
     legacy = trips.read_legacy(spark, source_dir)
     require_rows(union_by_name([conform_current(current), conform_legacy(legacy)]))
-    return publish_silver(silver_rows(spark, source_dir), lake_root(spark, source_dir))
+    published = publish_silver(silver_rows(spark, source_dir), lake_root(spark, source_dir))
+    return published.select(*SILVER_COLUMN_NAMES)
 
 
 def silver_trips(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -135,13 +137,13 @@ def fact_trips(spark: SparkSession, source_dir: str) -> DataFrame:
     """Publish and return the star fact (keys hashed inline, partitioned by year and month)."""
     silver = _published_silver(spark, source_dir)
     return tables.publish(gold.fact_trips(silver), lake_root(spark, source_dir), FACT_TABLE,
-                          FACT_PARTITIONS)
+                          FACT_PARTITIONS).select(*gold.FACT_COLUMNS)
 
 
 def fact_trips_flat(spark: SparkSession, source_dir: str) -> DataFrame:
     silver = _published_silver(spark, source_dir)
     return tables.publish(gold.fact_trips_flat(silver), lake_root(spark, source_dir), FLAT_TABLE,
-                          FACT_PARTITIONS)
+                          FACT_PARTITIONS).select(*gold.FLAT_COLUMNS)
 
 
 def dim_location(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -177,7 +179,8 @@ def cluster_fact(spark: SparkSession, root: str,
     fact = tables.read_current(spark, root, FACT_TABLE)
     files = files_for(fact.count(), rows_per_file)
     return tables.publish(fact, root, FACT_TABLE, FACT_PARTITIONS,
-                          layout=lambda df: clustered(df, CLUSTER_KEYS, FACT_PARTITIONS, files))
+                          layout=lambda df: clustered(df, CLUSTER_KEYS, FACT_PARTITIONS, files)
+                          ).select(*gold.FACT_COLUMNS)
 
 
 def cluster_fact_trips(spark: SparkSession, source_dir: str) -> DataFrame:

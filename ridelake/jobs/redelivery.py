@@ -52,7 +52,7 @@ def apply_to_published_silver(spark: SparkSession, root: str, current: DataFrame
         to_write = fresh.join(F.broadcast(wanted), SILVER_PARTITIONS, "left_semi")
         tables.overwrite_partitions(to_write.select(*SILVER_COLUMN_NAMES), root, table,
                                     SILVER_PARTITIONS)
-    return spark.table(table)
+    return spark.table(table).select(*SILVER_COLUMN_NAMES)
 
 
 def apply_redeliveries(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -79,7 +79,7 @@ def reprocess_published_month(spark: SparkSession, root: str, current: DataFrame
               f"SELECT {cols}, day FROM __reprocessed_month")
     location = tables.current_location(spark, root, SILVER_TABLE)
     tables.register(spark, SILVER_TABLE, location, "parquet", SILVER_PARTITIONS)
-    return spark.table(SILVER_TABLE)
+    return spark.table(SILVER_TABLE).select(*SILVER_COLUMN_NAMES)
 
 
 def reprocess_month(spark: SparkSession, source_dir: str, year: int = 2023,

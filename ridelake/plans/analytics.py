@@ -182,21 +182,26 @@ def monthly_distinct_zones(flat: DataFrame) -> DataFrame:
 def lower_quantile(df: DataFrame, group: list[str], value: str, q: float,
                    count_name: str, out_name: str) -> DataFrame:
     """Exact lower q-quantile of ``value`` per group: the smallest v with at least q of the
-    non-NULL values <= v.
+    non-NULL values <= v. Every group present gets a row; one with no value has count 0 and a
+    NULL quantile.
 
     Values are first counted per (group, value) with a partial aggregate, so each group's window
     holds one row per distinct value rather than one per trip.
     """
-    counts = (df.where(F.col(value).isNotNull())
-              .groupBy(*group, value).agg(F.count(_one()).alias("__n")))
+    counts = df.groupBy(*group, value).agg(F.count(_one()).alias("__n"))
+    groups = counts.select(*group).distinct()
+    values = counts.where(F.col(value).isNotNull())
     by_value = Window.partitionBy(*group).orderBy(value).rowsBetween(
         Window.unboundedPreceding, Window.currentRow)
     whole = Window.partitionBy(*group)
-    cum = (counts.withColumn("__cum", F.sum("__n").over(by_value))
+    cum = (values.withColumn("__cum", F.sum("__n").over(by_value))
            .withColumn("__total", F.sum("__n").over(whole)))
     hit = cum.where(F.col("__cum") >= F.lit(q) * F.col("__total"))
-    return hit.groupBy(*group).agg(
+    found = hit.groupBy(*group).agg(
         F.first("__total").alias(count_name), F.min(value).alias(out_name))
+    return (groups.join(found, group, "left")
+            .select(*group, F.coalesce(F.col(count_name), F.lit(0)).cast("bigint")
+                    .alias(count_name), out_name))
 
 
 def duration_median_by_hour(flat: DataFrame) -> DataFrame:

@@ -45,8 +45,8 @@ def approx_duration_quantiles_by_hour(flat: DataFrame) -> DataFrame:
 
 
 def approx_fare_median_by_month(flat: DataFrame) -> DataFrame:
-    return (flat.where(F.col("fare_amount").isNotNull()).groupBy("year", "month")
-            .agg(F.count(_one()).alias("trips"),
+    return (flat.groupBy("year", "month")
+            .agg(F.count("fare_amount").alias("trips"),
                  F.percentile_approx("fare_amount", 0.5, QUANTILE_ACCURACY).alias("median_fare")))
 
 

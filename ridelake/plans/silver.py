@@ -80,8 +80,10 @@ SELECT CAST(VENDORID AS BIGINT) AS vendorid, CAST(PULOCATIONID AS BIGINT) AS pul
        CAST(PASSENGER_COUNT AS DOUBLE) AS passenger_count, CAST(TRIP_DISTANCE AS DOUBLE) AS trip_distance,
        CAST(RATECODEID AS DOUBLE) AS ratecodeid, CAST(FARE_AMOUNT AS DOUBLE) AS fare_amount,
        CAST(EXTRA AS DOUBLE) AS extra, CAST(MTA_TAX AS DOUBLE) AS mta_tax,
-       CASE WHEN regexp_full_match(trim(TIP_AMOUNT), '[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?')
-            THEN TRY_CAST(trim(TIP_AMOUNT) AS DOUBLE) END AS tip_amount,
+       CASE WHEN regexp_full_match(regexp_replace(TIP_AMOUNT, '^\s+|\s+$', '', 'g'),
+                                   '[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?')
+            THEN TRY_CAST(regexp_replace(TIP_AMOUNT, '^\s+|\s+$', '', 'g') AS DOUBLE)
+       END AS tip_amount,
        CAST(TOLLS_AMOUNT AS DOUBLE) AS tolls_amount,
        CAST(IMPROVEMENT_SURCHARGE AS DOUBLE) AS improvement_surcharge,
        CAST(TOTAL_AMOUNT AS DOUBLE) AS total_amount,

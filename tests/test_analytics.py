@@ -55,3 +55,11 @@ def test_file_ledger_matches_duckdb(spark, small_dir, job, ref):
     expected = duck_rows(small_dir, ref)
     assert actual.columns == list(expected.columns)
     assert_same_rows(actual, expected)
+
+
+def test_lower_median_keeps_groups_without_values(spark):
+    rows = [(1, 5.0), (1, 1.0), (1, 3.0), (1, 2.0), (2, None), (3, -1.0)]
+    df = spark.createDataFrame(rows, "hour int, duration double")
+    out = {r["hour"]: (r["trips"], r["median"]) for r in
+           sql.lower_quantile(df, ["hour"], "duration", 0.5, "trips", "median").collect()}
+    assert out == {1: (4, 2.0), 2: (0, None), 3: (1, -1.0)}

@@ -14,10 +14,10 @@ from ridelake.operators.conform import DuplicateColumnError, conform
 
 def test_text_numbers_convert_only_when_they_spell_a_number(spark):
     rows = [("1,50",), (" 2.5 ",), ("n/a",), ("",), (None,), ("1e3",), ("-0.75",),
-            ("12abc",), ("1.5d",), ("Infinity",), ("éé long junk message",)]
+            ("12abc",), ("1.5d",), ("Infinity",), ("éé long junk message",), ("\t3\n",)]
     df = spark.createDataFrame(rows, "tip_amount string")
     got = [r["tip_amount"] for r in conform(df).collect()]
-    assert got == [None, 2.5, None, None, None, 1000.0, -0.75, None, None, None, None]
+    assert got == [None, 2.5, None, None, None, 1000.0, -0.75, None, None, None, None, 3.0]
 
 
 def test_bigint_columns_take_only_exact_values(spark):
