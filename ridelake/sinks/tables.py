@@ -1,10 +1,12 @@
 """Publish DataFrames as catalog tables without exposing half-written data.
 
 Each table keeps two storage slots under ``<root>/<schema>/<table>/``. A new version is written to
-the slot readers are not using, with Spark's overwrite of that slot only; a one-row marker then
-records the slot as current and the catalog name is registered afresh against it. A run that stops
-midway leaves the current slot untouched, and running it again rewrites the same spare slot, so a
-restart ends with the same tables as an uninterrupted run.
+the slot readers are not using, with Spark's overwrite of that slot only; a one-row entry appended
+to the table's version log then records the slot as current, and the catalog name is registered
+afresh against it. The log is append-only, so there is never a moment without a current version,
+and an append that fails leaves no entry. A run that stops midway leaves the current slot
+untouched, and running it again rewrites the same spare slot, so a restart ends with the same
+tables as an uninterrupted run.
 
 Partition-level updates (``overwrite_partitions``) rewrite only the partitions present in the new
 rows of the current slot, using Spark's dynamic partition overwrite.
@@ -31,17 +33,25 @@ def _table_dir(root: str, name: str) -> str:
     return os.path.join(root, schema, table)
 
 
-def _marker_path(root: str, name: str) -> str:
-    return os.path.join(_table_dir(root, name), "_current")
+def _log_path(root: str, name: str) -> str:
+    return os.path.join(_table_dir(root, name), "_versions")
 
 
-def current_slot(spark: SparkSession, root: str, name: str) -> str | None:
-    """The slot holding the published version, or None before the first publish."""
+def _latest_entry(spark: SparkSession, root: str, name: str):
     try:
-        rows = spark.read.json(_marker_path(root, name)).select("slot").collect()
+        log = spark.read.json(_log_path(root, name))
     except AnalysisException:
         return None
-    return rows[0]["slot"] if rows else None
+    if "version" not in log.columns:
+        return None
+    rows = log.orderBy(F.col("version").desc()).limit(1).collect()
+    return rows[0] if rows else None
+
+
+def current_slot(spark: SparkSession, root: str, name: str) -> str | None:
+    """The slot holding the published version, or None before the first publish."""
+    entry = _latest_entry(spark, root, name)
+    return None if entry is None else entry["slot"]
 
 
 def current_location(spark: SparkSession, root: str, name: str) -> str | None:
@@ -72,7 +82,9 @@ def publish(df: DataFrame, root: str, name: str, partition_by: list[str] = (),
     """
     spark = df.sparkSession
     partition_by = list(partition_by)
-    slot = current_slot(spark, root, name)
+    entry = _latest_entry(spark, root, name)
+    slot = None if entry is None else entry["slot"]
+    version = 1 if entry is None else entry["version"] + 1
     spare = SLOTS[1] if slot == SLOTS[0] else SLOTS[0]
     location = os.path.join(_table_dir(root, name), f"slot_{spare}")
     if layout is not None:
@@ -88,8 +100,9 @@ def publish(df: DataFrame, root: str, name: str, partition_by: list[str] = (),
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.save(location)
-    marker = spark.createDataFrame([(spare, str(uuid.uuid4()))], "slot string, version string")
-    marker.coalesce(1).write.mode("overwrite").json(_marker_path(root, name))
+    marker = spark.createDataFrame([(version, spare, str(uuid.uuid4()))],
+                                   "version bigint, slot string, run string")
+    marker.coalesce(1).write.mode("append").json(_log_path(root, name))
     register(spark, name, location, fmt, partition_by)
     return spark.table(name)
 
