@@ -122,13 +122,3 @@ def passenger_status(c: Column | str) -> Column:
     """Quality label of a passenger count: 'NULL', 'ZERO' or 'VALIDOS' (any other value)."""
     col = F.col(c) if isinstance(c, str) else c
     return F.when(col.isNull(), "NULL").when(col == 0, "ZERO").otherwise("VALIDOS")
-
-
-def null_first_asc(c: Column | str) -> Column:
-    col = F.col(c) if isinstance(c, str) else c
-    return col.asc_nulls_first()
-
-
-def null_last_desc(c: Column | str) -> Column:
-    col = F.col(c) if isinstance(c, str) else c
-    return col.desc_nulls_last()

@@ -5,7 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ridelake.contract import SILVER_COLUMN_NAMES, SILVER_PARTITIONS, SILVER_TABLE, TRIP_COLUMN_NAMES
+from ridelake.contract import (
+    SILVER_COLUMN_NAMES,
+    SILVER_PARTITIONS,
+    SILVER_SCHEMA,
+    SILVER_TABLE,
+    TRIP_COLUMN_NAMES,
+)
 from ridelake.jobs.lake import build_silver
 from ridelake.plans import redelivery as rd
 from ridelake.session import checkpoint_root, lake_root, prepare
@@ -50,8 +56,17 @@ def apply_to_published_silver(spark: SparkSession, root: str, current: DataFrame
     if changed:
         wanted = spark.createDataFrame(changed, "year int, month int, day int")
         to_write = fresh.join(F.broadcast(wanted), SILVER_PARTITIONS, "left_semi")
-        tables.overwrite_partitions(to_write.select(*SILVER_COLUMN_NAMES), root, table,
-                                    SILVER_PARTITIONS)
+        present = {tuple(r) for r in to_write.select(*SILVER_PARTITIONS).distinct().collect()}
+        if present:
+            tables.overwrite_partitions(to_write.select(*SILVER_COLUMN_NAMES), root, table,
+                                        SILVER_PARTITIONS)
+        # Days whose every row was withdrawn have nothing to write; empty them explicitly.
+        for day in changed:
+            if day not in present:
+                tables.clear_partition(spark, table, dict(zip(SILVER_PARTITIONS, day)),
+                                       SILVER_SCHEMA)
+        tables.register(spark, table, tables.current_location(spark, root, table), "parquet",
+                        SILVER_PARTITIONS)
     return spark.table(table).select(*SILVER_COLUMN_NAMES)
 
 

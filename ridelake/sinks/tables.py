@@ -121,6 +121,24 @@ def overwrite_partitions(df: DataFrame, root: str, name: str, partition_by: list
     return spark.table(name)
 
 
+def clear_partition(spark: SparkSession, name: str, spec: dict, schema) -> None:
+    """Empty one partition of a registered table (every partition column given), leaving all
+    others untouched: a static-partition overwrite with no rows."""
+    parts = set(spec)
+    empty = spark.createDataFrame([], schema).select(
+        *[f.name for f in schema.fields if f.name not in parts])
+    empty.createOrReplaceTempView("__empty_partition_rows")
+    cols = ", ".join(f"`{c}`" for c in empty.columns)
+    where = ", ".join(f"{k} = {int(v)}" for k, v in spec.items())
+    previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
+    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "static")
+    try:
+        spark.sql(f"INSERT OVERWRITE TABLE {name} PARTITION ({where}) "
+                  f"SELECT {cols} FROM __empty_partition_rows")
+    finally:
+        spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
+
+
 def read_current(spark: SparkSession, root: str, name: str, fmt: str = "parquet") -> DataFrame:
     """Read the published version of ``name`` by path (no catalog needed)."""
     location = current_location(spark, root, name)
@@ -131,18 +149,3 @@ def read_current(spark: SparkSession, root: str, name: str, fmt: str = "parquet"
 
 def row_count_frame(spark: SparkSession, counts: list[tuple]) -> DataFrame:
     return spark.createDataFrame(counts, "table_name string, row_count bigint")
-
-
-def partition_values(df: DataFrame, cols: list[str]) -> DataFrame:
-    return df.select(*cols).distinct()
-
-
-def literal_in(cols: list[str], values: list[tuple]):
-    """A predicate true for rows whose ``cols`` equal one of ``values``."""
-    cond = F.lit(False)
-    for v in values:
-        term = F.lit(True)
-        for c, x in zip(cols, v):
-            term = term & (F.col(c) == F.lit(x))
-        cond = cond | term
-    return cond

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from ridelake.streaming.common import overwrite_batch, read_or_none, run_available
 
@@ -27,7 +26,3 @@ def apply_arriving_versions(version_stream: DataFrame, versions_store: str, chec
         apply(versions, touched)
 
     run_available(version_stream.writeStream.foreachBatch(merge), checkpoint)
-
-
-def touched_only(df: DataFrame, touched: DataFrame) -> DataFrame:
-    return df.join(F.broadcast(touched), "source_file", "left_semi")

@@ -70,3 +70,30 @@ def test_latest_version_rows_share_the_largest_stamp(spark, small_dir):
     want = sum(1 for r in red if r["delivered_at"] == latest[r["source_file"]])
     _, _, redeliveries = jobs._inputs(spark, small_dir)
     assert rd.latest_versions(redeliveries).count() == want
+
+
+def test_withdrawing_every_row_of_a_day_empties_that_day(spark, scratch_dir):
+    import datetime as dt
+
+    from ridelake.jobs.redelivery import apply_to_published_silver
+    from ridelake.plans.silver import silver_trips
+
+    # Made-up rows: one file with two trips on 3 March, re-sent with one trip on 4 March only.
+    schema = ("VendorID bigint, tpep_pickup_datetime timestamp_ntz, total_amount double, "
+              "source_file string")
+    current = spark.createDataFrame(
+        [(1, dt.datetime(2023, 3, 3, 8, 0), 10.0, "yellow_taxi/2023/03/f.parquet"),
+         (2, dt.datetime(2023, 3, 3, 9, 0), 12.0, "yellow_taxi/2023/03/f.parquet"),
+         (1, dt.datetime(2023, 3, 9, 9, 0), 7.0, "yellow_taxi/2023/03/g.parquet")], schema)
+    redeliveries = spark.createDataFrame(
+        [(1, dt.datetime(2023, 3, 4, 8, 0), 11.0, "yellow_taxi/2023/03/f.parquet",
+          dt.datetime(2023, 4, 1, 0, 0))], schema + ", delivered_at timestamp_ntz")
+    legacy = current.where("false")
+    tables.publish(silver_trips(current, legacy), scratch_dir, "t9.silver", ["year", "month", "day"])
+    out = apply_to_published_silver(spark, scratch_dir, current, legacy, redeliveries,
+                                    table="t9.silver")
+    days = sorted((r["day"], r["total_amount"]) for r in out.collect())
+    assert days == [(4, 11.0), (9, 7.0)]
+    location = tables.current_location(spark, scratch_dir, "t9.silver")
+    stale = os.path.join(location, "year=2023", "month=3", "day=3")
+    assert not os.path.exists(stale) or not [f for f in os.listdir(stale) if f.endswith(".parquet")]
