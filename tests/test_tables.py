@@ -81,3 +81,19 @@ def test_full_refresh_reruns_to_the_same_tables(spark):
     again = spark.table("gold.fact_trips")
     assert again.exceptAll(spark.createDataFrame(snapshot, again.schema)).count() == 0
     assert dict(first)["silver.yellow_taxi"] == dict(first)["gold.fact_trips"]
+
+
+def test_refresh_of_empty_deliveries_fails_and_keeps_tables(spark, scratch_dir):
+    import pyarrow.parquet as pq
+
+    small = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    empty = os.path.join(scratch_dir, "deliveries")
+    os.makedirs(empty)
+    for name in ["trip_records", "trip_records_legacy"]:
+        table = pq.read_table(os.path.join(small, f"{name}.parquet"))
+        pq.write_table(table.slice(0, 0), os.path.join(empty, f"{name}.parquet"))
+    lake.silver_trips(spark, small)
+    before = spark.table("silver.yellow_taxi").count()
+    with pytest.raises(lake.EmptyInput):
+        lake.full_refresh(spark, empty)
+    assert spark.table("silver.yellow_taxi").count() == before
