@@ -74,3 +74,9 @@ def tip_amount_model(spark: SparkSession, source_dir: str) -> DataFrame:
 def tip_model_holdout_metrics(spark: SparkSession, source_dir: str) -> DataFrame:
     """Held-out rows, RMSE, RMSE of predicting the mean tip, and R squared of the tip model."""
     return tip_model.holdout_metrics(tip_amount_model(spark, source_dir))
+
+
+def monthly_pickup_zones_from_day_sketches(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Monthly distinct pickup zones from merged per-day sketches (days, trips, estimate)."""
+    return ex.monthly_pickup_zones_from_sketches(
+        ex.daily_pickup_zone_sketches(flat_rows(spark, source_dir)))

@@ -88,3 +88,19 @@ def heavy_zone_pairs(flat: DataFrame, limit: int = 50) -> DataFrame:
              .agg(F.count(_one()).alias("trips")))
     return pairs.orderBy(F.col("trips").desc(), "pickup_location_id",
                          "dropoff_location_id").limit(limit)
+
+
+def daily_pickup_zone_sketches(flat: DataFrame, lg_k: int = ZONES_LG_K) -> DataFrame:
+    """One mergeable HLL sketch of pickup zones per stored day (a few KB each), for storing
+    beside the day partitions."""
+    return flat.groupBy("year", "month", "day").agg(
+        F.count(_one()).alias("trips"),
+        F.hll_sketch_agg("pickup_location_id", lg_k).alias("zone_sketch"))
+
+
+def monthly_pickup_zones_from_sketches(day_sketches: DataFrame) -> DataFrame:
+    """Distinct pickup zones per month estimated by merging the month's day sketches, without
+    reading any trip again; the same merge answers any range of days."""
+    return (day_sketches.groupBy("year", "month")
+            .agg(F.count(_one()).alias("days"), F.sum("trips").alias("trips"),
+                 F.hll_sketch_estimate(F.hll_union_agg("zone_sketch")).alias("pickup_zones")))

@@ -89,3 +89,13 @@ def test_tip_model_beats_the_mean_on_held_out_trips(spark):
     scored = jobs.tip_amount_model(spark, source)
     m = tip_model.holdout_metrics(scored).collect()[0]
     assert m["rows"] > 100 and m["r2"] > 0.2
+
+
+def test_month_estimates_from_day_sketches(spark, small_dir):
+    flat = flat_rows(spark, small_dir)
+    exact = {(r[0], r[1]): (r[2], r[3]) for r in flat.groupBy("year", "month").agg(
+        F.count(F.lit(1)), F.count_distinct("pickup_location_id")).collect()}
+    for r in jobs.monthly_pickup_zones_from_day_sketches(spark, small_dir).collect():
+        trips, zones = exact[(r["year"], r["month"])]
+        assert r["trips"] == trips
+        assert abs(r["pickup_zones"] - zones) <= 0.05 * zones
