@@ -5,12 +5,13 @@ The input is a landing listing shaped like Spark's ``binaryFile`` source: one ro
 differ in name case, integer widths, text-typed numbers and missing columns, and some files are
 empty, truncated or not Parquet at all.
 
-Work is spread over executors file by file. A footer pass (``mapInArrow``) reads each file's
-footer from its bytes and reports its columns, or why it cannot be read. The decode pass reads
-every accepted file in full under its own schema and emits its contract columns as typed variants
-(``tip_amount__string``, ``passenger_count__bigint`` ...); conforming those variants to the trip
-contract is then one Spark projection, so the exact conversion rules are shared with the
-delivered-table path. Bytes are never sent through the driver, and no file is read twice.
+Work is spread over executors file by file. Reading (``read_landed``) is one pass over the bytes:
+a ``mapInArrow`` task opens each file, rejects it with a reason (unreadable, or two names equal
+after lower-casing) or reads it in full under its own schema, and emits its contract columns in
+typed variants (``tip_amount__string``, ``passenger_count__bigint`` ...); conforming the variants
+to the trip contract is then one Spark projection, so the exact conversion rules are shared with
+the delivered-table path. A separate footer pass reports each file's declared columns for schema
+drift reports. Bytes never pass through the driver.
 """
 
 from __future__ import annotations
@@ -98,15 +99,6 @@ _ARROW_FOR = {
 }
 
 
-def _arrow_for(spark_type: str) -> pa.DataType | None:
-    if spark_type in _ARROW_FOR:
-        return _ARROW_FOR[spark_type]
-    if spark_type.startswith("decimal("):
-        p, s = spark_type[len("decimal("):-1].split(",")
-        return pa.decimal128(int(p), int(s))
-    return None
-
-
 def _footer_rows(path: str, content: bytes) -> list[tuple]:
     try:
         pf = pq.ParquetFile(io.BytesIO(content))
@@ -150,67 +142,68 @@ def landed_file_schemas(footers: DataFrame) -> DataFrame:
             .select("path", "position", "name", "spark_type"))
 
 
-def footer_rejections(footers: DataFrame) -> DataFrame:
-    """Files rejected from their footers: unreadable, or two names equal after lower-casing."""
-    per_file = footers.groupBy("path").agg(
-        F.max(F.when(F.col("error").isNotNull(), 1).otherwise(0)).alias("unreadable"),
-        (F.count("name") - F.count_distinct(F.lower("name"))).alias("clashes"))
-    reason = (F.when(F.col("unreadable") == 1, F.lit(UNREADABLE))
-              .when(F.col("clashes") > 0, F.lit(DUPLICATE_COLUMN)))
-    return per_file.select("path", reason.alias("reason")).where(F.col("reason").isNotNull())
+# Spark types a contract column is carried in by the decode pass. Every file's column lands in the
+# variant of its own type; decimals and unsigned 64-bit integers travel as their exact text.
+VARIANT_TYPES = ["tinyint", "smallint", "int", "bigint", "float", "double", "string", "boolean",
+                 "timestamp_ntz", "timestamp", "date"]
 
 
 def _variant_name(column: str, spark_type: str) -> str:
-    safe = spark_type.replace("(", "_").replace(")", "").replace(",", "_")
-    return f"{column}__{safe}"
+    return f"{column}__{spark_type}"
 
 
-def contract_variants(footers: DataFrame) -> list[tuple[str, str]]:
-    """Distinct (contract column, Spark type) pairs among readable files' columns.
-
-    The result is bounded by 18 columns times the handful of types a column is ever stored as,
-    whatever the number of files.
-    """
-    rows = (footers.where(F.col("error").isNull())
-            .select(F.lower("name").alias("column"), "spark_type")
-            .where(F.col("column").isin(TRIP_COLUMN_NAMES) & F.col("spark_type").isNotNull())
-            .distinct().collect())
-    return sorted((r["column"], r["spark_type"]) for r in rows
-                  if _arrow_for(r["spark_type"]) is not None)
+def _variant_of(spark_type: str | None) -> str | None:
+    if spark_type is None:
+        return None
+    if spark_type in VARIANT_TYPES:
+        return spark_type
+    if spark_type.startswith("decimal("):
+        return "string"
+    return None
 
 
-def _decoder(variants: list[tuple[str, str]]):
+def _decoder():
+    variants = [(c, t) for c in TRIP_COLUMN_NAMES for t in VARIANT_TYPES]
     names = [_variant_name(c, t) for c, t in variants]
-    types = [_arrow_for(t) for _, t in variants]
+    types = [_ARROW_FOR[t] for _, t in variants]
     out_schema = pa.schema([*zip(names, types), ("path", pa.string()), ("error", pa.string())])
+    position = {v: i for i, v in enumerate(variants)}
+
+    def status(path: str, error: str) -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays(
+            [pa.nulls(1, t) for t in types] + [pa.array([path]), pa.array([error])],
+            schema=out_schema)
 
     def decode_file(path: str, content: bytes) -> pa.RecordBatch | None:
         try:
             pf = pq.ParquetFile(io.BytesIO(content))
-            file_cols = {f.name.lower(): f.name for f in pf.schema_arrow}
-            wanted = sorted({file_cols[c] for c, _ in variants if c in file_cols})
-            table = pf.read(columns=wanted)
+            fields = list(pf.schema_arrow)
             physical = {pf.schema.column(i).name: pf.schema.column(i).physical_type
                         for i in range(len(pf.schema))}
         except Exception:
-            return pa.RecordBatch.from_arrays(
-                [pa.nulls(1, t) for t in types] + [pa.array([path]), pa.array([UNREADABLE])],
-                schema=out_schema)
+            return status(path, UNREADABLE)
+        lower = [f.name.lower() for f in fields]
+        if len(set(lower)) != len(lower):
+            return status(path, DUPLICATE_COLUMN)
+        wanted = {f.name.lower(): f for f in fields if f.name.lower() in TRIP_COLUMN_NAMES}
+        try:
+            table = pf.read(columns=[f.name for f in wanted.values()])
+        except Exception:
+            return status(path, UNREADABLE)
         n = table.num_rows
         if n == 0:
             return None
-        arrays = []
-        for (col, stype), atype in zip(variants, types):
-            src = file_cols.get(col)
-            arr = None
-            if src is not None:
-                field = table.schema.field(src)
-                if arrow_to_spark_type(field.type, physical.get(src)) == stype:
-                    arr = table.column(src).combine_chunks()
-                    if pa.types.is_dictionary(arr.type):
-                        arr = arr.dictionary_decode()
-                    arr = arr.cast(atype)
-            arrays.append(arr if arr is not None else pa.nulls(n, atype))
+        arrays = [None] * len(variants)
+        for col, field in wanted.items():
+            variant = _variant_of(arrow_to_spark_type(field.type, physical.get(field.name)))
+            if variant is None:
+                continue
+            i = position[(col, variant)]
+            arr = table.column(field.name).combine_chunks()
+            if pa.types.is_dictionary(arr.type):
+                arr = arr.dictionary_decode()
+            arrays[i] = arr.cast(types[i], safe=not pa.types.is_timestamp(arr.type))
+        arrays = [a if a is not None else pa.nulls(n, t) for a, t in zip(arrays, types)]
         arrays += [pa.array([path] * n, pa.string()), pa.nulls(n, pa.string())]
         return pa.RecordBatch.from_arrays(arrays, schema=out_schema)
 
@@ -226,15 +219,14 @@ def _decoder(variants: list[tuple[str, str]]):
     return decode, ddl
 
 
-def _conform_variants(decoded: DataFrame, variants: list[tuple[str, str]]) -> DataFrame:
+def _conform_variants(decoded: DataFrame) -> DataFrame:
+    """One projection: each contract column is the exact conversion of whichever variant holds
+    the file's value (the others are NULL for that file)."""
     cols = []
     for name, target in TRIP_COLUMNS:
-        options = [convert_exact(F.col(f"`{_variant_name(c, t)}`"), _parse_datatype_string(t),
-                                 target)
-                   for c, t in variants if c == name]
-        value = F.coalesce(*options) if len(options) > 1 else (
-            options[0] if options else F.lit(None).cast(target))
-        cols.append(value.alias(name))
+        options = [convert_exact(F.col(f"`{_variant_name(name, t)}`"),
+                                 _parse_datatype_string(t), target) for t in VARIANT_TYPES]
+        cols.append(F.coalesce(*options).alias(name))
     return decoded.select(*cols, "path")
 
 
@@ -245,26 +237,22 @@ class NoReadableFile(RuntimeError):
 def read_landed(listing: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Conformed rows of every accepted landed file (with ``path``) and the rejected files.
 
-    The decode output is checkpointed (a reliable checkpoint in the cluster's checkpoint
-    folder), so rows and rejections come from one read of every file and a lost executor does
-    not re-decode files already read.
+    One pass over the file bytes: each listed Parquet file is opened in a task, rejected with
+    its reason or decoded whole, and its contract columns emitted in typed variants. The output
+    is checkpointed (a reliable checkpoint in the cluster's checkpoint folder), so rows and
+    rejections come from the same read and a lost executor does not re-decode files already
+    read.
     """
     from ridelake.session import checkpoint_root
     spark = listing.sparkSession
     checkpoint_root(spark)
-    footers = footer_columns(listing).checkpoint()
-    rejected_early = footer_rejections(footers)
-    variants = contract_variants(footers)
-    accepted = (listing.where(F.col("path").endswith(".parquet"))
-                .join(rejected_early.select("path"), "path", "left_anti")
-                .select("path", "content"))
-    decode, ddl = _decoder(variants)
-    decoded = accepted.mapInArrow(decode, ddl).checkpoint()
-    rejected = (rejected_early
-                .unionByName(decoded.where(F.col("error").isNotNull())
-                             .select("path", F.col("error").alias("reason")))
-                .groupBy("path").agg(F.min("reason").alias("reason")))
-    rows = _conform_variants(decoded.where(F.col("error").isNull()), variants)
+    small_arrow_batches(spark)
+    files = listing.where(F.col("path").endswith(".parquet")).select("path", "content")
+    decode, ddl = _decoder()
+    decoded = files.mapInArrow(decode, ddl).checkpoint()
+    rejected = (decoded.where(F.col("error").isNotNull())
+                .select("path", F.col("error").alias("reason")))
+    rows = _conform_variants(decoded.where(F.col("error").isNull()))
     return rows, rejected
 
 
