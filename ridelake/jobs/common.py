@@ -17,8 +17,10 @@ def silver_rows(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def fact_rows(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Star fact rows derived from silver in the same plan (not written)."""
     return gold.fact_trips(silver_rows(spark, source_dir))
 
 
 def flat_rows(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Flat fact rows derived from silver in the same plan (not written)."""
     return gold.fact_trips_flat(silver_rows(spark, source_dir))

@@ -18,18 +18,22 @@ from ridelake.sources import trips
 
 
 def approx_distinct_pickup_zones_by_day(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Trips and an HLL estimate of distinct pickup zones per stored day."""
     return ex.approx_distinct_pickup_zones_by_day(flat_rows(spark, source_dir))
 
 
 def approx_duration_quantiles_by_hour(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Approximate 50th, 90th and 99th percentile durations per stored hour."""
     return ex.approx_duration_quantiles_by_hour(flat_rows(spark, source_dir))
 
 
 def approx_fare_median_by_month(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Approximate median fare per stored month."""
     return ex.approx_fare_median_by_month(flat_rows(spark, source_dir))
 
 
 def approx_distinct_trips(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Raw rows with a pickup and an HLL estimate of the distinct trips among them."""
     prepare(spark)
     conformed = union_by_name([conform_current(trips.read_current(spark, source_dir)),
                                conform_legacy(trips.read_legacy(spark, source_dir))])
@@ -47,6 +51,7 @@ def sample_trips_by_month(spark: SparkSession, source_dir: str, fraction: float
 
 
 def approx_top_zone_pairs(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The 50 heaviest zone pairs with their trip counts."""
     return ex.heavy_zone_pairs(flat_rows(spark, source_dir))
 
 

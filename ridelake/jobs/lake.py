@@ -2,8 +2,9 @@
 
 Published tables live under the session's warehouse (one lake per delivered-data folder, see
 ``ridelake.session.lake_root``) and are registered as ``silver.yellow_taxi`` and ``gold.*``.
-Gold is always derived from the published silver table, so lineage is cut at the silver write
-and a lost executor during the gold build recomputes from silver files, not from raw input.
+Publishing gold (``publish_gold``, ``full_refresh``) reads the published silver table, so lineage
+is cut at the silver write and a lost executor during the gold build recomputes from silver
+files, not from raw input. Jobs that publish a single gold table derive silver in the same plan.
 """
 
 from __future__ import annotations
@@ -71,6 +72,7 @@ def publish_silver(silver: DataFrame, root: str) -> DataFrame:
 
 
 def build_silver(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Conform, deduplicate and publish silver; fails before writing when no row has a pickup."""
     prepare(spark)
     current = trips.read_current(spark, source_dir)
     legacy = trips.read_legacy(spark, source_dir)
@@ -128,38 +130,42 @@ def publish_gold(spark: SparkSession, source_dir: str) -> DataFrame:
     return publish_gold_from(silver, root)
 
 
-def _published_silver(spark: SparkSession, source_dir: str) -> DataFrame:
+def _silver_for_gold(spark: SparkSession, source_dir: str) -> DataFrame:
     """Silver rows for a single gold table: derived in the same plan, not written first."""
     return silver_rows(spark, source_dir)
 
 
 def fact_trips(spark: SparkSession, source_dir: str) -> DataFrame:
     """Publish and return the star fact (keys hashed inline, partitioned by year and month)."""
-    silver = _published_silver(spark, source_dir)
+    silver = _silver_for_gold(spark, source_dir)
     return tables.publish(gold.fact_trips(silver), lake_root(spark, source_dir), FACT_TABLE,
                           FACT_PARTITIONS).select(*gold.FACT_COLUMNS)
 
 
 def fact_trips_flat(spark: SparkSession, source_dir: str) -> DataFrame:
-    silver = _published_silver(spark, source_dir)
+    """Publish and return the join-free flat fact, partitioned by year and month."""
+    silver = _silver_for_gold(spark, source_dir)
     return tables.publish(gold.fact_trips_flat(silver), lake_root(spark, source_dir), FLAT_TABLE,
                           FACT_PARTITIONS).select(*gold.FLAT_COLUMNS)
 
 
 def dim_location(spark: SparkSession, source_dir: str) -> DataFrame:
-    silver = _published_silver(spark, source_dir)
+    """Publish and return the location dimension."""
+    silver = _silver_for_gold(spark, source_dir)
     return tables.publish(gold.dim_location(silver), lake_root(spark, source_dir),
                           DIM_LOCATION_TABLE)
 
 
 def dim_datetime(spark: SparkSession, source_dir: str) -> DataFrame:
-    silver = _published_silver(spark, source_dir)
+    """Publish and return the datetime dimension."""
+    silver = _silver_for_gold(spark, source_dir)
     return tables.publish(gold.dim_datetime(silver), lake_root(spark, source_dir),
                           DIM_DATETIME_TABLE)
 
 
 def dim_payment(spark: SparkSession, source_dir: str) -> DataFrame:
-    silver = _published_silver(spark, source_dir)
+    """Publish and return the payment dimension."""
+    silver = _silver_for_gold(spark, source_dir)
     return tables.publish(gold.dim_payment(silver), lake_root(spark, source_dir),
                           DIM_PAYMENT_TABLE)
 
@@ -231,17 +237,20 @@ def full_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
 # ----- checks -----------------------------------------------------------------------------
 
 def dimension_key_integrity(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per fact key column: NULL keys, orphan keys and duplicate dimension keys."""
     silver = silver_rows(spark, source_dir)
     return checks.dimension_key_integrity(gold.fact_trips(silver), gold.dim_location(silver),
                                           gold.dim_datetime(silver), gold.dim_payment(silver))
 
 
 def star_hourly_trips(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Trips per (year, month, hour) answered through the datetime dimension."""
     silver = silver_rows(spark, source_dir)
     return checks.star_hourly_trips(gold.fact_trips(silver), gold.dim_datetime(silver))
 
 
 def daily_trip_counts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Trips and revenue per pickup day, one row per silver partition."""
     return checks.daily_trip_counts(silver_rows(spark, source_dir))
 
 

@@ -26,6 +26,7 @@ def _inputs(spark: SparkSession, source_dir: str):
 
 
 def redelivery_change_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per re-sent file: versions, latest stamp, and rows kept, withdrawn and added."""
     current, _, redeliveries = _inputs(spark, source_dir)
     return rd.change_report(current, redeliveries)
 
