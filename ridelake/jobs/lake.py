@@ -212,6 +212,16 @@ def fact_file_key_ranges(spark: SparkSession, source_dir: str,
     return file_key_ranges(spark.table(FACT_TABLE))
 
 
+def fact_file_skipping_share(spark: SparkSession, source_dir: str,
+                             rows_per_file: int = CLUSTER_ROWS_PER_FILE) -> DataFrame:
+    """Cluster the published fact and report, per clustering key, the mean share of its files
+    that an equality filter on one key value would still have to read."""
+    fact_trips(spark, source_dir)
+    cluster_fact(spark, lake_root(spark, source_dir), rows_per_file)
+    fact = spark.table(FACT_TABLE)
+    return checks.file_skipping_share(file_key_ranges(fact), fact, CLUSTER_KEYS)
+
+
 # ----- refresh ----------------------------------------------------------------------------
 
 def refresh_from_silver(silver: DataFrame, root: str) -> DataFrame:

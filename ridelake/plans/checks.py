@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ridelake.contract import PICKUP, PROMISED_SILVER_COLUMNS
@@ -121,3 +121,37 @@ def layer_row_reconciliation(spark: SparkSession, raw: DataFrame, silver: DataFr
     return spark.createDataFrame(
         [row], "raw_rows bigint, null_pickup_rows bigint, silver_rows bigint, merged_rows bigint, "
                "fact_rows bigint, flat_rows bigint, facts_match boolean")
+
+
+def file_skipping_share(files: DataFrame, fact: DataFrame, keys: list[str]) -> DataFrame:
+    """Per key: files, distinct values, and the mean share of files whose [min, max] range admits
+    an equality filter on a value of that key (lower is better; 1.0 means no file is skipped).
+
+    ``files`` has one row per data file with ``min_<key>`` and ``max_<key>``. Instead of joining
+    every value with every file, range starts (+1), range ends (-1, just after the end) and the
+    key's values are merged into one ordered sweep per key; the running sum at a value is the
+    number of files admitting it. A key's sweep holds two rows per file plus one per distinct
+    value.
+    """
+    events = None
+    values = None
+    for k in keys:
+        starts = files.select(F.lit(k).alias("key"), F.col(f"min_{k}").alias("v"),
+                              F.lit(0).alias("phase"), F.lit(1).alias("delta"))
+        ends = files.select(F.lit(k).alias("key"), F.col(f"max_{k}").alias("v"),
+                            F.lit(2).alias("phase"), F.lit(-1).alias("delta"))
+        probes = (fact.select(F.col(k).alias("v")).where(F.col("v").isNotNull()).distinct()
+                  .select(F.lit(k).alias("key"), "v", F.lit(1).alias("phase"),
+                          F.lit(0).alias("delta")))
+        part = starts.unionByName(ends).unionByName(probes)
+        events = part if events is None else events.unionByName(part)
+        counts = files.agg(F.count(F.lit(1)).alias("files")).select(F.lit(k).alias("key"), "files")
+        values = counts if values is None else values.unionByName(counts)
+    order = Window.partitionBy("key").orderBy("v", "phase").rowsBetween(
+        Window.unboundedPreceding, Window.currentRow)
+    swept = events.withColumn("open_files", F.sum("delta").over(order)).where(F.col("phase") == 1)
+    per_key = swept.groupBy("key").agg(F.count(F.lit(1)).alias("values"),
+                                       F.avg("open_files").alias("__open"))
+    return (per_key.join(values, "key")
+            .select(F.col("key").alias("key_column"), "files", "values",
+                    (F.col("__open") / F.col("files")).alias("mean_file_share")))

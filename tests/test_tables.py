@@ -97,3 +97,27 @@ def test_refresh_of_empty_deliveries_fails_and_keeps_tables(spark, scratch_dir):
     with pytest.raises(lake.EmptyInput):
         lake.full_refresh(spark, empty)
     assert spark.table("silver.yellow_taxi").count() == before
+
+
+def test_file_skipping_share_matches_a_direct_count(spark):
+    from ridelake.plans.checks import file_skipping_share
+
+    keys = ["k1", "k2"]
+    rows = (spark.range(5_000)
+            .select(F.sha2((F.col("id") % 97).cast("string"), 256).alias("k1"),
+                    F.sha2((F.col("id") % 13).cast("string"), 256).alias("k2"),
+                    F.lit(2023).alias("year"), F.lit(1).alias("month")))
+    laid = clustered(rows, keys, ["year", "month"], files=6)
+    files = (laid.withColumn("file_path", F.spark_partition_id().cast("string"))
+             .groupBy("file_path").agg(*[x for k in keys for x in
+                                         (F.min(k).alias(f"min_{k}"), F.max(k).alias(f"max_{k}"))]))
+    # Range partitioning samples afresh on every evaluation, so fix one layout's ranges.
+    files = spark.createDataFrame(files.collect(), files.schema)
+    got = {r["key_column"]: r["mean_file_share"] for r in
+           file_skipping_share(files, laid, keys).collect()}
+    ranges = files.collect()
+    for k in keys:
+        values = [r[0] for r in laid.select(k).distinct().collect()]
+        want = sum(sum(1 for f in ranges if f[f"min_{k}"] <= v <= f[f"max_{k}"]) / len(ranges)
+                   for v in values) / len(values)
+        assert abs(got[k] - want) < 1e-12
