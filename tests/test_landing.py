@@ -114,3 +114,14 @@ def test_landing_copies_bytes_and_fails_on_a_missing_month(spark, scratch_dir, l
         assert r["target_path"].startswith(f"yellow_taxi/{r['year']:04d}/{r['month']:02d}/")
     with pytest.raises(landing.MissingMonth):
         landing.land_files(listing, [(2023, 1), (1999, 12)], scratch_dir)
+
+
+def test_landing_refresh_with_a_missing_month_leaves_silver(spark):
+    from ridelake.jobs import lake
+
+    small = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    lake.silver_trips(spark, small)
+    before = spark.table("silver.yellow_taxi").count()
+    with pytest.raises(landing.MissingMonth):
+        jobs.full_refresh_from_landing(spark, small, months=[(2023, 1), (1999, 12)])
+    assert spark.table("silver.yellow_taxi").count() == before
