@@ -22,6 +22,7 @@ import os
 import sys
 import uuid
 from collections.abc import Iterator
+from contextlib import contextmanager
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -46,8 +47,27 @@ FILES_PER_ARROW_BATCH = 4
 FOOTER_SCHEMA = "path string, position int, name string, spark_type string, error string"
 
 
+ARROW_BATCH_CONF = "spark.sql.execution.arrow.maxRecordsPerBatch"
+
+
 def small_arrow_batches(spark) -> None:
-    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", str(FILES_PER_ARROW_BATCH))
+    """Keep Arrow batches to a few files for plans that run later (the setting is read when a
+    plan executes)."""
+    spark.conf.set(ARROW_BATCH_CONF, str(FILES_PER_ARROW_BATCH))
+
+
+@contextmanager
+def arrow_batches_of_few_files(spark):
+    """Small Arrow batches while an eager step runs, then the session's own setting again."""
+    previous = spark.conf.get(ARROW_BATCH_CONF, None)
+    spark.conf.set(ARROW_BATCH_CONF, str(FILES_PER_ARROW_BATCH))
+    try:
+        yield
+    finally:
+        if previous is None:
+            spark.conf.unset(ARROW_BATCH_CONF)
+        else:
+            spark.conf.set(ARROW_BATCH_CONF, previous)
 
 
 def list_parquet_files(listing: DataFrame) -> DataFrame:
@@ -246,10 +266,10 @@ def read_landed(listing: DataFrame) -> tuple[DataFrame, DataFrame]:
     from ridelake.session import checkpoint_root
     spark = listing.sparkSession
     checkpoint_root(spark)
-    small_arrow_batches(spark)
     files = listing.where(F.col("path").endswith(".parquet")).select("path", "content")
     decode, ddl = _decoder()
-    decoded = files.mapInArrow(decode, ddl).checkpoint()
+    with arrow_batches_of_few_files(spark):
+        decoded = files.mapInArrow(decode, ddl).checkpoint()
     rejected = (decoded.where(F.col("error").isNotNull())
                 .select("path", F.col("error").alias("reason")))
     rows = _conform_variants(decoded.where(F.col("error").isNull()))
