@@ -99,3 +99,30 @@ def test_month_estimates_from_day_sketches(spark, small_dir):
         trips, zones = exact[(r["year"], r["month"])]
         assert r["trips"] == trips
         assert abs(r["pickup_zones"] - zones) <= 0.05 * zones
+
+
+def test_stationary_rank_with_dangling_node_and_self_loop(spark):
+    from ridelake.operators.graph import stationary_rank
+
+    # Made-up graph: node 4 has no outgoing edge, node 2 loops to itself.
+    edges = [(1, 2, 3.0), (2, 2, 1.0), (2, 3, 1.0), (3, 1, 2.0), (3, 4, 1.0)]
+    nodes = [1, 2, 3, 4]
+    got = {r["id"]: r["rank"] for r in stationary_rank(
+        spark.createDataFrame(edges, "src bigint, dst bigint, weight double"),
+        spark.createDataFrame([(n,) for n in nodes], "id bigint")).collect()}
+    n = len(nodes)
+    w = np.zeros((n, n))
+    for u, v, x in edges:
+        w[u - 1, v - 1] += x
+    out = w.sum(axis=1)
+    google = np.zeros((n, n))
+    for i in range(n):
+        row = w[i] / out[i] if out[i] > 0 else np.full(n, 1.0 / n)
+        google[i] = 0.85 * row + 0.15 / n
+    # The stationary vector solves r = r G with ranks summing to 1.
+    a = np.vstack([google.T - np.eye(n), np.ones(n)])
+    b = np.concatenate([np.zeros(n), [1.0]])
+    want = np.linalg.lstsq(a, b, rcond=None)[0]
+    assert abs(sum(got.values()) - 1.0) < 1e-12
+    for v in nodes:
+        assert abs(got[v] - want[v - 1]) < 1e-10
