@@ -125,3 +125,14 @@ def test_landing_refresh_with_a_missing_month_leaves_silver(spark):
     with pytest.raises(landing.MissingMonth):
         jobs.full_refresh_from_landing(spark, small, months=[(2023, 1), (1999, 12)])
     assert spark.table("silver.yellow_taxi").count() == before
+
+
+def test_landing_twice_replaces_copies_with_the_same_bytes(spark, scratch_dir):
+    small = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    listing = spark.read.parquet(os.path.join(small, "raw_files.parquet"))
+    first = sorted(tuple(r) for r in landing.land_files(listing, [(2023, 2)], scratch_dir).collect())
+    second = sorted(tuple(r) for r in landing.land_files(listing, [(2023, 2)], scratch_dir).collect())
+    assert first == second
+    landed = [os.path.join(dp, f) for dp, _, files in os.walk(scratch_dir) for f in files]
+    assert len(landed) == len(first)
+    assert not [f for f in landed if f.endswith(".tmp")]
