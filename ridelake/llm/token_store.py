@@ -8,6 +8,8 @@ and a short bit count away. A segment holds the ids of consecutive documents.
 
 from __future__ import annotations
 
+import functools
+import itertools
 import os
 import uuid
 import zlib
@@ -19,11 +21,11 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ridelake.llm.words import Words, slices
+from ridelake.llm.words import BYTE_CODES, CASELESS_CODES, U64, Words, slices
 from ridelake.session import checkpoint_root
 
 RANK_BITS = 512
-SLICE_BYTES = 1 << 22
+SLICE_BYTES = 1 << 21
 END_ID = 1
 
 
@@ -78,39 +80,108 @@ class TokenSegment:
         return ids
 
 
-def encode_texts(tokenizer, data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The ids of texts, each with the end id after it, and the bounds of each text's ids.
+class WordEncoder:
+    """Encodes texts with a tokenizer that treats words on their own, each distinct word seldom.
 
-    The tokenizer must treat words between white space on their own, so that every distinct word is
-    encoded once.
+    Words are cut further between letters a-z and punctuation, where the tokenizer cuts too, and
+    compare with A-Z as a-z. Ids of recent words stay in a table with a fixed number of slots, one
+    word in each, so memory is bounded and a word that lost its slot is encoded again.
     """
-    words = Words(data, bounds)
-    _, where, kind = np.unique(words.hashes, return_index=True, return_inverse=True)
-    raw = data.tobytes()
-    distinct = [raw[a:b].decode() for a, b in zip(words.starts[where].tolist(),
-                                                 words.ends[where].tolist(), strict=True)]
-    coded = [e.ids for e in tokenizer.encode_batch_fast(distinct, add_special_tokens=False)]
-    size = np.fromiter(map(len, coded), np.int64, len(coded))
-    pool = np.fromiter((i for ids in coded for i in ids), np.uint32, int(size.sum()))
-    begin = np.cumsum(size) - size
-    sizes = size[kind]
-    ends = np.concatenate([[0], np.cumsum(sizes)])
-    source = np.repeat(begin[kind] - ends[:-1], sizes) + np.arange(ends[-1])
-    after = ends[words.first[1:]]
-    return np.insert(pool[source], after, END_ID), np.concatenate(
-        [[0], after + np.arange(1, len(after) + 1)])
+
+    SLOTS, POOL, BATCH = 1 << 20, 1 << 23, 1 << 14
+    KINDS = np.zeros(256, np.uint8)
+    KINDS[[*range(65, 91), *range(97, 123)]] = 1
+    KINDS[[ord(c) for c in ".,;:!?\"()[]{}#*$%&+-/=@\\^_`~"]] = 2
+
+    def __init__(self, tokenizer_file: str):
+        from tokenizers import Tokenizer
+
+        self.tokenizer = Tokenizer.from_file(tokenizer_file)
+        # Words of a-z may go straight to the model if nothing before it changes them.
+        self.plain = False
+        probe = ["the", "tokenizers", "zqxj"]
+        whole, self.plain = self._encode(probe), True
+        self.plain = whole == self._encode(probe)
+        self._clear()
+
+    def _encode(self, words: list[str]) -> list[list[int]]:
+        """The ids of each word."""
+        ids, others, model = [], [], self.tokenizer.model
+        for i, word in enumerate(words):
+            if self.plain and word.isascii() and word.isalpha():
+                ids.append([token.id for token in model.tokenize(word.lower())])
+            else:
+                ids.append([])
+                others.append(i)
+        coded = self.tokenizer.encode_batch_fast([words[i] for i in others], add_special_tokens=False)
+        for i, word in zip(others, coded, strict=True):
+            ids[i] = word.ids
+        return ids
+
+    def _clear(self) -> None:
+        self.keys = np.zeros(self.SLOTS, U64)
+        self.begin = np.zeros(self.SLOTS, np.int32)
+        self.size = np.zeros(self.SLOTS, np.int32)
+        self.pool, self.used = np.full(self.POOL, END_ID, np.int32), 1
+
+    def __call__(self, data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of texts, each with the end id after it, and the bounds of each text's ids."""
+        raw = data.tobytes()
+        special = b"<|" in raw  # special tokens are told apart by case
+        words = Words(data, bounds, BYTE_CODES if special else CASELESS_CODES, self.KINDS)
+        if special or self.used > self.POOL // 2:
+            self._clear()
+        hashes = words.hashes
+        slot = (hashes >> U64(44)).astype(np.int32)
+        begin, size = self.begin[slot], self.size[slot]
+        new = np.flatnonzero(self.keys[slot] != hashes)
+        if len(new):
+            keys, where, kind = np.unique(hashes[new], return_index=True, return_inverse=True)
+            where = new[where]
+            starts, ends = words.starts[where].tolist(), words.ends[where].tolist()
+            counts = []
+            for at in range(0, len(where), self.BATCH):
+                part = [raw[a:b].decode() for a, b in zip(
+                    starts[at:at + self.BATCH], ends[at:at + self.BATCH], strict=True)]
+                ids = self._encode(part)
+                counts += map(len, ids)
+                ids = np.array(list(itertools.chain.from_iterable(ids)), np.int32)
+                if self.used + len(ids) > len(self.pool):
+                    self.pool = np.concatenate([self.pool, np.zeros(len(ids) + self.POOL, np.int32)])
+                self.pool[self.used:self.used + len(ids)] = ids
+                self.used += len(ids)
+            counts = np.array(counts, np.int32)
+            first = (self.used - np.cumsum(counts[::-1])[::-1]).astype(np.int32)
+            begin[new], size[new] = first[kind], counts[kind]
+            slot = (keys >> U64(44)).astype(np.int32)
+            self.keys[slot], self.begin[slot], self.size[slot] = keys, first, counts
+        if special:
+            self.keys[:] = 0
+        # The end id stands at the pool's start, as a word after each text's last.
+        begin = np.insert(begin, words.first[1:], 0)
+        size = np.insert(size, words.first[1:], 1)
+        ends = np.cumsum(size, dtype=np.int32)
+        source = np.repeat(begin - ends + size, size)
+        source += np.arange(len(source), dtype=np.int32)
+        last = words.first[1:] + np.arange(len(bounds) - 1)
+        return self.pool[source], np.concatenate([[0], ends[last]]).astype(np.int64)
+
+
+@functools.cache
+def word_encoder(tokenizer_file: str) -> WordEncoder:
+    """One encoder for each Python worker, which serves many tasks."""
+    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+    return WordEncoder(tokenizer_file)
 
 
 def segment_writer(tokenizer_file: str):
     """An Arrow task over sorted documents that returns their segments."""
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        from tokenizers import Tokenizer
-
-        tokenizer, nth = Tokenizer.from_file(tokenizer_file), 0
+        encode, nth = word_encoder(tokenizer_file), 0
         task = TaskContext.get().partitionId()
         for batch in batches:
             for first, data, bounds in slices(batch.column("text"), SLICE_BYTES):
-                ids, ends = encode_texts(tokenizer, data, bounds)
+                ids, ends = encode(data, bounds)
                 docs = batch.column("doc_id").slice(first, len(bounds) - 1)
                 yield pa.RecordBatch.from_arrays([
                     pa.array([task], pa.int32()), pa.array([nth], pa.int32()),

@@ -78,13 +78,24 @@ def slices(column: pa.Array, limit: int = SLICE_BYTES) -> Iterator[tuple[int, np
 
 
 class Words:
-    """The words of consecutive texts: their byte bounds, hashes and the texts they belong to."""
+    """The words of consecutive texts: their byte bounds, hashes and the texts they belong to.
 
-    def __init__(self, data: np.ndarray, bounds: np.ndarray, codes: np.ndarray = BYTE_CODES):
+    ``kinds`` (a small number for each byte value) cuts words further, between bytes whose kinds are
+    1 and 2.
+    """
+
+    def __init__(self, data: np.ndarray, bounds: np.ndarray, codes: np.ndarray = BYTE_CODES,
+                 kinds: np.ndarray | None = None):
         inside = ~IS_SPACE[data]
         begins, stops = inside.copy(), inside.copy()
         begins[1:] &= ~inside[:-1]
         stops[:-1] &= ~inside[1:]
+        if kinds is not None:
+            kind = kinds[data]
+            cut = (kind[1:] | kind[:-1]) == 3
+            cut &= (kind[1:] != 3) & (kind[:-1] != 3)
+            begins[1:] |= cut
+            stops[:-1] |= cut
         full = bounds[1:] > bounds[:-1]
         begins[bounds[:-1][full]] = inside[bounds[:-1][full]]
         stops[bounds[1:][full] - 1] = inside[bounds[1:][full] - 1]
