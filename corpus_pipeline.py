@@ -18,8 +18,10 @@ from ridelake.llm.mixing import mixed
 from ridelake.llm.near_duplicates import first_of_each_group
 from ridelake.llm.packing import packed
 from ridelake.llm.repeated_spans import without_repeated_spans
+from ridelake.llm.shared import named
 from ridelake.session import checkpoint_root
 
+DOCUMENT = ("doc_id", "text", "lang", "source", "n_chars")
 #: A text this far from every known language is in none of them.
 LEAST_LANGUAGE_SCORE = 0.2
 
@@ -27,8 +29,9 @@ LEAST_LANGUAGE_SCORE = 0.2
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drops texts without letters and those unlike every language of the corpus."""
     checkpoint_root(spark)
+    plain = named(docs, *DOCUMENT)
     kept = (F.col("lang_pred") != "und") & (F.col("score") >= LEAST_LANGUAGE_SCORE)
-    return identify_languages(docs).where(kept).select(*docs.columns)
+    return identify_languages(plain).where(kept).select(*plain.columns).toDF(*docs.columns)
 
 
 def no_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -40,9 +43,10 @@ def no_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 def no_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cuts passages that earlier documents hold already; n_chars follows the new text."""
     checkpoint_root(spark)
+    plain = named(docs, *DOCUMENT)
     chars = F.when(F.col("removed_words") > 0, F.length("text")).otherwise(F.col("n_chars"))
-    return (without_repeated_spans(docs)
-            .withColumn("n_chars", chars.cast(dict(docs.dtypes)["n_chars"])).select(*docs.columns))
+    return (without_repeated_spans(plain).withColumn("n_chars", chars.cast("bigint"))
+            .select(*plain.columns).toDF(*docs.columns))
 
 
 def weighted_mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -14,6 +14,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ridelake.llm.shared import named, restored
 from ridelake.llm.words import U64, mix, slices
 
 PROFILE_SIZE = 300
@@ -137,14 +138,17 @@ def identify_languages(docs: DataFrame, learn_from: Column | None = None) -> Dat
     """Adds lang_pred and score (0 to 1, higher is nearer) to documents.
 
     Profiles are learned from the rows of ``docs`` with text and lang for which ``learn_from``
-    holds (null: all); predictions use the text alone. ``docs`` needs text and lang and must not
-    have the two new columns; the others pass through. A text that is null or has no letter gets
+    holds (null: all); predictions use the text alone. ``learn_from`` may use doc_id, lang and
+    text. ``docs`` needs text and lang; other columns pass through, but for those that bear a new
+    name. A text that is null or has no letter gets
     'und' and 0, as does every text if nothing can be learned. Languages at equal distance go to
     the first in code-point order. Equal texts get equal results.
     """
+    given, docs = docs, named(docs, "doc_id", "lang", "text")
     labelled = docs.where("text is not null and lang is not null")
     if learn_from is not None:
         labelled = labelled.where(learn_from)
     profiles = learn_profiles(labelled.select(F.col("lang").cast("string").alias("lang"), "text"))
     fields = ", ".join(f"`{n}` {t}" for n, t in docs.dtypes)
-    return docs.mapInArrow(identifier(profiles), f"{fields}, lang_pred string, score double")
+    found = docs.mapInArrow(identifier(profiles), f"{fields}, lang_pred string, score double")
+    return restored(found, given, "lang_pred", "score")

@@ -15,6 +15,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from ridelake.llm.shared import named
 from ridelake.llm.words import CASELESS_CODES, Words, run_hashes, slices
 
 #: Notices as they stand in files and on pages, by SPDX identifier.
@@ -166,6 +167,7 @@ def license_notices(docs: DataFrame, notices: Mapping[str, tuple[str, ...]] = NO
     elsewhere. Texts without a notice, null ones included, give no row; repeated rows and notices
     that stand in a text more than once give a row each.
     """
+    docs = named(docs, "doc_id", "text")
     kind = dict(docs.dtypes)["doc_id"]
     return docs.select("doc_id", "text").mapInArrow(
         scanner(notices, least),

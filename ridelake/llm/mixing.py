@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ridelake.llm.shared import broadcast_if_small, n_words
+from ridelake.llm.shared import broadcast_if_small, n_words, named, restored
 
 MOST_REPEATS = 3
 
@@ -49,26 +49,30 @@ def repeats(docs: DataFrame, weights: Sequence[float] = (5, 2, 1), most: int = M
     A source's rate is its target over its size. Every document is taken floor(rate) times, and once
     more if a number drawn from its id, text length and the seed lies below the rate's fraction, so
     reruns agree and nothing depends on how rows are spread. ``docs`` needs doc_id, source and text;
-    its other columns must not bear the four new names. A null source is a source of its own.
+    other columns pass through, but for those
+    that bear a new name. A null source is a source of its own.
     Documents without words have size 0; a source whose documents all have none has target 0 and
     isn't taken. Equal rows get equal results.
 
     Word counts are aggregated first; the rates, a row per source, then go to the documents, so no
     text is shuffled unless there are too many sources to broadcast.
     """
+    given, docs = docs, named(docs, "doc_id", "source", "text")
     targets = (source_targets(docs.select("source", n_words().alias("size")), weights, most)
                .withColumnRenamed("source", "_source").checkpoint())
     rate = F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(0.0)
     draw = F.pmod(F.xxhash64("doc_id", F.length("text"), F.lit(seed)), F.lit(1 << 40)) / (1 << 40)
     extra = (draw < rate - F.floor(rate)).cast("long")
-    return (docs.join(broadcast_if_small(targets), docs["source"].eqNullSafe(targets["_source"]))
-            .select(*[docs[c] for c in docs.columns], n_words().alias("size"), "source_size",
-                    "target", (F.floor(rate) + extra).alias("copies")))
+    counted = (docs.join(broadcast_if_small(targets), docs["source"].eqNullSafe(targets["_source"]))
+               .select(*[docs[c] for c in docs.columns], n_words(), "source_size", "target",
+                       F.floor(rate) + extra))
+    return restored(counted, given, "size", "source_size", "target", "copies")
 
 
 def mixed(docs: DataFrame, weights: Sequence[float] = (5, 2, 1), most: int = MOST_REPEATS,
           seed: int = 1) -> DataFrame:
     """The mix itself: every document's row as often as ``repeats`` says, in its own columns."""
-    return (repeats(docs, weights, most, seed).where("copies > 0")
-            .withColumn("_copy", F.explode(F.sequence(F.lit(1).cast("long"), "copies")))
-            .select(*docs.columns))
+    plain = named(docs, "doc_id", "source", "text")
+    return (repeats(plain, weights, most, seed).where("copies > 0")
+            .withColumn("copy", F.explode(F.sequence(F.lit(1).cast("long"), "copies")))
+            .select(*plain.columns).toDF(*docs.columns))

@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ridelake.llm.components import components
-from ridelake.llm.shared import broadcast_if_small
+from ridelake.llm.shared import broadcast_if_small, named
 from ridelake.llm.words import CASELESS_CODES, U64, Words, mix, shingles, slices
 
 BAND_ROWS = 5
@@ -190,6 +190,7 @@ def near_duplicates(docs: DataFrame, percent: int = 85, size: int = 5,
     the same document and get equal results. A null doc_id is never a component_id unless its whole
     group has null ids. An empty table gives an empty result.
     """
+    docs = named(docs, "doc_id", "text")
     bands = 5 * math.ceil(band_count(percent, miss) / 5)
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text",
                         F.xxhash64("text").alias("text_hash"))
@@ -250,6 +251,7 @@ def near_duplicates(docs: DataFrame, percent: int = 85, size: int = 5,
 
 def first_of_each_group(docs: DataFrame, percent: int = 80) -> DataFrame:
     """The documents without near-duplicates: one row of each group stays, in its own columns."""
+    names, docs = docs.columns, named(docs, "doc_id", "text")
     decided = near_duplicates(docs, percent)
     out = (decided.where("not keeper").select("doc_id", "text_hash").distinct().checkpoint())
     again = (decided.where("keeper").groupBy("doc_id", "text_hash").agg(F.count("*").alias("n"))
@@ -263,7 +265,7 @@ def first_of_each_group(docs: DataFrame, percent: int = 80) -> DataFrame:
 
     kept = within(out, "left_anti")
     if again.isEmpty():
-        return kept
+        return kept.toDF(*names)
     listed = within(out.unionByName(again), "left_anti")
     return listed.unionByName(
-        within(again, "left_semi").dropDuplicates(["doc_id", "text"]))
+        within(again, "left_semi").dropDuplicates(["doc_id", "text"])).toDF(*names)

@@ -15,6 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ridelake.llm.shared import named
 from ridelake.llm.words import Words, slices
 
 #: Texts are packed in groups of about this many bytes, which bounds a task's memory.
@@ -23,7 +24,7 @@ GROUP_BYTES = 1 << 23
 ATTENTION_LENGTH = 16_384
 
 
-def cost(length: float) -> float:
+def cost(length):
     """Relative cost of training on one sequence: a linear and a quadratic part."""
     return length * (1 + length / ATTENTION_LENGTH)
 
@@ -31,9 +32,19 @@ def cost(length: float) -> float:
 def best_fit(lengths: np.ndarray, capacities: Sequence[int]) -> tuple[np.ndarray, np.ndarray]:
     """Each piece's sequence, and each sequence's permitted length after shrinking.
 
-    No piece may exceed the largest capacity. Equal pieces keep their order.
+    No piece may exceed the largest capacity. Equal pieces keep their order. The pieces are packed
+    once for every choice of the shortest length that may be opened, as short sequences leave later
+    pieces less room; the packing with the least total cost counts.
     """
     capacities = sorted(capacities)
+    tries = [_fit(lengths, capacities[i:]) for i in range(len(capacities))]
+    shrunk = [np.array(capacities)[np.searchsorted(capacities, filled)] for _, filled in tries]
+    best = min(range(len(tries)), key=lambda i: cost(shrunk[i]).sum())
+    return tries[best][0], shrunk[best]
+
+
+def _fit(lengths: np.ndarray, capacities: Sequence[int]) -> tuple[np.ndarray, list[int]]:
+    """Each piece's sequence, and the words in each sequence, if these lengths may be opened."""
     order = np.argsort(-lengths, kind="stable")
     # Words in pieces up to each length, to foresee how far a new sequence will fill.
     volume = np.cumsum(np.bincount(lengths, minlength=capacities[-1] + 1)
@@ -61,7 +72,7 @@ def best_fit(lengths: np.ndarray, capacities: Sequence[int]) -> tuple[np.ndarray
         if free:
             room.setdefault(free, []).append(at)
             rooms |= 1 << free
-    return place, np.array(capacities)[np.searchsorted(capacities, filled)]
+    return place, filled
 
 
 def packer(capacities: Sequence[int]):
@@ -110,6 +121,7 @@ def packed(docs: DataFrame, capacities: Sequence[int] = (1024, 2048, 4096)) -> D
     and blank texts have nothing to pack. Sequences are made within each task's input, without a
     shuffle; a rerun of a task gives the same ones.
     """
+    docs = named(docs, "doc_id", "text")
     kind = dict(docs.dtypes)["doc_id"]
     return docs.select("doc_id", "text").mapInArrow(
         packer(capacities),

@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ridelake.llm.shared import broadcast_if_small
+from ridelake.llm.shared import broadcast_if_small, named
 from ridelake.llm.words import BYTE_CODES, IS_SPACE, Words, repeated, run_hashes, slices
 
 ORDER, BITS = 4, 5
@@ -196,7 +196,7 @@ def quality_rules(docs: DataFrame, width: float = 6.0) -> DataFrame:
     of its own. A null, empty or blank text has no words and fails; perplexity is null under four
     bytes. Equal rows get equal results; an empty table gives an empty one.
     """
-    texts = docs.select("doc_id", "lang", "text")
+    texts = named(docs, "doc_id", "lang", "text").select("doc_id", "lang", "text")
     counts = (texts.select("text").mapInArrow(count_sequences, "sequence int, n bigint")
               .groupBy("sequence").agg(F.sum("n").alias("n")).toArrow())
     model = KneserNey(counts["sequence"].to_numpy(), counts["n"].to_numpy()) if len(counts) else None

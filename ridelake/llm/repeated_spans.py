@@ -13,6 +13,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ridelake.llm.shared import named, restored
 from ridelake.llm.words import CASELESS_CODES, Words, run_hashes, slices
 
 _ENDS = np.zeros(256, bool)
@@ -108,6 +109,7 @@ def without_repeated_spans(docs: DataFrame, size: int = 3, least_words: int = 30
     empty. Rows with equal doc_id and text are one document and are treated alike; null, empty and
     blank texts stay as they are.
     """
+    given, docs = docs, named(docs, "doc_id", "text")
     texts = docs.select("doc_id", F.xxhash64("text").alias("text_hash"), "text")
     kind = dict(docs.dtypes)["doc_id"]
     spans = texts.where("text is not null").mapInArrow(
@@ -123,5 +125,6 @@ def without_repeated_spans(docs: DataFrame, size: int = 3, least_words: int = 30
     marked = docs.join(runs, docs["doc_id"].eqNullSafe(runs["_id"])
                        & (F.xxhash64(docs["text"]) == runs["_hash"]), "left")
     fields = ", ".join(f"`{n}` {t}" for n, t in docs.dtypes)
-    return (marked.select(*[docs[c] for c in docs.columns], "_runs")
-            .mapInArrow(cutter(size, least_words), f"{fields}, removed_words bigint"))
+    cut = (marked.select(*[docs[c] for c in docs.columns], "_runs")
+           .mapInArrow(cutter(size, least_words), f"{fields}, removed_words bigint"))
+    return restored(cut, given, "removed_words")

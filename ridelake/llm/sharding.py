@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ridelake.llm.shared import named
+
 #: A row's place along a dimension has 10 bits for its value and 16 for a hash that splits ties.
 VALUE_BITS, TIE_BITS, STEP_BITS = 10, 16, 13
 #: Rows of a shard are numbered in this many parts at once.
@@ -32,6 +34,7 @@ def kd_tree_shards(docs: DataFrame, shards: int, categories: Sequence[str] = ("s
     the weighted quantile, over fixed numbers of intervals for each node; what is broadcast has a
     row for each node, and nodes never outnumber shards.
     """
+    docs = named(docs, "doc_id", "text", *categories, *measures)
     top = F.lit((1 << VALUE_BITS) - 1)
     places = [F.pmod(F.xxhash64(F.lit(c), docs[c]), top + 1) for c in categories]
     places += [F.least(F.floor(F.log2(F.greatest(F.coalesce(docs[c], F.lit(0)), F.lit(0)) + 1)

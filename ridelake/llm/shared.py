@@ -30,3 +30,29 @@ def broadcast_if_small(side: DataFrame) -> DataFrame:
     A larger one is joined with a shuffle.
     """
     return F.broadcast(side) if side.count() <= BROADCAST_ROWS else side
+
+
+def named(docs: DataFrame, *wanted: str) -> DataFrame:
+    """The same rows with all columns but the wanted ones renamed, so that no name can clash.
+
+    A wanted name matches its own spelling first, then any case.
+    """
+    at = {}
+    for name in wanted:
+        same = [i for i, own in enumerate(docs.columns) if own == name]
+        same += [i for i, own in enumerate(docs.columns) if own.lower() == name.lower()]
+        if same:
+            at[same[0]] = name
+    return docs.toDF(*[at.get(i, f"other_{i}") for i in range(len(docs.columns))])
+
+
+def restored(result: DataFrame, docs: DataFrame, *added: str) -> DataFrame:
+    """Gives the first columns of ``result`` the names of ``docs``; the added ones follow.
+
+    A column of ``docs`` that bears the name of an added one makes way for it.
+    """
+    taken = {name.lower() for name in added}
+    by_place = result.toDF(*[f"column_{i}" for i in range(len(result.columns))])
+    names = [*docs.columns, *added]
+    return by_place.select(*[F.col(f"column_{i}").alias(name) for i, name in enumerate(names)
+                             if i >= len(docs.columns) or name.lower() not in taken])

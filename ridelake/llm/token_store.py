@@ -21,6 +21,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from ridelake.llm.shared import named
 from ridelake.llm.words import BYTE_CODES, CASELESS_CODES, U64, Words, slices
 from ridelake.session import checkpoint_root
 
@@ -203,6 +204,7 @@ def write_tokens(docs: DataFrame, tokenizer_file: str, path: str) -> None:
     Parquet files is a segment with the ids and lengths of its documents; (part, nth) orders the
     segments. The tokenizer's file must be at the same path on every machine.
     """
+    docs = named(docs, "doc_id", "text")
     (docs.select("doc_id", "text").withColumn("_tie", F.xxhash64("text"))
      .repartitionByRange("doc_id", "_tie").sortWithinPartitions("doc_id", "_tie")
      .select("doc_id", "text")

@@ -15,6 +15,8 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ridelake.llm.shared import named
+
 SHARD_ROWS = 10_000
 QUERY_BLOCK = 4_000
 DEGREE, BEAM, RELAX = 32, 64, 1.2
@@ -185,6 +187,7 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 10,
 
 
 def _valid(rows: DataFrame) -> DataFrame:
+    rows = named(rows, "vec_id", "embedding")
     finite = F.forall("embedding", lambda x: x.isNotNull() & (F.abs(x) < float("inf")) & ~F.isnan(x))
     return (rows.where(F.col("vec_id").isNotNull() & finite & F.exists("embedding", lambda x: x != 0))
             .select(F.col("vec_id").cast("long").alias("vec_id"), "embedding",
