@@ -19,7 +19,7 @@ from ridelake.llm.words import U64, mix, slices
 
 PROFILE_SIZE = 300
 _SEQUENCE_BITS = 46  # of a sequence's hash; the rest of a key holds the text's place in its slice
-_SLICE = 1 << 20
+_SLICE = 1 << 18
 
 
 @functools.cache

@@ -19,7 +19,7 @@ from ridelake.llm.shared import named
 from ridelake.llm.words import Words, slices
 
 #: Texts are packed in groups of about this many bytes, which bounds a task's memory.
-GROUP_BYTES = 1 << 23
+GROUP_BYTES = 1 << 22
 #: Length at which attention costs as much as everything else.
 ATTENTION_LENGTH = 16_384
 

@@ -20,6 +20,8 @@ from ridelake.llm.shared import named
 SHARD_ROWS = 10_000
 QUERY_BLOCK = 4_000
 DEGREE, BEAM, RELAX = 32, 64, 1.2
+#: A query looks further than a new vector does.
+QUERY_BEAM = 128
 
 
 def _distances(vectors: np.ndarray, ids: np.ndarray, points: np.ndarray) -> np.ndarray:
@@ -132,7 +134,7 @@ def shard_searcher(k: int):
         for at in range(0, len(points), 512):
             part = points[at:at + 512]
             ids, _ = beam_search(narrow, edges, int(shard["start"]), part.astype(np.float32),
-                                 max(BEAM, 2 * k))
+                                 max(QUERY_BEAM, 2 * k))
             for query, point, near in zip(queries["query_id"].iloc[at:at + 512], part, ids, strict=True):
                 near = near[near >= 0]
                 exact = np.sqrt(((nodes[near] - point) ** 2).sum(axis=1))
