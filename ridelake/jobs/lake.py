@@ -24,6 +24,7 @@ from ridelake.contract import (
     PICKUP,
     SILVER_COLUMN_NAMES,
     SILVER_PARTITIONS,
+    SILVER_SCHEMA,
     SILVER_TABLE,
 )
 from ridelake.jobs.common import silver_rows
@@ -36,8 +37,10 @@ from ridelake.sinks import tables
 from ridelake.sources import trips
 
 CLUSTER_KEYS = ["pickup_location_sk", "dropoff_location_sk", "payment_sk"]
-# Target rows per clustered fact file (about 64 MB of Parquet for this fact).
+# Target rows per clustered fact file (about 64 MB of Parquet for this fact), and the fewest files
+# that a month of average size is cut into: each key is narrowed by half with two cuts.
 CLUSTER_ROWS_PER_FILE = 2_000_000
+CLUSTER_FILES_PER_MONTH = 16
 
 
 class EmptyInput(RuntimeError):
@@ -66,19 +69,33 @@ def conform_legacy_trips(spark: SparkSession, source_dir: str) -> DataFrame:
 
 # ----- silver -----------------------------------------------------------------------------
 
-def publish_silver(silver: DataFrame, root: str) -> DataFrame:
-    """Write silver by pickup day, replacing every earlier partition, and register it."""
-    return tables.publish(silver, root, SILVER_TABLE, SILVER_PARTITIONS)
+def publish_silver(silver: DataFrame, root: str) -> str:
+    """Write silver by pickup day as a new version, register it and return its folder."""
+    return tables.publish_version(silver.select(*SILVER_COLUMN_NAMES), root, SILVER_TABLE,
+                                  SILVER_PARTITIONS)
 
 
-def build_silver(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Conform, deduplicate and publish silver; fails before writing when no row has a pickup."""
+def read_silver(spark: SparkSession, location: str) -> DataFrame:
+    """The rows of one silver version."""
+    return tables.read_version(spark, location, SILVER_SCHEMA, SILVER_PARTITIONS).select(
+        *SILVER_COLUMN_NAMES)
+
+
+def build_silver_version(spark: SparkSession, source_dir: str) -> str:
+    """Conform, deduplicate and publish silver; fails before writing when no row has a pickup.
+
+    Returns the folder written, so that later steps of a job read their own version.
+    """
     prepare(spark)
     current = trips.read_current(spark, source_dir)
     legacy = trips.read_legacy(spark, source_dir)
     require_rows(union_by_name([conform_current(current), conform_legacy(legacy)]))
-    published = publish_silver(silver_rows(spark, source_dir), lake_root(spark, source_dir))
-    return published.select(*SILVER_COLUMN_NAMES)
+    return publish_silver(silver_rows(spark, source_dir), lake_root(spark, source_dir))
+
+
+def build_silver(spark: SparkSession, source_dir: str) -> DataFrame:
+    """``build_silver_version``, returning the published rows."""
+    return read_silver(spark, build_silver_version(spark, source_dir))
 
 
 def silver_trips(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -99,7 +116,7 @@ def publish_gold_from(silver: DataFrame, root: str, cluster: bool = False) -> Da
     spark = silver.sparkSession
     layout = None
     if cluster:
-        files = files_for(silver.count(), CLUSTER_ROWS_PER_FILE)
+        files = cluster_files(silver, CLUSTER_ROWS_PER_FILE)
 
         def layout(df):
             return clustered(df, CLUSTER_KEYS, FACT_PARTITIONS, files)
@@ -179,11 +196,22 @@ def fact_trips_joined(spark: SparkSession, source_dir: str) -> DataFrame:
 
 # ----- clustering ---------------------------------------------------------------------------
 
-def cluster_fact(spark: SparkSession, root: str,
+def cluster_files(rows: DataFrame, rows_per_file: int) -> int:
+    """Files for a clustered fact: by rows, but CLUSTER_FILES_PER_MONTH for each full month.
+
+    A month counts as full if it has a tenth of the largest month's rows or more, so the few trips
+    of clock errors don't add files.
+    """
+    months = rows.groupBy(*FACT_PARTITIONS).count()
+    total, largest = months.agg(F.sum("count"), F.max("count")).head()
+    full = months.where(F.col("count") * 10 >= (largest or 0)).count()
+    return max(files_for(total or 0, rows_per_file), CLUSTER_FILES_PER_MONTH * full)
+
+
+def cluster_fact(fact: DataFrame, root: str,
                  rows_per_file: int = CLUSTER_ROWS_PER_FILE) -> DataFrame:
-    """Rewrite the published star fact z-ordered on its three keys within each month."""
-    fact = tables.read_current(spark, root, FACT_TABLE)
-    files = files_for(fact.count(), rows_per_file)
+    """Rewrite a published star fact z-ordered on its three keys within each month."""
+    files = cluster_files(fact, rows_per_file)
     return tables.publish(fact, root, FACT_TABLE, FACT_PARTITIONS,
                           layout=lambda df: clustered(df, CLUSTER_KEYS, FACT_PARTITIONS, files)
                           ).select(*gold.FACT_COLUMNS)
@@ -191,8 +219,7 @@ def cluster_fact(spark: SparkSession, root: str,
 
 def cluster_fact_trips(spark: SparkSession, source_dir: str) -> DataFrame:
     """Publish the star fact, then rewrite it clustered; returns the clustered table."""
-    fact_trips(spark, source_dir)
-    return cluster_fact(spark, lake_root(spark, source_dir))
+    return cluster_fact(fact_trips(spark, source_dir), lake_root(spark, source_dir))
 
 
 def file_key_ranges(fact: DataFrame, keys: list[str] = CLUSTER_KEYS) -> DataFrame:
@@ -207,18 +234,15 @@ def file_key_ranges(fact: DataFrame, keys: list[str] = CLUSTER_KEYS) -> DataFram
 def fact_file_key_ranges(spark: SparkSession, source_dir: str,
                          rows_per_file: int = CLUSTER_ROWS_PER_FILE) -> DataFrame:
     """Cluster the published fact and report each written file's key ranges."""
-    fact_trips(spark, source_dir)
-    cluster_fact(spark, lake_root(spark, source_dir), rows_per_file)
-    return file_key_ranges(spark.table(FACT_TABLE))
+    return file_key_ranges(cluster_fact(fact_trips(spark, source_dir),
+                                        lake_root(spark, source_dir), rows_per_file))
 
 
 def fact_file_skipping_share(spark: SparkSession, source_dir: str,
                              rows_per_file: int = CLUSTER_ROWS_PER_FILE) -> DataFrame:
     """Cluster the published fact and report, per clustering key, the mean share of its files
     that an equality filter on one key value would still have to read."""
-    fact_trips(spark, source_dir)
-    cluster_fact(spark, lake_root(spark, source_dir), rows_per_file)
-    fact = spark.table(FACT_TABLE)
+    fact = cluster_fact(fact_trips(spark, source_dir), lake_root(spark, source_dir), rows_per_file)
     return checks.file_skipping_share(file_key_ranges(fact), fact, CLUSTER_KEYS)
 
 
@@ -228,7 +252,7 @@ def refresh_from_silver(silver: DataFrame, root: str) -> DataFrame:
     """Publish gold from the published silver with the fact clustered; one row per table."""
     spark = silver.sparkSession
     published = publish_gold_from(silver, root, cluster=True)
-    rows = [(SILVER_TABLE, spark.table(SILVER_TABLE).count())]
+    rows = [(SILVER_TABLE, silver.count())]
     rows += [(r["table_name"], r["row_count"]) for r in published.collect()]
     return tables.row_count_frame(spark, rows)
 
@@ -247,10 +271,13 @@ def full_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
 # ----- checks -----------------------------------------------------------------------------
 
 def dimension_key_integrity(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Per fact key column: NULL keys, orphan keys and duplicate dimension keys."""
-    silver = silver_rows(spark, source_dir)
-    return checks.dimension_key_integrity(gold.fact_trips(silver), gold.dim_location(silver),
-                                          gold.dim_datetime(silver), gold.dim_payment(silver))
+    """Per fact key column of freshly published tables: NULL keys, orphan keys and duplicate
+    dimension keys."""
+    root = lake_root(spark, source_dir)
+    publish_gold_from(build_silver(spark, source_dir), root)
+    return checks.dimension_key_integrity(*[
+        tables.read_current(spark, root, name)
+        for name in (FACT_TABLE, DIM_LOCATION_TABLE, DIM_DATETIME_TABLE, DIM_PAYMENT_TABLE)])
 
 
 def star_hourly_trips(spark: SparkSession, source_dir: str) -> DataFrame:

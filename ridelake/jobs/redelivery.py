@@ -10,9 +10,8 @@ from ridelake.contract import (
     SILVER_PARTITIONS,
     SILVER_SCHEMA,
     SILVER_TABLE,
-    TRIP_COLUMN_NAMES,
 )
-from ridelake.jobs.lake import build_silver
+from ridelake.jobs.lake import build_silver_version, read_silver
 from ridelake.plans import redelivery as rd
 from ridelake.session import checkpoint_root, lake_root, prepare
 from ridelake.sinks import tables
@@ -34,16 +33,19 @@ def redelivery_change_report(spark: SparkSession, source_dir: str) -> DataFrame:
 def apply_to_published_silver(spark: SparkSession, root: str, current: DataFrame,
                               legacy: DataFrame, redeliveries: DataFrame,
                               table: str = SILVER_TABLE,
-                              touched_files: DataFrame | None = None) -> DataFrame:
+                              touched_files: DataFrame | None = None,
+                              location: str | None = None) -> DataFrame:
     """Rewrite only the silver day partitions whose rows the latest file versions change.
 
     Only days holding a row of a re-sent file are recomputed; their new rows are checkpointed,
     compared by fingerprint with the published days, and just the differing days are
     overwritten. Running it again with no newer version rewrites nothing. ``touched_files``
     limits the recomputed days to those of some re-sent files (all versions still count).
+    ``location`` is the version to rewrite; by default, the table's current one.
     """
     checkpoint_root(spark)
-    published = tables.read_current(spark, root, table)
+    location = location or tables.current_location(spark, root, table)
+    published = read_silver(spark, location)
     if touched_files is None:
         days = rd.touched_days(current, redeliveries)
     else:
@@ -59,49 +61,54 @@ def apply_to_published_silver(spark: SparkSession, root: str, current: DataFrame
         to_write = fresh.join(F.broadcast(wanted), SILVER_PARTITIONS, "left_semi")
         present = {tuple(r) for r in to_write.select(*SILVER_PARTITIONS).distinct().collect()}
         if present:
-            tables.overwrite_partitions(to_write.select(*SILVER_COLUMN_NAMES), root, table,
+            tables.overwrite_partitions(to_write.select(*SILVER_COLUMN_NAMES), location,
                                         SILVER_PARTITIONS)
         # Days whose every row was withdrawn have nothing to write; empty them explicitly.
         for day in changed:
             if day not in present:
-                tables.clear_partition(spark, table, dict(zip(SILVER_PARTITIONS, day)),
+                tables.clear_partition(spark, location, dict(zip(SILVER_PARTITIONS, day)),
                                        SILVER_SCHEMA)
         tables.register(spark, table, tables.current_location(spark, root, table), "parquet",
                         SILVER_PARTITIONS)
-    return spark.table(table).select(*SILVER_COLUMN_NAMES)
+    return read_silver(spark, location)
 
 
 def apply_redeliveries(spark: SparkSession, source_dir: str) -> DataFrame:
     """Publish silver from the first deliveries, then apply each file's latest version."""
-    build_silver(spark, source_dir)
+    location = build_silver_version(spark, source_dir)
     current, legacy, redeliveries = _inputs(spark, source_dir)
     return apply_to_published_silver(spark, lake_root(spark, source_dir), current, legacy,
-                                     redeliveries)
+                                     redeliveries, location=location)
 
 
 def reprocess_published_month(spark: SparkSession, root: str, current: DataFrame,
                               legacy: DataFrame, redeliveries: DataFrame, year: int,
-                              month: int) -> DataFrame:
+                              month: int, location: str | None = None) -> DataFrame:
     """Replace one pickup month of the published silver with rows rebuilt from the latest file
-    versions; every other partition stays as it is, and days that lose all rows disappear."""
+    versions; every other partition stays as it is, and days that lose all rows are emptied.
+
+    New rows replace their days first, so a failure never leaves the month without trips.
+    """
     checkpoint_root(spark)
-    tables.read_current(spark, root, SILVER_TABLE)
+    location = location or tables.current_location(spark, root, SILVER_TABLE)
     rows = rd.in_month(rd.applied_silver(current, legacy, redeliveries), year, month)
-    rows.select(*SILVER_COLUMN_NAMES).checkpoint().createOrReplaceTempView("__reprocessed_month")
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "static")
-    cols = ", ".join(TRIP_COLUMN_NAMES)
-    spark.sql(f"INSERT OVERWRITE TABLE {SILVER_TABLE} "
-              f"PARTITION (year = {int(year)}, month = {int(month)}, day) "
-              f"SELECT {cols}, day FROM __reprocessed_month")
-    location = tables.current_location(spark, root, SILVER_TABLE)
-    tables.register(spark, SILVER_TABLE, location, "parquet", SILVER_PARTITIONS)
-    return spark.table(SILVER_TABLE).select(*SILVER_COLUMN_NAMES)
+    rows = rows.select(*SILVER_COLUMN_NAMES).checkpoint()
+    before, after = ({r["day"] for r in df.select("day").distinct().collect()}
+                     for df in (rd.in_month(read_silver(spark, location), year, month), rows))
+    if after:
+        tables.overwrite_partitions(rows, location, SILVER_PARTITIONS)
+    for day in sorted(before - after):
+        tables.clear_partition(spark, location, {"year": year, "month": month, "day": day},
+                               SILVER_SCHEMA)
+    tables.register(spark, SILVER_TABLE, tables.current_location(spark, root, SILVER_TABLE),
+                    "parquet", SILVER_PARTITIONS)
+    return read_silver(spark, location)
 
 
 def reprocess_month(spark: SparkSession, source_dir: str, year: int = 2023,
                     month: int = 3) -> DataFrame:
     """Publish silver from the first deliveries, then rebuild one month from latest versions."""
-    build_silver(spark, source_dir)
+    location = build_silver_version(spark, source_dir)
     current, legacy, redeliveries = _inputs(spark, source_dir)
     return reprocess_published_month(spark, lake_root(spark, source_dir), current, legacy,
-                                     redeliveries, year, month)
+                                     redeliveries, year, month, location)

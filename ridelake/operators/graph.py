@@ -14,6 +14,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
+class NotConverged(RuntimeError):
+    """The ranks have not settled within the allowed number of steps."""
+
+
 def stationary_rank(edges: DataFrame, nodes: DataFrame, damping: float = 0.85,
                     tolerance: float = 1e-13, max_iterations: int = 500) -> DataFrame:
     """Ranks summing to 1 with rank(v) = (1-d)/N + d * (sum_u rank(u) w(u,v)/out(u) + D/N).
@@ -47,5 +51,5 @@ def stationary_rank(edges: DataFrame, nodes: DataFrame, damping: float = 0.85,
                   .agg(F.sum(F.abs(F.col("a.rank") - F.col("b.rank")))).collect()[0][0])
         rank = new
         if change is not None and change < tolerance:
-            break
-    return rank.select("id", "rank")
+            return rank.select("id", "rank")
+    raise NotConverged(f"ranks still changed by {change} after {max_iterations} steps")

@@ -35,7 +35,9 @@ def lake_root(spark: SparkSession, source_dir: str) -> str:
     Each source folder gets its own lake, so tables and stream progress of different inputs never
     mix.
     """
-    src = os.path.abspath(source_dir.rstrip("/"))
+    src = source_dir.rstrip("/")
+    if "://" not in src:
+        src = os.path.abspath(src)
     tag = hashlib.sha256(src.encode()).hexdigest()[:10]
     return os.path.join(warehouse_dir(spark), "ridelake", f"{os.path.basename(src)}-{tag}")
 

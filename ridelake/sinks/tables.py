@@ -1,15 +1,13 @@
 """Publish DataFrames as catalog tables without exposing half-written data.
 
-Each table keeps two storage slots under ``<root>/<schema>/<table>/``. A new version is written to
-the slot readers are not using, with Spark's overwrite of that slot only; a one-row entry appended
-to the table's version log then records the slot as current, and the catalog name is registered
-afresh against it. The log is append-only, so there is never a moment without a current version,
-and an append that fails leaves no entry. A run that stops midway leaves the current slot
-untouched, and running it again rewrites the same spare slot, so a restart ends with the same
-tables as an uninterrupted run.
-
-Partition-level updates (``overwrite_partitions``) rewrite only the partitions present in the new
-rows of the current slot, using Spark's dynamic partition overwrite.
+Every publish writes a new folder of its own, ``<root>/<schema>/<table>/version-<run>``, and then
+one entry in a folder of its own below ``_log``. Jobs that publish the same table at once therefore
+never touch each other's files; each gets back exactly the rows it wrote, and the table ends as one
+whole version. A run that stops midway leaves no entry, so readers keep the version before.
+Published folders are never removed here: a long read may still need them.
+
+Partition-level updates (``overwrite_partitions``, ``clear_partition``) rewrite only the given
+partitions of one version's folder.
 """
 
 from __future__ import annotations
@@ -17,15 +15,17 @@ from __future__ import annotations
 import os
 import threading
 import uuid
+from datetime import datetime, timezone
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-SLOTS = ("a", "b")
+LOG_SCHEMA = "version bigint, published_at string, run string"
 
 # Catalog changes are serialized when several tables publish from concurrent threads.
-_CATALOG_LOCK = threading.Lock()
+_CATALOG_LOCK = threading.RLock()
 
 
 def _table_dir(root: str, name: str) -> str:
@@ -33,30 +33,20 @@ def _table_dir(root: str, name: str) -> str:
     return os.path.join(root, schema, table)
 
 
-def _log_path(root: str, name: str) -> str:
-    return os.path.join(_table_dir(root, name), "_versions")
-
-
 def _latest_entry(spark: SparkSession, root: str, name: str):
+    """The newest log entry; of two jobs that published at once, the later one's."""
     try:
-        log = spark.read.json(_log_path(root, name))
+        log = spark.read.schema(LOG_SCHEMA).json(os.path.join(_table_dir(root, name), "_log", "*"))
+        rows = log.orderBy(F.desc("version"), F.desc("published_at"), F.desc("run")).head(1)
     except AnalysisException:
         return None
-    if "version" not in log.columns:
-        return None
-    rows = log.orderBy(F.col("version").desc()).limit(1).collect()
     return rows[0] if rows else None
 
 
-def current_slot(spark: SparkSession, root: str, name: str) -> str | None:
-    """The slot holding the published version, or None before the first publish."""
-    entry = _latest_entry(spark, root, name)
-    return None if entry is None else entry["slot"]
-
-
 def current_location(spark: SparkSession, root: str, name: str) -> str | None:
-    slot = current_slot(spark, root, name)
-    return None if slot is None else os.path.join(_table_dir(root, name), f"slot_{slot}")
+    """The folder of the published version, or None before the first publish."""
+    entry = _latest_entry(spark, root, name)
+    return None if entry is None else os.path.join(_table_dir(root, name), f"version-{entry['run']}")
 
 
 def register(spark: SparkSession, name: str, location: str, fmt: str,
@@ -72,9 +62,9 @@ def register(spark: SparkSession, name: str, location: str, fmt: str,
         spark.catalog.refreshTable(name)
 
 
-def publish(df: DataFrame, root: str, name: str, partition_by: list[str] = (),
-            fmt: str = "parquet", layout=None) -> DataFrame:
-    """Write ``df`` as the next version of table ``name`` and register it.
+def publish_version(df: DataFrame, root: str, name: str, partition_by: list[str] = (),
+                    fmt: str = "parquet", layout=None) -> str:
+    """Write ``df`` as the next version of table ``name``, register it and return its folder.
 
     ``layout`` optionally reorganizes rows before the write (for example clustering); by default
     rows are rebalanced on the partition columns, so each partition gets few, evenly sized files
@@ -82,61 +72,57 @@ def publish(df: DataFrame, root: str, name: str, partition_by: list[str] = (),
     """
     spark = df.sparkSession
     partition_by = list(partition_by)
-    entry = _latest_entry(spark, root, name)
-    slot = None if entry is None else entry["slot"]
-    version = 1 if entry is None else entry["version"] + 1
-    spare = SLOTS[1] if slot == SLOTS[0] else SLOTS[0]
-    location = os.path.join(_table_dir(root, name), f"slot_{spare}")
-    if layout is not None:
-        out = layout(df)
-    elif partition_by:
-        out = df.hint("rebalance", *partition_by)
-    else:
-        out = df.hint("rebalance")
-    # The spare slot is invisible to readers until the marker moves, so the faster file commit
-    # that moves each task's files at task end (not atomic for the job) is safe here.
-    writer = (out.write.mode("overwrite").format(fmt)
-              .option("mapreduce.fileoutputcommitter.algorithm.version", "2"))
+    run = uuid.uuid4().hex
+    location = os.path.join(_table_dir(root, name), f"version-{run}")
+    out = layout(df) if layout is not None else df.hint("rebalance", *partition_by)
+    # Nobody reads the folder before its log entry exists, so the faster file commit that moves
+    # each task's files at task end (not atomic for the job) is safe here.
+    writer = out.write.format(fmt).option("mapreduce.fileoutputcommitter.algorithm.version", "2")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.save(location)
-    marker = spark.createDataFrame([(version, spare, str(uuid.uuid4()))],
-                                   "version bigint, slot string, run string")
-    marker.coalesce(1).write.mode("append").json(_log_path(root, name))
-    register(spark, name, location, fmt, partition_by)
-    return spark.table(name)
+    entry = _latest_entry(spark, root, name)
+    now = datetime.now(timezone.utc).isoformat()
+    (spark.createDataFrame([(1 if entry is None else entry["version"] + 1, now, run)], LOG_SCHEMA)
+     .coalesce(1).write.json(os.path.join(_table_dir(root, name), "_log", f"entry-{run}")))
+    with _CATALOG_LOCK:
+        register(spark, name, current_location(spark, root, name), fmt, partition_by)
+    return location
 
 
-def overwrite_partitions(df: DataFrame, root: str, name: str, partition_by: list[str],
-                         fmt: str = "parquet") -> DataFrame:
-    """Replace only the partitions present in ``df`` in the current version of ``name``."""
-    spark = df.sparkSession
-    location = current_location(spark, root, name)
-    if location is None:
-        return publish(df, root, name, partition_by, fmt)
+def publish(df: DataFrame, root: str, name: str, partition_by: list[str] = (),
+            fmt: str = "parquet", layout=None) -> DataFrame:
+    """``publish_version``, returning the rows written, whatever other jobs publish meanwhile."""
+    location = publish_version(df, root, name, partition_by, fmt, layout)
+    return read_version(df.sparkSession, location, df.schema, partition_by, fmt)
+
+
+def read_version(spark: SparkSession, location: str, schema, partition_by: list[str] = (),
+                 fmt: str = "parquet") -> DataFrame:
+    """One version's rows by folder; partition columns come last."""
+    last = [f for f in schema.fields if f.name in partition_by]
+    fields = [f for f in schema.fields if f.name not in partition_by] + last
+    return spark.read.schema(StructType(fields)).format(fmt).load(location)
+
+
+def overwrite_partitions(df: DataFrame, location: str, partition_by: list[str],
+                         fmt: str = "parquet") -> None:
+    """Replace only the partitions present in ``df`` in one version's folder."""
     (df.hint("rebalance", *partition_by).write.mode("overwrite")
        .option("partitionOverwriteMode", "dynamic")
        .format(fmt).partitionBy(*partition_by).save(location))
-    register(spark, name, location, fmt, list(partition_by))
-    return spark.table(name)
-
-
-def clear_partition(spark: SparkSession, name: str, spec: dict, schema) -> None:
-    """Empty one partition of a registered table (every partition column given), leaving all
-    others untouched: a static-partition overwrite with no rows."""
-    parts = set(spec)
-    empty = spark.createDataFrame([], schema).select(
-        *[f.name for f in schema.fields if f.name not in parts])
-    empty.createOrReplaceTempView("__empty_partition_rows")
-    cols = ", ".join(f"`{c}`" for c in empty.columns)
-    where = ", ".join(f"{k} = {int(v)}" for k, v in spec.items())
-    previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "static")
-    try:
-        spark.sql(f"INSERT OVERWRITE TABLE {name} PARTITION ({where}) "
-                  f"SELECT {cols} FROM __empty_partition_rows")
-    finally:
-        spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
+
+
+def clear_partition(spark: SparkSession, location: str, spec: dict, schema,
+                    fmt: str = "parquet") -> None:
+    """Leave one partition of a version's folder without rows (every partition column given).
+
+    No rows, written by a column of their own, replace the partition's files by none.
+    """
+    folder = os.path.join(location, *[f"{k}={int(v)}" for k, v in spec.items()])
+    none = spark.createDataFrame([], StructType([f for f in schema.fields if f.name not in spec]))
+    (none.withColumn("_part", F.lit(0)).write.mode("overwrite")
+     .option("partitionOverwriteMode", "static").format(fmt).partitionBy("_part").save(folder))
 
 
 def read_current(spark: SparkSession, root: str, name: str, fmt: str = "parquet") -> DataFrame:

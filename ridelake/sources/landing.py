@@ -50,12 +50,6 @@ FOOTER_SCHEMA = "path string, position int, name string, spark_type string, erro
 ARROW_BATCH_CONF = "spark.sql.execution.arrow.maxRecordsPerBatch"
 
 
-def small_arrow_batches(spark) -> None:
-    """Keep Arrow batches to a few files for plans that run later (the setting is read when a
-    plan executes)."""
-    spark.conf.set(ARROW_BATCH_CONF, str(FILES_PER_ARROW_BATCH))
-
-
 @contextmanager
 def arrow_batches_of_few_files(spark):
     """Small Arrow batches while an eager step runs, then the session's own setting again."""
@@ -151,7 +145,6 @@ def _footer_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
 def footer_columns(listing: DataFrame) -> DataFrame:
     """One row per column of each listed file, as its footer declares; unreadable files give
     one row with ``error`` set and no column."""
-    small_arrow_batches(listing.sparkSession)
     files = listing.where(F.col("path").endswith(".parquet")).select("path", "content")
     return files.mapInArrow(_footer_batches, FOOTER_SCHEMA)
 
@@ -194,45 +187,46 @@ def _decoder():
             [pa.nulls(1, t) for t in types] + [pa.array([path]), pa.array([error])],
             schema=out_schema)
 
-    def decode_file(path: str, content: bytes) -> pa.RecordBatch | None:
+    def decode_file(path: str, content: bytes) -> Iterator[pa.RecordBatch]:
+        """The file's rows, a batch for each row group, or one row with the reason against it."""
         try:
             pf = pq.ParquetFile(io.BytesIO(content))
             fields = list(pf.schema_arrow)
             physical = {pf.schema.column(i).name: pf.schema.column(i).physical_type
                         for i in range(len(pf.schema))}
+            for i in range(pf.num_row_groups):  # every column must be readable, also unused ones
+                pf.read_row_group(i)
         except Exception:
-            return status(path, UNREADABLE)
+            yield status(path, UNREADABLE)
+            return
         lower = [f.name.lower() for f in fields]
         if len(set(lower)) != len(lower):
-            return status(path, DUPLICATE_COLUMN)
+            yield status(path, DUPLICATE_COLUMN)
+            return
         wanted = {f.name.lower(): f for f in fields if f.name.lower() in TRIP_COLUMN_NAMES}
-        try:
-            table = pf.read(columns=[f.name for f in wanted.values()])
-        except Exception:
-            return status(path, UNREADABLE)
-        n = table.num_rows
-        if n == 0:
-            return None
-        arrays = [None] * len(variants)
-        for col, field in wanted.items():
-            variant = _variant_of(arrow_to_spark_type(field.type, physical.get(field.name)))
-            if variant is None:
+        for i in range(pf.num_row_groups):
+            table = pf.read_row_group(i, columns=[f.name for f in wanted.values()])
+            n = pf.metadata.row_group(i).num_rows
+            if not n:
                 continue
-            i = position[(col, variant)]
-            arr = table.column(field.name).combine_chunks()
-            if pa.types.is_dictionary(arr.type):
-                arr = arr.dictionary_decode()
-            arrays[i] = arr.cast(types[i], safe=not pa.types.is_timestamp(arr.type))
-        arrays = [a if a is not None else pa.nulls(n, t) for a, t in zip(arrays, types)]
-        arrays += [pa.array([path] * n, pa.string()), pa.nulls(n, pa.string())]
-        return pa.RecordBatch.from_arrays(arrays, schema=out_schema)
+            arrays = [None] * len(variants)
+            for col, field in wanted.items():
+                variant = _variant_of(arrow_to_spark_type(field.type, physical.get(field.name)))
+                if variant is None:
+                    continue
+                at = position[(col, variant)]
+                arr = table.column(field.name).combine_chunks()
+                if pa.types.is_dictionary(arr.type):
+                    arr = arr.dictionary_decode()
+                arrays[at] = arr.cast(types[at], safe=not pa.types.is_timestamp(arr.type))
+            arrays = [a if a is not None else pa.nulls(n, t) for a, t in zip(arrays, types)]
+            arrays += [pa.array([path] * n, pa.string()), pa.nulls(n, pa.string())]
+            yield pa.RecordBatch.from_arrays(arrays, schema=out_schema)
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for p, c in zip(batch.column("path").to_pylist(), batch.column("content").to_pylist()):
-                out = decode_file(p, c or b"")
-                if out is not None:
-                    yield out
+                yield from decode_file(p, c or b"")
 
     ddl = ", ".join([f"`{n}` {t}" for n, (_, t) in zip(names, variants)]
                     + ["path string", "error string"])
@@ -343,7 +337,6 @@ def land_files(listing: DataFrame, months: list[tuple[int, int]], target_root: s
     overwrite of a path derived from the file's own name, so rerunning the job, or retrying a
     task, gives the same files.
     """
-    small_arrow_batches(listing.sparkSession)
     name, y, m = month_of_file(months)
     matched = listing.select("path", "content", name.alias("__name"), y.alias("year"),
                              m.alias("month")).where(F.col("year").isNotNull())

@@ -87,7 +87,8 @@ def monthly_revenue_upsert(conformed_stream: DataFrame, trip_store: str, table_r
         rows = silver_batch(batch)
         current = tables.current_location(spark, table_root, name)
         old = read_or_none(spark, current) if current else None
-        if old is not None and old.agg(F.max("batch_id")).collect()[0][0] >= batch_id:
+        applied = old.agg(F.max("batch_id")).collect()[0][0] if old is not None else None
+        if applied is not None and applied >= batch_id:
             merge_new_trips(rows, trip_store)
             return
         fresh = _new_rows(rows, trip_store)
@@ -118,36 +119,50 @@ def _new_rows(rows: DataFrame, store: str) -> DataFrame:
     return fresh.join(held, cond, "left_anti")
 
 
-def late_record_alerts(conformed_stream: DataFrame, store: str, checkpoint: str,
-                       max_lag_hours: float = 24.0) -> None:
-    """Flag, per micro-batch, rows whose pickup lies more than ``max_lag_hours`` behind the newest
-    pickup seen so far (earlier batches and this one).
+def late_record_alerts(trip_stream: DataFrame, store: str, checkpoint: str,
+                       max_lag_hours: int = 24) -> None:
+    """Flag arriving rows picked up more than ``max_lag_hours`` before the newest plausible pickup
+    of earlier deliveries.
 
-    The newest pickup is a running maximum kept with each batch's alerts output; the batch's
-    alerts are written as its own ``batch_id`` partition, so a replay rewrites the same rows.
+    A row's delivery month is that of its source_file's folders. A pickup after its delivery month
+    is a clock error and doesn't count as newest. Every batch's rows and its newest plausible pickup
+    for each month are kept in its own ``batch_id`` partition; then the alerts of the batch's
+    months, and of later ones, are written anew. So neither the order of arrival nor a replay
+    changes the alerts, and rows that become late when an earlier delivery arrives are flagged then.
     """
-    marks = os.path.join(store, "_newest")
+    seen, marks, alerts = (os.path.join(store, x) for x in ("rows", "newest", "alerts"))
 
     def alert(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        prior = read_or_none(spark, marks)
-        before = None
-        if prior is not None:
-            before = prior.where(F.col("batch_id") < batch_id).agg(F.max("newest")).collect()[0][0]
-        rows = batch.where(F.col(PICKUP).isNotNull())
-        batch_newest = rows.agg(F.max(PICKUP)).collect()[0][0]
-        candidates = [v for v in (before, batch_newest) if v is not None]
-        if not candidates:
+        folder = [F.regexp_extract("source_file", r"yellow_taxi/(\d{4})/(\d{2})/", i).try_cast("int")
+                  for i in (1, 2)]
+        rows = batch.select(
+            "source_file", F.col("VendorID").cast("long").alias("vendorid"),
+            F.col("PULocationID").cast("long").alias("pulocationid"),
+            F.col(PICKUP).cast("timestamp").alias(PICKUP),
+            (folder[0] * 12 + folder[1] - 1).alias("delivery_month"),
+        ).where(F.col("delivery_month").isNotNull() & F.col(PICKUP).isNotNull())
+        overwrite_batch(rows, seen, batch_id)
+        picked_in = F.year(PICKUP) * 12 + F.month(PICKUP) - 1
+        overwrite_batch(rows.where(picked_in <= F.col("delivery_month")).groupBy("delivery_month")
+                        .agg(F.max(PICKUP).alias("newest")), marks, batch_id)
+        first = rows.agg(F.min("delivery_month")).collect()[0][0]
+        if first is None:
             return
-        newest = max(candidates)
-        lag = (F.unix_timestamp(F.lit(newest).cast("timestamp")) - F.unix_timestamp(PICKUP)) / 3600.0
-        flagged = (rows.withColumn("newest_pickup", F.lit(newest).cast("timestamp"))
-                   .withColumn("lag_hours", lag)
-                   .where(F.col("lag_hours") > F.lit(max_lag_hours)))
-        overwrite_batch(flagged, store, batch_id)
-        overwrite_batch(spark.createDataFrame([(newest,)], "newest timestamp"), marks, batch_id)
-
-    run_available(conformed_stream.writeStream.foreachBatch(alert), checkpoint)
+        newest = spark.read.parquet(marks).groupBy("delivery_month").agg(F.max("newest").alias("newest"))
+        earlier = newest.select(F.col("delivery_month").alias("before"), "newest")
+        months = (spark.read.parquet(seen).select("delivery_month").distinct()
+                  .where(F.col("delivery_month") >= first)
+                  .join(earlier, F.col("before") < F.col("delivery_month"))
+                  .groupBy("delivery_month").agg(F.max("newest").alias("newest_pickup")))
+        late = F.col("newest_pickup") - F.expr(f"INTERVAL {int(max_lag_hours)} HOURS")
+        (spark.read.parquet(seen).join(F.broadcast(months), "delivery_month")
+         .where(F.col(PICKUP) < late)
+         .select("source_file", "vendorid", "pulocationid", PICKUP, "newest_pickup", "delivery_month")
+         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy("delivery_month").parquet(alerts))
+
+    run_available(trip_stream.writeStream.foreachBatch(alert), checkpoint)
 
 
 # DuckDB reference SQL for the final state of two streams once every row has arrived.

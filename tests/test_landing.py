@@ -136,3 +136,38 @@ def test_landing_twice_replaces_copies_with_the_same_bytes(spark, scratch_dir):
     landed = [os.path.join(dp, f) for dp, _, files in os.walk(scratch_dir) for f in files]
     assert len(landed) == len(first)
     assert not [f for f in landed if f.endswith(".tmp")]
+
+
+def _damaged(names: list[str]) -> bytes:
+    """A made-up trip file whose last column's pages are overwritten with zeros."""
+    import pyarrow as pa
+
+    buffer = io.BytesIO()
+    columns = [pa.array([f"{i}-{j}" for j in range(500)]) for i in range(len(names))]
+    pq.write_table(pa.Table.from_arrays(columns, names), buffer, use_dictionary=False)
+    column = pq.ParquetFile(buffer).metadata.row_group(0).column(len(names) - 1)
+    data = bytearray(buffer.getvalue())
+    start = column.data_page_offset
+    data[start:start + column.total_compressed_size] = bytes(column.total_compressed_size)
+    return bytes(data)
+
+
+def test_damage_in_unused_columns_and_under_clashing_names_is_found(spark, scratch_dir):
+    from ridelake.sinks import tables
+
+    files = [("a.parquet", _damaged(["VendorID", "unused"])),
+             ("b.parquet", _damaged(["airport_fee", "Airport_fee"]))]
+    listing = spark.createDataFrame([(p, len(c), c) for p, c in files],
+                                    "path string, length bigint, content binary")
+    with pytest.raises(landing.NoReadableFile):
+        jobs.silver_from_listing(listing, scratch_dir)
+    reported = tables.read_current(spark, scratch_dir, jobs.REJECTED_TABLE).collect()
+    assert {(r["path"], r["reason"]) for r in reported} == {(p, "unreadable") for p, _ in files}
+
+
+def test_landing_jobs_keep_the_arrow_batch_size(spark, landing_dir):
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "5000")
+    jobs.landed_file_schemas(spark, landing_dir).count()
+    jobs.land_monthly_files(spark, landing_dir).count()
+    assert spark.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch") == "5000"
+    spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")

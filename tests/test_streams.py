@@ -154,3 +154,52 @@ def test_landed_files_stream_loads_each_file_once(spark, scratch_dir, small_dir)
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
     got_rejected = spark.read.parquet(rejected_store).drop("batch_id")
     assert sorted(map(tuple, got_rejected.collect())) == sorted(map(tuple, rejected.collect()))
+
+
+def test_late_alerts_follow_part_files_added_between_runs(spark, scratch_dir, small_dir):
+    """Part files arrive in any order over three runs; alerts equal those worked out row by row."""
+    import datetime as dt
+    import re
+    from collections import Counter
+
+    from ridelake.jobs import streams
+
+    table = pq.read_table(os.path.join(small_dir, "trip_records.parquet"))
+    folder = os.path.join(scratch_dir, "deliveries", "trip_records.parquet")
+    os.makedirs(folder)
+    for i in (2, 0, 1):
+        part = table.take(list(range(i, table.num_rows, 3)))
+        pq.write_table(part, os.path.join(folder, f"part-{i}.parquet"))
+        got = streams.stream_late_record_alerts(spark, os.path.dirname(folder)).collect()
+    rows = []
+    for r in table.select(["source_file", "tpep_pickup_datetime"]).to_pylist():
+        found = re.search(r"yellow_taxi/(\d{4})/(\d{2})/", r["source_file"] or "")
+        if found and r["tpep_pickup_datetime"]:
+            rows.append((tuple(map(int, found.groups())), r["tpep_pickup_datetime"], r["source_file"]))
+    newest = {}
+    for month in {m for m, _, _ in rows}:
+        newest[month] = max((t for m, t, _ in rows if m < month and (t.year, t.month) <= m), default=None)
+    expected = Counter((f, t, newest[m]) for m, t, f in rows
+                       if newest[m] and t < newest[m] - dt.timedelta(hours=24))
+    assert expected
+    assert Counter((r["source_file"], r["tpep_pickup_datetime"], r["newest_pickup"])
+                   for r in got) == expected
+
+
+def test_monthly_upsert_after_a_batch_without_pickups(spark, scratch_dir, small_dir):
+    from ridelake.jobs import streams
+
+    source = os.path.join(scratch_dir, "deliveries")
+    for name in ("trip_records", "trip_records_legacy"):
+        os.makedirs(os.path.join(source, f"{name}.parquet"))
+        table = pq.read_table(os.path.join(small_dir, f"{name}.parquet"))
+        at = [i for i, n in enumerate(table.column_names) if "pickup" in n.lower()][0]
+        empty = table.slice(0, 5).set_column(at, table.schema.field(at), pa.nulls(5, table.schema.field(at).type))
+        pq.write_table(empty, os.path.join(source, f"{name}.parquet", "part-0.parquet"))
+        pq.write_table(table.slice(0, 0), os.path.join(source, f"{name}.parquet", "part-1.parquet"))
+    assert streams.stream_monthly_revenue_upsert(spark, source).count() == 0
+    for name in ("trip_records", "trip_records_legacy"):
+        pq.write_table(pq.read_table(os.path.join(small_dir, f"{name}.parquet")),
+                       os.path.join(source, f"{name}.parquet", "part-2.parquet"))
+    trips = sum(r["trips"] for r in streams.stream_monthly_revenue_upsert(spark, source).collect())
+    assert trips == silver_rows(spark, small_dir).count()

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 from pyspark.sql import functions as F
@@ -40,8 +41,8 @@ def test_overwrite_partitions_touches_only_given_partitions(spark, scratch_dir):
     tables.publish(rows, scratch_dir, "t3.parts", ["p"])
     location = tables.current_location(spark, scratch_dir, "t3.parts")
     before = {d: os.listdir(os.path.join(location, d)) for d in ["p=1", "p=3"]}
-    tables.overwrite_partitions(spark.createDataFrame([(20, 2)], "v int, p int"),
-                                scratch_dir, "t3.parts", ["p"])
+    tables.overwrite_partitions(spark.createDataFrame([(20, 2)], "v int, p int"), location, ["p"])
+    spark.catalog.refreshTable("t3.parts")
     assert sorted(tuple(r) for r in spark.table("t3.parts").collect()) == [(1, 1), (3, 3), (20, 2)]
     assert {d: os.listdir(os.path.join(location, d)) for d in ["p=1", "p=3"]} == before
 
@@ -121,3 +122,38 @@ def test_file_skipping_share_matches_a_direct_count(spark):
         want = sum(sum(1 for f in ranges if f[f"min_{k}"] <= v <= f[f"max_{k}"]) / len(ranges)
                    for v in values) / len(values)
         assert abs(got[k] - want) < 1e-12
+
+
+def test_jobs_that_publish_at_once_get_their_own_rows(spark, scratch_dir):
+    def job(i):
+        rows = spark.range(i * 1000, i * 1000 + 500).withColumn("part", F.col("id") % 3)
+        return {r["id"] for r in tables.publish(rows, scratch_dir, "t4.shared", ["part"]).collect()}
+
+    with ThreadPoolExecutor(max_workers=6) as pool:
+        got = list(pool.map(job, range(6)))
+    assert got == [set(range(i * 1000, i * 1000 + 500)) for i in range(6)]
+    assert {r["id"] for r in tables.read_current(spark, scratch_dir, "t4.shared").collect()} in got
+    assert {r["id"] for r in spark.table("t4.shared").collect()} in got
+
+
+def test_clustered_fact_narrows_every_key_within_full_months(spark):
+    folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    ranges = lake.fact_file_key_ranges(spark, folder).collect()
+    for month in range(1, 6):
+        files = [r for r in ranges if (r["year"], r["month"]) == (2023, month)]
+        assert len(files) >= 8
+        for key in lake.CLUSTER_KEYS:
+            low, high = min(r[f"min_{key}"] for r in files), max(r[f"max_{key}"] for r in files)
+            assert any((r[f"min_{key}"], r[f"max_{key}"]) != (low, high) for r in files)
+
+
+def test_layer_check_shows_a_missing_dimension_key(spark):
+    from ridelake.plans import checks, gold
+
+    silver = lake.silver_rows(spark, os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001"))
+    places = gold.dim_location(silver)
+    lost = places.limit(1).collect()[0][0]
+    report = checks.dimension_key_integrity(
+        gold.fact_trips(silver), places.where(F.col(places.columns[0]) != lost),
+        gold.dim_datetime(silver), gold.dim_payment(silver)).collect()
+    assert any(v for r in report for k, v in r.asDict().items() if "orphan" in k)
