@@ -124,3 +124,8 @@ def store_and_forward_share(spark: SparkSession, source_dir: str) -> DataFrame:
 def cross_format_duplicates(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per pickup month: distinct legacy trips and those also delivered by the current exporter."""
     return q.cross_format_duplicates(*_raw(spark, source_dir))
+
+
+def conflicting_trip_versions(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Trips that silver holds more than once with differing details, which reports count twice."""
+    return q.conflicting_trip_versions(silver_rows(spark, source_dir))

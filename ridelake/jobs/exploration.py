@@ -73,6 +73,7 @@ def zone_flow_rank(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def tip_amount_model(spark: SparkSession, source_dir: str) -> DataFrame:
     """Held-out card trips scored by a tip model trained on the rest."""
+    checkpoint_root(spark)
     return tip_model.fit_and_score(flat_rows(spark, source_dir))
 
 
@@ -81,6 +82,14 @@ def tip_model_holdout_metrics(spark: SparkSession, source_dir: str) -> DataFrame
     return tip_model.holdout_metrics(tip_amount_model(spark, source_dir))
 
 
+def tip_model_by_zone_pair_error(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Mean absolute tip error per zone pair on held-out trips, to find pairs the features explain
+    poorly."""
+    checkpoint_root(spark)
+    return tip_model.zone_pair_error(
+        tip_model.fit_and_score(flat_rows(spark, source_dir), complete=False))
+
+
 def monthly_pickup_zones_from_day_sketches(spark: SparkSession, source_dir: str) -> DataFrame:
     """Monthly distinct pickup zones from merged per-day sketches (days, trips, estimate)."""
     return ex.monthly_pickup_zones_from_sketches(

@@ -178,3 +178,19 @@ WITH c AS ({_conformed_with_file()}),
                        CAST(count(*) AS BIGINT) AS also_current FROM both_formats GROUP BY 1, 2)
 SELECT p.year, p.month, p.legacy_trips, CAST(coalesce(s.also_current, 0) AS BIGINT) AS also_current
 FROM per_month p LEFT JOIN shared s ON p.year = s.year AND p.month = s.month"""
+
+
+TRIP_KEY = ["vendorid", "pulocationid", "dolocationid", "tpep_pickup_datetime",
+            "tpep_dropoff_datetime"]
+
+
+def conflicting_trip_versions(silver: DataFrame) -> DataFrame:
+    """Trips held more than once with differing details: the key, how many rows share it, and the
+    names of the columns in which they differ (NULL differs from any value)."""
+    others = [c for c in TRIP_COLUMN_NAMES if c not in TRIP_KEY]
+    rows = F.count(F.lit(1))
+    differs = [F.when((F.min(c) != F.max(c)) | ((F.count(c) > 0) & (F.count(c) < rows)), F.lit(c))
+               for c in others]
+    return (silver.dropna(subset=TRIP_KEY).groupBy(*TRIP_KEY)
+            .agg(rows.alias("versions"), F.array_compact(F.array(*differs)).alias("differing_columns"))
+            .where("versions > 1"))

@@ -22,10 +22,10 @@ CARD = 1
 FEATURES = ["pickup_location_id", "dropoff_location_id", "hour", "trip_distance", "fare_amount"]
 
 
-def card_trips(flat: DataFrame) -> DataFrame:
-    """Card-paid trips with a tip and every feature present."""
+def card_trips(flat: DataFrame, complete: bool = True) -> DataFrame:
+    """Card-paid trips with a tip and, if ``complete``, every feature present."""
     rows = flat.where((F.col("payment_type") == CARD) & F.col("tip_amount").isNotNull())
-    for c in FEATURES:
+    for c in FEATURES if complete else ():
         rows = rows.where(F.col(c).isNotNull())
     return rows
 
@@ -44,7 +44,7 @@ def pipeline() -> Pipeline:
                            outputCols=["__pu_vec", "__do_vec", "__hour_vec"],
                            handleInvalid="keep")
     assemble = VectorAssembler(
-        inputCols=["__pu_vec", "__do_vec", "__hour_vec", "trip_distance", "fare_amount"],
+        inputCols=["__pu_vec", "__do_vec", "__hour_vec", "__distance", "__fare"],
         outputCol="__features")
     # The normal-equation solver fits in one pass over the data (a few hundred features give a
     # small Gram matrix, summed with a tree aggregate), instead of one pass per iteration.
@@ -55,16 +55,21 @@ def pipeline() -> Pipeline:
 
 
 def _prepared(rows: DataFrame) -> DataFrame:
-    return rows.withColumns({
-        "__pu": F.col("pickup_location_id").cast("double"),
-        "__do": F.col("dropoff_location_id").cast("double"),
-        "__hour": F.col("hour").cast("double"),
-    })
+    """Numeric features; a missing one counts as 0, which is no zone's number."""
+    names = ["__pu", "__do", "__hour", "__distance", "__fare"]
+    return rows.withColumns({name: F.coalesce(F.col(c).cast("double"), F.lit(0.0))
+                             for name, c in zip(names, FEATURES, strict=True)})
 
 
-def fit_and_score(flat: DataFrame, holdout_share: float = 0.2, seed: int = 7) -> DataFrame:
-    """Fit on the training share of card trips and return the held-out trips with predictions."""
-    train, held_out = split(card_trips(flat), holdout_share, seed)
+def fit_and_score(flat: DataFrame, holdout_share: float = 0.2, seed: int = 7,
+                  complete: bool = True) -> DataFrame:
+    """Fit on the training share of card trips and return the held-out trips with predictions.
+
+    Card trips are checkpointed, as encoding, fitting and scoring each read them. Unless
+    ``complete``, trips with a missing feature are scored as well.
+    """
+    train, held_out = split(card_trips(flat, complete).select(
+        PICKUP, *FEATURES, "tip_amount").checkpoint(), holdout_share, seed)
     model = pipeline().fit(_prepared(train))
     scored = model.transform(_prepared(held_out))
     return scored.select(PICKUP, *FEATURES, "tip_amount", "predicted_tip",
@@ -81,3 +86,9 @@ def holdout_metrics(scored: DataFrame) -> DataFrame:
         mean_tip.alias("mean_tip"))
     return stats.withColumn("r2", 1 - (F.col("rmse") * F.col("rmse")) /
                             (F.col("baseline_rmse") * F.col("baseline_rmse")))
+
+
+def zone_pair_error(scored: DataFrame) -> DataFrame:
+    """Held-out trips and mean absolute tip error of each zone pair; no zone is a value too."""
+    return scored.groupBy("pickup_location_id", "dropoff_location_id").agg(
+        F.count(F.lit(1)).alias("trips"), F.avg(F.abs("error")).alias("mean_abs_error"))

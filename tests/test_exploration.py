@@ -8,11 +8,13 @@ import math
 import numpy as np
 from pyspark.sql import functions as F
 
-from ridelake.contract import DROPOFF, PICKUP
+from ridelake.contract import DROPOFF, PICKUP, TRIP_COLUMN_NAMES
 from ridelake.functions.expressions import duration_minutes
+from ridelake.jobs import analytics
 from ridelake.jobs import exploration as jobs
 from ridelake.jobs.common import flat_rows, silver_rows
 from ridelake.plans import tip_model
+from ridelake.plans.quality import TRIP_KEY
 
 
 def test_distinct_zone_estimates_within_five_percent(spark, small_dir):
@@ -126,3 +128,31 @@ def test_stationary_rank_with_dangling_node_and_self_loop(spark):
     assert abs(sum(got.values()) - 1.0) < 1e-12
     for v in nodes:
         assert abs(got[v] - want[v - 1]) < 1e-10
+
+
+def test_tip_error_of_zone_pairs_covers_every_held_out_trip(spark, small_dir):
+    flat = flat_rows(spark, small_dir)
+    scored = tip_model.fit_and_score(flat, complete=False).collect()
+    got = {(r[0], r[1]): (r["trips"], r["mean_abs_error"])
+           for r in jobs.tip_model_by_zone_pair_error(spark, small_dir).collect()}
+    expected = {}
+    for r in scored:
+        expected.setdefault((r["pickup_location_id"], r["dropoff_location_id"]), []).append(
+            abs(r["tip_amount"] - r["predicted_tip"]))
+    assert {k: n for k, (n, _) in got.items()} == {k: len(v) for k, v in expected.items()}
+    assert all(abs(got[k][1] - sum(v) / len(v)) < 1e-6 for k, v in expected.items())
+    card = tip_model.card_trips(flat, complete=False).count()
+    assert 0.1 * card < len(scored) < 0.4 * card
+
+
+def test_conflicting_versions_name_the_differing_columns(spark, small_dir):
+    groups = {}
+    for r in silver_rows(spark, small_dir).collect():
+        key = tuple(r[c] for c in TRIP_KEY)
+        if None not in key:
+            groups.setdefault(key, []).append(r.asDict())
+    expected = {k: (len(v), [c for c in TRIP_COLUMN_NAMES if len({r[c] for r in v}) > 1])
+                for k, v in groups.items() if len(v) > 1}
+    got = {tuple(r[c] for c in TRIP_KEY): (r["versions"], r["differing_columns"])
+           for r in analytics.conflicting_trip_versions(spark, small_dir).collect()}
+    assert got == expected
