@@ -5,8 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ridelake.jobs.common import flat_rows
-from ridelake.jobs.lake import build_silver
+from ridelake.jobs.common import flat_rows, silver_rows
 from ridelake.operators.conform import union_by_name
 from ridelake.operators.dimensional import distinct_over_roles
 from ridelake.operators.graph import stationary_rank
@@ -42,12 +41,13 @@ def approx_distinct_trips(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def sample_trips_by_month(spark: SparkSession, source_dir: str, fraction: float = 0.01,
                           seed: int = 42) -> DataFrame:
-    """A reproducible sample of the published silver table (built first).
+    """A reproducible sample of the silver trips; no published table is touched.
 
-    Sampling the stored table, rather than the deduplication plan, keeps the hash predicate off
+    Sampling checkpointed rows, rather than the deduplication plan, keeps the hash predicate off
     the conforming expressions, which the optimizer would otherwise inline into it.
     """
-    return ex.sample_trips(build_silver(spark, source_dir), fraction, seed)
+    checkpoint_root(spark)
+    return ex.sample_trips(silver_rows(spark, source_dir).checkpoint(), fraction, seed)
 
 
 def approx_top_zone_pairs(spark: SparkSession, source_dir: str) -> DataFrame:

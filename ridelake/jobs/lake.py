@@ -32,7 +32,7 @@ from ridelake.operators.conform import union_by_name
 from ridelake.operators.zorder import clustered, files_for
 from ridelake.plans import checks, gold
 from ridelake.plans.silver import conform_current, conform_legacy
-from ridelake.session import lake_root, prepare
+from ridelake.session import checkpoint_root, lake_root, prepare
 from ridelake.sinks import tables
 from ridelake.sources import trips
 
@@ -188,10 +188,15 @@ def dim_payment(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def fact_trips_joined(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The star fact by lookups in the dimensions built from the same silver rows."""
-    silver = silver_rows(spark, source_dir)
-    return gold.fact_trips_joined(silver, gold.dim_location(silver), gold.dim_datetime(silver),
-                                  gold.dim_payment(silver))
+    """The star fact by lookups in the dimensions built from the same silver rows.
+
+    Silver and the dimensions are checkpointed once, so that checking their sizes and joining them
+    doesn't derive them again.
+    """
+    checkpoint_root(spark)
+    silver = silver_rows(spark, source_dir).checkpoint()
+    dimensions = (gold.dim_location(silver), gold.dim_datetime(silver), gold.dim_payment(silver))
+    return gold.fact_trips_joined(silver, *[d.checkpoint() for d in dimensions])
 
 
 # ----- clustering ---------------------------------------------------------------------------
@@ -298,13 +303,12 @@ def silver_required_columns_check(spark: SparkSession, source_dir: str) -> DataF
 
 
 def layer_row_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Row counts from raw input to both facts; silver is checkpointed once and the facts are
-    counted from it, so deduplication runs a single time."""
-    from ridelake.session import checkpoint_root
+    """Row counts from raw input through the silver and fact tables that this job publishes."""
     prepare(spark)
-    checkpoint_root(spark)
+    root = lake_root(spark, source_dir)
     raw = union_by_name([conform_current(trips.read_current(spark, source_dir)),
                          conform_legacy(trips.read_legacy(spark, source_dir))])
-    silver = silver_rows(spark, source_dir).checkpoint()
-    return checks.layer_row_reconciliation(spark, raw, silver, gold.fact_trips(silver),
-                                           gold.fact_trips_flat(silver))
+    silver = build_silver(spark, source_dir)
+    fact = tables.publish(gold.fact_trips(silver), root, FACT_TABLE, FACT_PARTITIONS)
+    flat = tables.publish(gold.fact_trips_flat(silver), root, FLAT_TABLE, FACT_PARTITIONS)
+    return checks.layer_row_reconciliation(spark, raw, silver, fact, flat)

@@ -52,8 +52,7 @@ def test_sample_is_reproducible_and_within_bounds(spark, small_dir):
     a = jobs.sample_trips_by_month(spark, small_dir, fraction=0.2, seed=3)
     b = jobs.sample_trips_by_month(spark, small_dir, fraction=0.2, seed=3)
     assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
-    silver = spark.table("silver.yellow_taxi")
-    assert silver.count() == silver_rows(spark, small_dir).count()
+    silver = silver_rows(spark, small_dir).checkpoint()
     assert a.exceptAll(silver).count() == 0
     sizes = {(r[0], r[1]): r[2] for r in silver.groupBy("year", "month").count().collect()}
     got = {(r[0], r[1]): r[2] for r in a.groupBy("year", "month").count().collect()}
