@@ -2,25 +2,31 @@
 
 Texts are read as letters of a 32-letter alphabet: a-z (A-Z count as a-z), space, digit, closing
 punctuation, other symbols, and two letters for the bytes of all further characters. Spark counts
-the four-letter sequences of the whole corpus; there are at most 32 ** 4, whatever the corpus, which
-bounds the model that goes to every task. The model is kept as sorted arrays of sequence codes with
-a log-probability and a back-off weight each.
+the six-letter sequences of the whole corpus and derives their probabilities, so the model grows with
+the corpus. To score texts, it goes out in parts of bounded size, each a sorted array of sequence
+codes with their log-probabilities; every text meets every part.
 """
 
 from __future__ import annotations
 
+import functools
+import math
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ridelake.llm.shared import broadcast_if_small, named
 from ridelake.llm.words import BYTE_CODES, IS_SPACE, Words, repeated, run_hashes, slices
 
-ORDER, BITS = 4, 5
-SEQUENCES = 1 << (ORDER * BITS)
+ORDER, BITS = 6, 5
+#: Sequences that a task holds at most before it passes their counts on.
+HELD_SEQUENCES = 1 << 21
+#: Sequences in a part of the model; a part takes 8 bytes for each in every task.
+PART_SEQUENCES = 1 << 24
+SLOT_BITS = 20
 
 LETTERS = np.full(256, 29, np.uint8)
 LETTERS[IS_SPACE] = 0
@@ -48,119 +54,190 @@ def sequences(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndar
     return codes[inside], kept[np.clip(bounds, 0, n)]
 
 
+def _summed(codes: list[np.ndarray], counts: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    """Adds up the counts of equal codes."""
+    every = np.concatenate(codes)
+    order = np.argsort(every, kind="stable")
+    every, n = every[order], np.concatenate(counts)[order]
+    first = np.flatnonzero(np.diff(every, prepend=-1))
+    return every[first], np.add.reduceat(n, first)
+
+
 def count_sequences(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """An Arrow task that counts the letter sequences of its texts."""
-    counts = np.zeros(SEQUENCES, np.int64)
+    codes, counts = [], []
+
+    def passed_on() -> Iterator[pa.RecordBatch]:
+        for at in range(0, len(codes[0]) if codes else 0, 1 << 16):
+            part = slice(at, at + (1 << 16))
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(codes[0][part].astype(np.int32)), pa.array(counts[0][part])],
+                ["sequence", "n"])
+
     for batch in batches:
         for _, data, bounds in slices(batch.column("text")):
-            counts += np.bincount(sequences(data, bounds)[0], minlength=SEQUENCES)
-    seen = np.flatnonzero(counts)
-    for at in range(0, len(seen), 1 << 16):
-        part = seen[at:at + (1 << 16)]
-        yield pa.RecordBatch.from_arrays(
-            [pa.array(part.astype(np.int32)), pa.array(counts[part])], ["sequence", "n"])
+            found, n = np.unique(sequences(data, bounds)[0], return_counts=True)
+            if not len(found):
+                continue
+            codes.append(found.astype(np.int64))
+            counts.append(n.astype(np.int64))
+            if sum(map(len, codes)) > 2 * HELD_SEQUENCES:
+                summed = _summed(codes, counts)
+                codes, counts = [summed[0]], [summed[1]]
+                if len(codes[0]) > HELD_SEQUENCES:
+                    yield from passed_on()
+                    codes, counts = [], []
+    if codes:
+        summed = _summed(codes, counts)
+        codes, counts = [summed[0]], [summed[1]]
+        yield from passed_on()
+
+
+def discounts(of: list[int]) -> list[float]:
+    """What modified Kneser-Ney takes off counts of 0, 1, 2 and more.
+
+    ``of`` tells how many sequences have a count of 1, 2, 3 and 4.
+    """
+    one, two, three, four = (max(n or 0, 1) for n in of)
+    y = one / (one + 2 * two)
+    cuts = (1 - 2 * y * two / one, 2 - 3 * y * three / two, 3 - 4 * y * four / three)
+    return [0.0, *(min(max(cut, 0.1), most) for cut, most in zip(cuts, (0.95, 1.9, 2.9), strict=True))]
+
+
+def sequence_chances(counts: DataFrame) -> DataFrame:
+    """Log-probability of each sequence's last letter after the others: (sequence, chance).
+
+    ``counts`` has sequence and n. Texts are scored by the corpus that they are part of, so each
+    probability leaves out the one occurrence that it is for: what was seen once only counts as
+    unseen, and the next shorter context decides. Shorter sequences count by the number of different
+    letters seen before them.
+    """
+    levels = [counts.checkpoint()]
+    for n in range(ORDER - 1, 0, -1):
+        ending = F.col("sequence").bitwiseAND((1 << (n * BITS)) - 1)
+        levels.append(levels[-1].groupBy(ending.alias("sequence")).agg(F.count("*").alias("n"))
+                      .checkpoint())
+    context = Window.partitionBy(F.shiftright("sequence", BITS))
+    known = None
+    for length, level in enumerate(reversed(levels), 1):
+        cuts = discounts(list(level.agg(*[F.count_if(F.col("n") == i) for i in range(1, 5)]).first()))
 
+        def cut(n: Column, cuts: list[float] = cuts) -> Column:
+            return F.get(F.array(*map(F.lit, cuts)), F.least(n, F.lit(3)).cast("int"))
 
-class KneserNey:
-    """Modified Kneser-Ney probabilities of a letter after the ORDER - 1 before it.
+        n, total, left = F.col("n"), F.col("total"), F.col("left_over")
+        level = (level.withColumn("total", F.sum("n").over(context))
+                 .withColumn("left_over", F.sum(cut(n)).over(context)))
+        if known is None:
+            level = level.withColumns(dict.fromkeys(("below", "below_without"), F.lit(2.0 ** -BITS)))
+        else:
+            level = level.withColumn("ending", F.col("sequence").bitwiseAND(
+                (1 << ((length - 1) * BITS)) - 1)).join(known, "ending")
+        shorter = F.when(n > 1, F.col("below")).otherwise(F.col("below_without"))
+        without = (n - 1 - cut(n - 1) + (left - cut(n) + cut(n - 1)) * shorter) / (total - 1)
+        known = level.select(
+            F.col("sequence").alias("ending"),
+            ((n - cut(n) + left * F.col("below")) / total).alias("below"),
+            F.when(total > 1, without).otherwise(shorter).alias("below_without"))
+    return known.select(F.col("ending").alias("sequence"),
+                        F.log("below_without").cast("float").alias("chance"))
 
-    ``keys`` holds the codes of all seen sequences, each with a leading 1 bit that tells its length,
-    in ascending order; ``chance`` and ``weight`` are their log-probability and, as a context, the
-    logarithm of what is left for shorter contexts.
+
+class Chances:
+    """Finds log-probabilities in a part of the model; 0 for sequences of other parts.
+
+    ``keys`` are the part's sequence codes in ascending order. Codes found lately are kept in slots,
+    which answer most of a text without a search.
     """
 
-    def __init__(self, codes: np.ndarray, counts: np.ndarray):
-        size = 1 << BITS
-        full = np.zeros(SEQUENCES)
-        full[codes] = counts
-        tables = {ORDER: full}
-        for n in range(ORDER - 1, 0, -1):
-            # Shorter sequences count by the number of different letters seen before them.
-            tables[n] = (tables[n + 1].reshape(size, -1) > 0).sum(axis=0).astype(float)
-        keys, chance, weight = [], [], []
-        shorter = np.full(size, 1 / size)
-        for n in range(1, ORDER + 1):
-            table = tables[n].reshape(-1, size)
-            of = [max((table == i).sum(), 1) for i in range(1, 5)]
-            y = of[0] / (of[0] + 2 * of[1])
-            cuts = np.clip([0, 1 - 2 * y * of[1] / of[0], 2 - 3 * y * of[2] / of[1],
-                            3 - 4 * y * of[3] / of[2]], [0, .1, .1, .1], [0, .95, 1.9, 2.9])
-            cut = cuts[np.minimum(table, 3).astype(int)]
-            total = table.sum(axis=1, keepdims=True)
-            left = np.where(total > 0, cut.sum(axis=1, keepdims=True) / np.maximum(total, 1), 1.0)
-            below = np.tile(shorter.reshape(-1, size), (size if n > 1 else 1, 1))
-            own = (table - cut) / np.maximum(total, 1) + left * below
-            seen = np.flatnonzero(table.reshape(-1))
-            keys.append(seen | 1 << (n * BITS))
-            chance.append(np.log(own.reshape(-1)[seen]))
-            weight.append(np.zeros(len(seen)))
-            if n > 1:  # the contexts are the sequences one letter shorter
-                context = keys[n - 2] & ((1 << ((n - 1) * BITS)) - 1)
-                weight[n - 2] = np.log(left[context, 0])
-            else:
-                self.alone = float(np.log(left[0, 0] / size))
-            shorter = own.reshape(-1)
-        self.keys = np.concatenate(keys).astype(np.int32)
-        self.chance = np.concatenate(chance).astype(np.float32)
-        self.weight = np.concatenate(weight).astype(np.float32)
-
-    def _find(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        at = np.minimum(np.searchsorted(self.keys, keys), len(self.keys) - 1)
-        return at, self.keys[at] == keys
-
-    def log_chances(self, codes: np.ndarray, n: int = ORDER) -> np.ndarray:
-        """Log-probability of each sequence's last letter after the others."""
-        codes = codes.astype(np.int32)
-        if n == 0:
-            return np.full(len(codes), self.alone)
-        at, found = self._find(codes | np.int32(1 << (n * BITS)))
-        result = self.chance[at].astype(float)
-        rest = codes[~found]
-        if len(rest):
-            context, known = self._find((rest >> BITS) | np.int32(1 << ((n - 1) * BITS)))
-            left = np.where(known & (n > 1), self.weight[context], 0.0)
-            result[~found] = left + self.log_chances(rest & ((1 << ((n - 1) * BITS)) - 1), n - 1)
+    def __init__(self, keys: np.ndarray, chances: np.ndarray):
+        self.keys, self.chances = keys, chances
+        self._code = np.full(1 << SLOT_BITS, 0xFFFFFFFF, np.uint32)
+        self._chance = np.zeros(1 << SLOT_BITS, np.float32)
+
+    def find(self, codes: np.ndarray) -> np.ndarray:
+        slots = (codes * np.uint32(0x9E3779B1)) >> np.uint32(32 - SLOT_BITS)
+        result = self._chance[slots]
+        missed = np.flatnonzero(self._code[slots] != codes)
+        if len(missed):
+            new, back = np.unique(codes[missed], return_inverse=True)
+            at = np.minimum(np.searchsorted(self.keys, new), len(self.keys) - 1)
+            found = np.where(self.keys[at] == new, self.chances[at], np.float32(0))
+            result[missed] = found[back]
+            slots = slots[missed]
+            self._code[slots], self._chance[slots] = codes[missed], result[missed]
         return result
 
 
-def measurer(model: KneserNey | None):
-    """An Arrow task that returns each text's statistics and mean log-probability of a letter."""
-    def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        logs = np.zeros(SEQUENCES, np.float32)
-        known = np.zeros(SEQUENCES, bool)
+def scorer(part):
+    """An Arrow task that adds up each text's log-probabilities in a broadcast part of the model."""
+    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        chances = Chances(*part.value)
         for batch in batches:
             for first, data, bounds in slices(batch.column("text")):
-                n = len(bounds) - 1
-                words = Words(data, bounds)
-                at, windows = words.windows(3)
-                twice = at[repeated(windows, words.text[at])]
-                covered = np.zeros(len(words.text) + 3, bool)
-                for i in range(3):
-                    covered[twice + i] = True
-                covered = covered[:len(words.text)]
                 codes, parts = sequences(data, bounds)
-                if model is not None:
-                    new = np.zeros(SEQUENCES, bool)
-                    new[codes] = True
-                    new = np.flatnonzero(new & ~known)
-                    logs[new] = model.log_chances(new)
-                    known[new] = True
-                sums = np.concatenate([[0], np.cumsum(logs[codes], dtype=np.float64)])[parts]
+                found = chances.find(codes)
+                sums = np.concatenate([[0], np.cumsum(found, dtype=np.float64)])
+                rows = batch.slice(first, len(bounds) - 1)
                 yield pa.RecordBatch.from_arrays([
-                    batch.column("doc_id").slice(first, n), batch.column("lang").slice(first, n),
-                    pa.array(words.counts.astype(np.int64)),
-                    pa.array(_count(~IS_SPACE[data] & ((data & 0xC0) != 0x80), bounds)),
-                    pa.array(_count(_SYMBOL[data], bounds)),
-                    pa.array(_repeated_lines(data, bounds, words)),
-                    pa.array(np.bincount(words.text[covered], minlength=n).astype(np.int64)),
-                    pa.array(-np.diff(sums) / np.maximum(np.diff(parts), 1),
-                             mask=np.diff(parts) == 0),
-                ], MEASURES)
-    return measure
+                    rows.column("doc_id"), rows.column("text_hash"), pa.array(np.diff(sums[parts])),
+                    pa.array(_count(found < 0, parts)),
+                ], ["doc_id", "text_hash", "total", "letters"])
+    return score
+
+
+def surprises(texts: DataFrame) -> DataFrame:
+    """Mean negative log-probability of a letter: (doc_id, text_hash, surprise), a row per document.
+
+    ``texts`` has doc_id, text_hash and text. Texts under ORDER bytes get null.
+    """
+    counts = (texts.select("text").mapInArrow(count_sequences, "sequence int, n bigint")
+              .groupBy("sequence").agg(F.sum("n").alias("n")))
+    model = sequence_chances(counts).checkpoint()
+    parts = max(math.ceil(model.count() / PART_SEQUENCES), 1)
+    kind = dict(texts.dtypes)["doc_id"]
+    scored = []
+    for i in range(parts):
+        part = model.where(F.pmod(F.hash("sequence"), F.lit(parts)) == i).sort("sequence").toArrow()
+        if not len(part):
+            continue
+        # A chance below 0 marks a letter as found.
+        sent = texts.sparkSession.sparkContext.broadcast(
+            (part["sequence"].to_numpy().astype(np.uint32),
+             np.minimum(part["chance"].to_numpy(), np.float32(-1e-6))))
+        scored.append(texts.mapInArrow(
+            scorer(sent), f"doc_id {kind}, text_hash bigint, total double, letters bigint"))
+    if not scored:
+        return (texts.select("doc_id", "text_hash").distinct()
+                .withColumn("surprise", F.lit(None).cast("double")))
+    return (functools.reduce(DataFrame.unionAll, scored).groupBy("doc_id", "text_hash")
+            .agg((-F.sum("total") / F.nullif(F.sum("letters"), F.lit(0))).alias("surprise")))
+
 
+MEASURES = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
 
-MEASURES = ["doc_id", "lang", "n_words", "word_chars", "n_symbols", "n_dup_lines",
-            "n_repeat_words", "surprise"]
+
+def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """An Arrow task that returns each text's statistics."""
+    for batch in batches:
+        for first, data, bounds in slices(batch.column("text")):
+            n = len(bounds) - 1
+            words = Words(data, bounds)
+            at, windows = words.windows(3)
+            twice = at[repeated(windows, words.text[at])]
+            covered = np.zeros(len(words.text) + 3, bool)
+            for i in range(3):
+                covered[twice + i] = True
+            covered = covered[:len(words.text)]
+            rows = batch.slice(first, n)
+            yield pa.RecordBatch.from_arrays([
+                rows.column("doc_id"), rows.column("lang"), rows.column("text_hash"),
+                pa.array(words.counts.astype(np.int64)),
+                pa.array(_count(~IS_SPACE[data] & ((data & 0xC0) != 0x80), bounds)),
+                pa.array(_count(_SYMBOL[data], bounds)),
+                pa.array(_repeated_lines(data, bounds, words)),
+                pa.array(np.bincount(words.text[covered], minlength=n).astype(np.int64)),
+            ], ["doc_id", "lang", "text_hash", *MEASURES])
 
 
 def _count(marks: np.ndarray, bounds: np.ndarray) -> np.ndarray:
@@ -193,18 +270,21 @@ def quality_rules(docs: DataFrame, width: float = 6.0) -> DataFrame:
     other documents of a language set its band: the quartiles of the logarithm of their
     perplexity, widened by ``width`` times the distance between them, so ordinary texts of a
     language lie far within. kept: not base_failed, and within the band. A null lang is a language
-    of its own. A null, empty or blank text has no words and fails; perplexity is null under four
+    of its own. A null, empty or blank text has no words and fails; perplexity is null under six
     bytes. Equal rows get equal results; an empty table gives an empty one.
     """
-    texts = named(docs, "doc_id", "lang", "text").select("doc_id", "lang", "text")
-    counts = (texts.select("text").mapInArrow(count_sequences, "sequence int, n bigint")
-              .groupBy("sequence").agg(F.sum("n").alias("n")).toArrow())
-    model = KneserNey(counts["sequence"].to_numpy(), counts["n"].to_numpy()) if len(counts) else None
+    texts = named(docs, "doc_id", "lang", "text").select(
+        "doc_id", "lang", F.xxhash64("text").alias("text_hash"), "text")
     kinds = dict(texts.dtypes)
-    measured = texts.mapInArrow(measurer(model), ", ".join(
-        f"{name} {kinds.get(name, 'double' if name == 'surprise' else 'bigint')}"
-        for name in MEASURES)).withColumn("base_failed", F.expr(
-            "n_words < 50 or 100 * n_repeat_words > 50 * n_words")).checkpoint()
+    fields = [f"{name} {kinds.get(name, 'bigint')}"
+              for name in ("doc_id", "lang", "text_hash", *MEASURES)]
+    scores = surprises(texts.drop("lang")).select(
+        F.col("doc_id").alias("_id"), F.col("text_hash").alias("_hash"), "surprise")
+    measured = texts.mapInArrow(measure, ", ".join(fields))
+    measured = (measured.join(scores, F.col("doc_id").eqNullSafe(F.col("_id"))
+                              & (F.col("text_hash") == F.col("_hash")), "left")
+                .withColumn("base_failed", F.expr("n_words < 50 or 100 * n_repeat_words > 50 * n_words"))
+                .checkpoint())
     quartiles = F.percentile_approx("surprise", [0.25, 0.75], 10_000)
     spread = F.lit(width) * (F.col("q")[1] - F.col("q")[0])
     bands = (measured.where("not base_failed").groupBy(F.col("lang").alias("_lang"))
@@ -213,6 +293,6 @@ def quality_rules(docs: DataFrame, width: float = 6.0) -> DataFrame:
                      F.exp(F.col("q")[1] + spread).alias("upper")).checkpoint())
     perplexity = F.exp("surprise")
     return (measured.join(broadcast_if_small(bands), F.col("lang").eqNullSafe(F.col("_lang")), "left")
-            .select(*MEASURES[:-1], "base_failed", perplexity.alias("perplexity"), "lower", "upper",
+            .select("doc_id", "lang", *MEASURES, "base_failed", perplexity.alias("perplexity"), "lower", "upper",
                     F.coalesce(~F.col("base_failed") & perplexity.between(
                         F.col("lower"), F.col("upper")), F.lit(False)).alias("kept")))

@@ -2,16 +2,26 @@
 
 from __future__ import annotations
 
+import math
 from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
 
+from ridelake.llm import perplexity
 from ridelake.llm.language import identify_languages
 from ridelake.llm.licenses import aligned, license_notices
 from ridelake.llm.mixing import mixed, repeats, source_targets
 from ridelake.llm.packing import best_fit, packed
-from ridelake.llm.perplexity import BITS, KneserNey, quality_rules
+from ridelake.llm.perplexity import (
+    BITS,
+    LETTERS,
+    ORDER,
+    count_sequences,
+    discounts,
+    quality_rules,
+    sequence_chances,
+)
 from ridelake.llm.sharding import kd_tree_shards
 from tests.conftest import data_dir
 from tests.llm.made_up import WORD, frame, odd_rows, prose, row
@@ -45,13 +55,51 @@ def test_unlike_text_lies_outside_the_band(spark):
     assert not kept.pop(99) and all(kept.values())
 
 
-def test_chances_of_a_letter_sum_to_one():
-    codes, counts = np.unique(np.random.default_rng(1).integers(0, 12, (5000, 4)) @ 32 ** np.arange(4),
-                              return_counts=True)
-    model = KneserNey(codes, counts)
-    for context in (codes[0] >> BITS, codes[70] >> BITS, 31 << 10 | 31 << 5 | 31, 31 << 10 | 3 << 5 | 4):
-        total = np.exp(model.log_chances((context << BITS) + np.arange(32))).sum()
-        assert total == pytest.approx(1, abs=1e-4)
+def test_chances_leave_out_the_occurrence_they_are_for(spark):
+    texts = [prose(150, i).encode() for i in range(4)]
+    runs = Counter(tuple(LETTERS[b] for b in t[i:i + ORDER])
+                   for t in texts for i in range(len(t) - ORDER + 1))
+    levels = {ORDER: runs}
+    for n in range(ORDER - 1, 0, -1):
+        levels[n] = Counter(run[1:] for run in levels[n + 1])
+    cuts = {n: discounts([sum(c == i for c in level.values()) for i in range(1, 5)])
+            for n, level in levels.items()}
+    after = {}
+    for level in levels.values():
+        for run, c in level.items():
+            after.setdefault(run[:-1], {}).setdefault(len(run), {})[run] = c
+
+    def chance(run, gone):
+        """Plain modified Kneser-Ney, with one occurrence of the run taken away if it is gone."""
+        if not run:
+            return 1 / 32
+        counts = dict(after[run[:-1]][len(run)])
+        counts[run] -= gone
+        total, cut = sum(counts.values()), cuts[len(run)]
+        shorter = chance(run[1:], gone and counts[run] == 0)
+        if not total:
+            return shorter
+        left = sum(cut[min(c, 3)] for c in counts.values())
+        return (counts[run] - cut[min(counts[run], 3)] + left * shorter) / total
+
+    counted = spark.createDataFrame([(t.decode(),) for t in texts], "text string") \
+        .mapInArrow(count_sequences, "sequence int, n bigint").groupBy("sequence").sum("n")
+    counted = counted.toDF("sequence", "n")
+    got = {r.sequence: r.chance for r in sequence_chances(counted).collect()}
+    expected = {sum(int(c) << BITS * (ORDER - 1 - i) for i, c in enumerate(run)): math.log(chance(run, 1))
+                for run in runs}
+    assert got == pytest.approx(expected, abs=1e-4)
+
+
+def test_model_in_parts_gives_the_same_result(spark, monkeypatch):
+    docs = frame(spark, [row(i, prose(80, i)) for i in range(8)] + odd_rows())
+    whole = {(r.doc_id, r.n_words): r.perplexity for r in quality_rules(docs).collect()}
+    monkeypatch.setattr(perplexity, "PART_SEQUENCES", 2000)
+    monkeypatch.setattr(perplexity, "HELD_SEQUENCES", 500)
+    parts = {(r.doc_id, r.n_words): r.perplexity for r in quality_rules(docs).collect()}
+    assert parts.keys() == whole.keys()
+    for key, value in whole.items():
+        assert parts[key] == (value if value is None else pytest.approx(value, rel=1e-5))
 
 
 def test_languages_of_held_out_documents(spark):
