@@ -261,7 +261,7 @@ def _repeated_lines(data: np.ndarray, bounds: np.ndarray, words: Words) -> np.nd
     return np.bincount(text[~first], minlength=len(bounds) - 1).astype(np.int64)
 
 
-def quality_rules(docs: DataFrame, width: float = 6.0) -> DataFrame:
+def quality_rules(docs: DataFrame, width: float = 10.0) -> DataFrame:
     """Text statistics, perplexity and verdict of every document.
 
     ``docs`` needs doc_id, text and lang. Returns doc_id, lang, n_words, word_chars, n_symbols,
