@@ -26,6 +26,7 @@ ORDER, BITS = 6, 5
 HELD_SEQUENCES = 1 << 21
 #: Sequences in a part of the model; a part takes 8 bytes for each in every task.
 PART_SEQUENCES = 1 << 24
+COUNT_BITS = 63 - ORDER * BITS
 SLOT_BITS = 20
 
 LETTERS = np.full(256, 29, np.uint8)
@@ -56,9 +57,9 @@ def sequences(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndar
 
 def _summed(codes: list[np.ndarray], counts: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
     """Adds up the counts of equal codes."""
-    every = np.concatenate(codes)
-    order = np.argsort(every, kind="stable")
-    every, n = every[order], np.concatenate(counts)[order]
+    # A code and its count share one number, as plain numbers sort fastest.
+    both = np.sort(np.concatenate(codes) << COUNT_BITS | np.concatenate(counts))
+    every, n = both >> COUNT_BITS, both & ((1 << COUNT_BITS) - 1)
     first = np.flatnonzero(np.diff(every, prepend=-1))
     return every[first], np.add.reduceat(n, first)
 
