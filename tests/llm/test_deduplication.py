@@ -107,3 +107,18 @@ def test_later_copies_of_a_passage_are_cut(spark):
     assert text[6] == [(rows[7][1], 0)]
     assert text[7] == [("", 40)]
     assert without_repeated_spans(frame(spark, [])).count() == 0
+
+
+def test_passages_of_long_or_broken_sentences_are_cut(spark):
+    """One sentence of 60 words, and 60 words that begin and end within sentences."""
+    long, broken = " ".join(words(60, 1, 5000)), words(60, 2, 5000)
+    broken[30] += "."
+    broken = " ".join(broken)
+    own = [" ".join(words(20, i, 5000)) for i in range(20, 28)]
+    rows = [row(1, f"{own[0]}. {long}. {own[1]}."), row(2, f"{own[2]}. {long}. {own[3]}."),
+            row(3, f"{own[4]} {broken} {own[5]}."), row(4, f"{own[6]} {broken} {own[7]}.")]
+    got = {r.doc_id: r for r in without_repeated_spans(frame(spark, rows)).collect()}
+    assert (got[1].text, got[3].text) == (rows[0][1], rows[2][1])
+    assert (got[2].text, got[2].removed_words) == (f"{own[2]}. {own[3]}.", 60)
+    assert 40 <= got[4].removed_words <= 60
+    assert got[4].text.startswith(own[6]) and got[4].text.endswith(f"{own[7]}.")
