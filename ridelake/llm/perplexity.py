@@ -1,9 +1,9 @@
 """Quality rules: text statistics, and perplexity bands from a modified Kneser-Ney letter model.
 
-Texts are read as letters of a 32-letter alphabet: a-z (A-Z count as a-z), space, digit, closing
-punctuation, other symbols, and two letters for the bytes of all further characters. Spark counts
-the six-letter sequences of the whole corpus and derives their probabilities, so the model grows with
-the corpus. To score texts, it goes out in parts of bounded size, each a sorted array of sequence
+Texts are read as letters of a 64-letter alphabet: a-z (A-Z count as a-z), space, digit, closing
+punctuation, each other ASCII sign, control characters, and twelve letters for the bytes of all further
+characters. Spark counts the five-letter sequences of the whole corpus and derives their
+probabilities, so the model grows with the corpus. To score texts, it goes out in parts of bounded size, each a sorted array of sequence
 codes with their log-probabilities; every text meets every part.
 """
 
@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from ridelake.llm.shared import broadcast_if_small, named
 from ridelake.llm.words import BYTE_CODES, IS_SPACE, Words, repeated, run_hashes, slices
 
-ORDER, BITS = 6, 5
+ORDER, BITS = 5, 6
 #: Sequences that a task holds at most before it passes their counts on.
 HELD_SEQUENCES = 1 << 21
 #: Sequences in a part of the model; a part takes 8 bytes for each in every task.
@@ -29,12 +29,20 @@ PART_SEQUENCES = 1 << 24
 COUNT_BITS = 63 - ORDER * BITS
 SLOT_BITS = 20
 
+_CLOSING = ".,;:!?'\"()"
+_SIGNS = [c for c in range(33, 127) if not chr(c).isalnum() and chr(c) not in _CLOSING]
+
 LETTERS = np.full(256, 29, np.uint8)
 LETTERS[IS_SPACE] = 0
 LETTERS[97:123] = LETTERS[65:91] = np.arange(1, 27)
 LETTERS[48:58] = 27
-LETTERS[[ord(c) for c in ".,;:!?'\"()"]] = 28
-LETTERS[128:] = 30 + np.arange(128) % 2
+LETTERS[[ord(c) for c in _CLOSING]] = 28
+LETTERS[_SIGNS] = 30 + np.arange(len(_SIGNS))
+LETTERS[128:192] = 52 + np.arange(64) % 11
+LETTERS[192:] = 63
+#: Letters of words: a-z, digits and further characters.
+IN_WORDS = np.zeros(1 << BITS, bool)
+IN_WORDS[1:28] = IN_WORDS[52:] = True
 
 _SYMBOL = np.zeros(256, bool)
 _SYMBOL[[ord(c) for c in "#*$%&|<>"]] = True
@@ -178,19 +186,22 @@ def scorer(part):
             for first, data, bounds in slices(batch.column("text")):
                 codes, parts = sequences(data, bounds)
                 found = chances.find(codes)
+                in_word = IN_WORDS[codes & np.uint32((1 << BITS) - 1)]
                 sums = np.concatenate([[0], np.cumsum(found, dtype=np.float64)])
                 rows = batch.slice(first, len(bounds) - 1)
                 yield pa.RecordBatch.from_arrays([
                     rows.column("doc_id"), rows.column("text_hash"), pa.array(np.diff(sums[parts])),
-                    pa.array(_count(found < 0, parts)),
+                    pa.array(_count((found < 0) & in_word, parts)),
                 ], ["doc_id", "text_hash", "total", "letters"])
     return score
 
 
 def surprises(texts: DataFrame) -> DataFrame:
-    """Mean negative log-probability of a letter: (doc_id, text_hash, surprise), a row per document.
+    """Each document's negative log-probability for each letter of its words.
 
-    ``texts`` has doc_id, text_hash and text. Texts under ORDER bytes get null.
+    ``texts`` has doc_id, text_hash and text; returns doc_id, text_hash and surprise. Signs and spaces
+    add to the sum but not to the letters it is shared out among, so that easily guessed rows of signs
+    can't make a text look ordinary. Texts under ORDER bytes or without letters in words get null.
     """
     counts = (texts.select("text").mapInArrow(count_sequences, "sequence int, n bigint")
               .groupBy("sequence").agg(F.sum("n").alias("n")))
@@ -262,17 +273,20 @@ def _repeated_lines(data: np.ndarray, bounds: np.ndarray, words: Words) -> np.nd
     return np.bincount(text[~first], minlength=len(bounds) - 1).astype(np.int64)
 
 
-def quality_rules(docs: DataFrame, width: float = 10.0) -> DataFrame:
+def quality_rules(docs: DataFrame, lower_width: float = 10.0,
+                  upper_width: float = 3.5) -> DataFrame:
     """Text statistics, perplexity and verdict of every document.
 
     ``docs`` needs doc_id, text and lang. Returns doc_id, lang, n_words, word_chars, n_symbols,
-    n_dup_lines, n_repeat_words, base_failed, perplexity (of a letter), lower, upper and kept.
+    n_dup_lines, n_repeat_words, base_failed, perplexity (for each letter of its words), lower, upper
+    and kept.
     base_failed: under 50 words, or over half of them in three-word runs found twice or more. The
-    other documents of a language set its band: the quartiles of the logarithm of their
-    perplexity, widened by ``width`` times the distance between them, so ordinary texts of a
-    language lie far within. kept: not base_failed, and within the band. A null lang is a language
-    of its own. A null, empty or blank text has no words and fails; perplexity is null under six
-    bytes. Equal rows get equal results; an empty table gives an empty one.
+    other documents of a language set its band: the quartiles of the logarithm of their perplexity,
+    widened by ``lower_width`` and ``upper_width`` times the distance between them. Short texts with
+    well-known lines lie far below the others, junk lies above. kept: not base_failed, and within the
+    band. A null lang is a language
+    of its own. A null, empty or blank text has no words and fails; perplexity is null under five
+    bytes and without letters or digits. Equal rows get equal results; an empty table gives an empty one.
     """
     texts = named(docs, "doc_id", "lang", "text").select(
         "doc_id", "lang", F.xxhash64("text").alias("text_hash"), "text")
@@ -287,11 +301,11 @@ def quality_rules(docs: DataFrame, width: float = 10.0) -> DataFrame:
                 .withColumn("base_failed", F.expr("n_words < 50 or 100 * n_repeat_words > 50 * n_words"))
                 .checkpoint())
     quartiles = F.percentile_approx("surprise", [0.25, 0.75], 10_000)
-    spread = F.lit(width) * (F.col("q")[1] - F.col("q")[0])
+    spread = F.col("q")[1] - F.col("q")[0]
     bands = (measured.where("not base_failed").groupBy(F.col("lang").alias("_lang"))
              .agg(quartiles.alias("q"))
-             .select("_lang", F.exp(F.col("q")[0] - spread).alias("lower"),
-                     F.exp(F.col("q")[1] + spread).alias("upper")).checkpoint())
+             .select("_lang", F.exp(F.col("q")[0] - lower_width * spread).alias("lower"),
+                     F.exp(F.col("q")[1] + upper_width * spread).alias("upper")).checkpoint())
     perplexity = F.exp("surprise")
     return (measured.join(broadcast_if_small(bands), F.col("lang").eqNullSafe(F.col("_lang")), "left")
             .select("doc_id", "lang", *MEASURES, "base_failed", perplexity.alias("perplexity"), "lower", "upper",

@@ -55,6 +55,16 @@ def test_unlike_text_lies_outside_the_band(spark):
     assert not kept.pop(99) and all(kept.values())
 
 
+def test_common_junk_lies_outside_the_band(spark):
+    """Signs after every word, made up for the test, in so many texts that the model knows them."""
+    rows = [row(i, prose(60 + i, i)) for i in range(100)]
+    rows += [row(i, " ".join(w + "#*$%&"[(i + k * k) % 5] * 3 for k, w in enumerate(prose(150, i).split())))
+             for i in range(100, 108)]
+    rows += [row(i, prose(150, i).replace(" ", " | ")) for i in range(108, 112)]
+    kept = {r.doc_id: r.kept for r in quality_rules(frame(spark, rows)).collect() if not r.base_failed}
+    assert len(kept) == len(rows) and all(kept[i] == (i < 100) for i in kept)
+
+
 def test_chances_leave_out_the_occurrence_they_are_for(spark):
     texts = [prose(150, i).encode() for i in range(4)]
     runs = Counter(tuple(LETTERS[b] for b in t[i:i + ORDER])
@@ -72,7 +82,7 @@ def test_chances_leave_out_the_occurrence_they_are_for(spark):
     def chance(run, gone):
         """Plain modified Kneser-Ney, with one occurrence of the run taken away if it is gone."""
         if not run:
-            return 1 / 32
+            return 1 / 2 ** BITS
         counts = dict(after[run[:-1]][len(run)])
         counts[run] -= gone
         total, cut = sum(counts.values()), cuts[len(run)]
