@@ -2,13 +2,14 @@
 
 Words that occur once in both the text and the notice are anchors; the longest increasing
 subsequence of their places is kept, and the gaps between anchors are aligned in the same way. The
-share of the notice's words that find a partner is its coverage.
+share of the notice's words that find a partner is its coverage. Licenses share much of their wording,
+so of the notices that match one place only the best aligned counts.
 """
 
 from __future__ import annotations
 
 from bisect import bisect_left
-from collections import Counter
+from collections import Counter, defaultdict
 from collections.abc import Iterator, Mapping
 
 import numpy as np
@@ -18,6 +19,49 @@ from pyspark.sql import DataFrame
 from ridelake.llm.shared import named
 from ridelake.llm.words import CASELESS_CODES, Words, run_hashes, slices
 
+_BSD_START = (
+    "Redistribution and use in source and binary forms, with or without modification, are "
+    "permitted provided that the following conditions are met")
+_BSD_TWO = (
+    f"{_BSD_START}: 1. Redistributions of source code must retain the above copyright notice, this "
+    "list of conditions and the following disclaimer. 2. Redistributions in binary form must reproduce "
+    "the above copyright notice, this list of conditions and the following disclaimer in the "
+    "documentation and/or other materials provided with the distribution.")
+_BSD_THREE = (
+    f"{_BSD_TWO} 3. Neither the name of the copyright holder nor the names of its contributors may be "
+    "used to endorse or promote products derived from this software without specific prior written "
+    "permission.")
+_BSD_END = (
+    'THIS SOFTWARE IS PROVIDED BY THE COPYRIGHT HOLDERS AND CONTRIBUTORS "AS IS" AND ANY EXPRESS OR '
+    "IMPLIED WARRANTIES, INCLUDING, BUT NOT LIMITED TO, THE IMPLIED WARRANTIES OF MERCHANTABILITY AND "
+    "FITNESS FOR A PARTICULAR PURPOSE ARE DISCLAIMED. IN NO EVENT SHALL THE COPYRIGHT HOLDER OR "
+    "CONTRIBUTORS BE LIABLE FOR ANY DIRECT, INDIRECT, INCIDENTAL, SPECIAL, EXEMPLARY, OR CONSEQUENTIAL "
+    "DAMAGES (INCLUDING, BUT NOT LIMITED TO, PROCUREMENT OF SUBSTITUTE GOODS OR SERVICES; LOSS OF USE, "
+    "DATA, OR PROFITS; OR BUSINESS INTERRUPTION) HOWEVER CAUSED AND ON ANY THEORY OF LIABILITY, WHETHER "
+    "IN CONTRACT, STRICT LIABILITY, OR TORT (INCLUDING NEGLIGENCE OR OTHERWISE) ARISING IN ANY WAY OUT "
+    "OF THE USE OF THIS SOFTWARE, EVEN IF ADVISED OF THE POSSIBILITY OF SUCH DAMAGE.")
+_MIT_START = (
+    'Permission is hereby granted, free of charge, to any person obtaining a copy of this '
+    'software and associated documentation files (the "Software"), to deal in the Software '
+    'without restriction, including without limitation the rights to use, copy, modify, merge, '
+    'publish, distribute, sublicense, and/or sell copies of the Software')
+_ISC_START = (
+    "Permission to use, copy, modify, and/or distribute this software for any purpose with or without "
+    "fee is hereby granted, provided that the above copyright notice and this permission notice appear "
+    "in all copies.")
+
+
+def _gnu(kind: str, version: str) -> tuple[str, ...]:
+    """The notices of a GNU license."""
+    name = f"GNU {kind} Public License"
+    return (
+        f"licensed under the {name}, version {version}",
+        f"under the terms of the {name} version {version} as published by the Free Software Foundation",
+        f"it under the terms of the {name} as published by the Free Software Foundation, either version "
+        f"{version} of the License, or (at your option) any later version.",
+    )
+
+
 #: Notices as they stand in files and on pages, by SPDX identifier.
 NOTICES: dict[str, tuple[str, ...]] = {
     "Apache-2.0": (
@@ -30,19 +74,47 @@ NOTICES: dict[str, tuple[str, ...]] = {
     "MIT": (
         "Released under the MIT License",
         "Licensed under the MIT License",
-        'Permission is hereby granted, free of charge, to any person obtaining a copy of this '
-        'software and associated documentation files (the "Software"), to deal in the Software '
-        'without restriction, including without limitation the rights to use, copy, modify, merge, '
-        'publish, distribute, sublicense, and/or sell copies of the Software',
-    ),
-    "GPL-3.0": (
-        "licensed under the GNU General Public License, version 3",
-        "it under the terms of the GNU General Public License as published by the Free Software "
-        "Foundation, either version 3 of the License, or (at your option) any later version.",
+        _MIT_START,
+        f"{_MIT_START}, and to permit persons to whom the Software is furnished to do so, subject to the "
+        "following conditions: The above copyright notice and this permission notice shall be included "
+        'in all copies or substantial portions of the Software. THE SOFTWARE IS PROVIDED "AS IS", '
+        "WITHOUT WARRANTY OF ANY KIND, EXPRESS OR IMPLIED, INCLUDING BUT NOT LIMITED TO THE WARRANTIES "
+        "OF MERCHANTABILITY, FITNESS FOR A PARTICULAR PURPOSE AND NONINFRINGEMENT. IN NO EVENT SHALL "
+        "THE AUTHORS OR COPYRIGHT HOLDERS BE LIABLE FOR ANY CLAIM, DAMAGES OR OTHER LIABILITY, WHETHER "
+        "IN AN ACTION OF CONTRACT, TORT OR OTHERWISE, ARISING FROM, OUT OF OR IN CONNECTION WITH THE "
+        "SOFTWARE OR THE USE OR OTHER DEALINGS IN THE SOFTWARE.",
     ),
+    "GPL-1.0": _gnu("General", "1"),
+    "GPL-2.0": _gnu("General", "2"),
+    "GPL-3.0": _gnu("General", "3"),
+    "LGPL-2.0": _gnu("Library General", "2"),
+    "LGPL-2.1": _gnu("Lesser General", "2.1"),
+    "LGPL-3.0": _gnu("Lesser General", "3"),
+    "AGPL-3.0": _gnu("Affero General", "3"),
+    # The start alone leaves open which conditions follow.
+    "BSD": (_BSD_START,),
+    "BSD-2-Clause": (
+        "Licensed under the BSD 2-Clause License", _BSD_TWO, f"{_BSD_TWO} {_BSD_END}"),
     "BSD-3-Clause": (
-        "Redistribution and use in source and binary forms, with or without modification, are "
-        "permitted provided that the following conditions are met",
+        "Licensed under the BSD 3-Clause License", _BSD_THREE, f"{_BSD_THREE} {_BSD_END}"),
+    "ISC": (
+        "Licensed under the ISC License",
+        _ISC_START,
+        f'{_ISC_START} THE SOFTWARE IS PROVIDED "AS IS" AND THE AUTHOR DISCLAIMS ALL WARRANTIES WITH '
+        "REGARD TO THIS SOFTWARE INCLUDING ALL IMPLIED WARRANTIES OF MERCHANTABILITY AND FITNESS. IN NO "
+        "EVENT SHALL THE AUTHOR BE LIABLE FOR ANY SPECIAL, DIRECT, INDIRECT, OR CONSEQUENTIAL DAMAGES OR "
+        "ANY DAMAGES WHATSOEVER RESULTING FROM LOSS OF USE, DATA OR PROFITS, WHETHER IN AN ACTION OF "
+        "CONTRACT, NEGLIGENCE OR OTHER TORTIOUS ACTION, ARISING OUT OF OR IN CONNECTION WITH THE USE OR "
+        "PERFORMANCE OF THIS SOFTWARE.",
+    ),
+    "MPL-1.1": (
+        'The contents of this file are subject to the Mozilla Public License Version 1.1 (the "License"); '
+        "you may not use this file except in compliance with the License.",
+    ),
+    "MPL-2.0": (
+        "Licensed under the Mozilla Public License, version 2.0",
+        "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy "
+        "of the MPL was not distributed with this file, You can obtain one at http://mozilla.org/MPL/2.0/.",
     ),
     "CC-BY-NC-4.0": (
         "Licensed under CC BY-NC 4.0",
@@ -103,6 +175,21 @@ def aligned(text: list[int], notice: list[int]) -> list[tuple[int, int]]:
     return sorted(pairs)
 
 
+def best_of_each_place(hits: list[tuple]) -> list[tuple]:
+    """Drops every match that shares words with a better one.
+
+    A match is text, notice, coverage, first word, length and score.
+    """
+    kept: list[tuple] = []
+    taken: set[int] = set()
+    for hit in sorted(hits, key=lambda hit: (-hit[5], hit[3], hit[1])):
+        place = range(hit[3], hit[3] + hit[4])
+        if taken.isdisjoint(place):
+            taken.update(place)
+            kept.append(hit)
+    return sorted(kept, key=lambda hit: hit[3])
+
+
 def scanner(notices: Mapping[str, tuple[str, ...]], least: float):
     """An Arrow task that returns the notices found in its texts."""
     listed = []
@@ -116,7 +203,10 @@ def scanner(notices: Mapping[str, tuple[str, ...]], least: float):
         member[i, np.searchsorted(known, words)] = 1
 
     def found(codes: np.ndarray, text: np.ndarray) -> Iterator[tuple]:
-        """Text, notice, coverage, first word and length of every match."""
+        """Text, notice, coverage, first word, length and score of every match.
+
+        The score is the number of paired words less those that only one side has.
+        """
         for i, (name, notice) in enumerate(listed):
             width, need = len(notice) * 3 // 2 + 2, least * len(notice)
             sums = np.concatenate([[0], np.cumsum(member[i][codes])])
@@ -135,7 +225,8 @@ def scanner(notices: Mapping[str, tuple[str, ...]], least: float):
                 pairs = aligned(part, terms)
                 if len(pairs) >= need and pairs[0][0] == 0:
                     after = at + pairs[-1][0] + 1
-                    yield text[at], name, len(pairs) / len(terms), at, after - at
+                    score = 3 * len(pairs) - len(terms) - (after - at)
+                    yield int(text[at]), name, len(pairs) / len(terms), at, after - at, score
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -143,10 +234,13 @@ def scanner(notices: Mapping[str, tuple[str, ...]], least: float):
                 words, hashes = bare_words(data, bounds)
                 codes = np.minimum(np.searchsorted(known, hashes), len(known) - 1)
                 codes = np.where(known[codes] == hashes, codes, len(known))
-                hits = list(found(codes, words.text))
+                by_text = defaultdict(list)
+                for hit in found(codes, words.text):
+                    by_text[hit[0]].append(hit)
+                hits = [hit for some in by_text.values() for hit in best_of_each_place(some)]
                 if not hits:
                     continue
-                text, name, coverage, at, size = zip(*hits, strict=True)
+                text, name, coverage, at, size, _ = zip(*hits, strict=True)
                 text = np.array(text)
                 yield pa.RecordBatch.from_arrays([
                     batch.column("doc_id").take(pa.array(row + text)), pa.array(name),
@@ -164,7 +258,8 @@ def license_notices(docs: DataFrame, notices: Mapping[str, tuple[str, ...]] = NO
     with a coverage of ``least`` or more: doc_id, license, coverage, first_word (from 0) and
     n_words of the stretch in the text. Case and punctuation at the ends of words don't matter.
     Only places where enough of the notice's words lie close together are aligned; no match can be
-    elsewhere. Texts without a notice, null ones included, give no row; repeated rows and notices
+    elsewhere. Where several notices match the same words, only the best aligned one gives a row; words
+    that only the text or only the notice has count against it. Texts without a notice, null ones included, give no row; repeated rows and notices
     that stand in a text more than once give a row each.
     """
     docs = named(docs, "doc_id", "text")

@@ -10,7 +10,7 @@ import pytest
 
 from ridelake.llm import perplexity
 from ridelake.llm.language import identify_languages
-from ridelake.llm.licenses import aligned, license_notices
+from ridelake.llm.licenses import NOTICES, aligned, license_notices
 from ridelake.llm.mixing import mixed, repeats, source_targets
 from ridelake.llm.packing import best_fit, packed
 from ridelake.llm.perplexity import (
@@ -230,6 +230,15 @@ def test_license_notices(spark):
     assert license_notices(frame(spark, [])).count() == 0
 
 
+def test_licenses_with_shared_wording_are_told_apart(spark):
+    """Every notice, set into made-up text, gives one row with its own license."""
+    listed = [(name, notice) for name, versions in NOTICES.items() for notice in versions]
+    rows = [row(i, f"{prose(30, i)} {notice} {prose(30, i + 500)}") for i, (_, notice) in enumerate(listed)]
+    got = sorted((r.doc_id, r.license, r.first_word, r.n_words)
+                 for r in license_notices(frame(spark, rows)).collect())
+    assert got == [(i, name, 30, len(notice.split())) for i, (name, notice) in enumerate(listed)]
+
+
 def test_alignment_keeps_order():
     assert aligned([1, 2, 9, 3, 4], [1, 2, 3, 4]) == [(0, 0), (1, 1), (3, 2), (4, 3)]
     pairs = aligned([5, 1, 7, 2, 8, 3], [0, 1, 2, 3, 4])
