@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ridelake.llm import (
@@ -14,8 +14,10 @@ from ridelake.llm import (
     near_duplicates,
     packing,
     perplexity,
+    personal_data,
     repeated_spans,
     sharding,
+    source_audit,
     token_store,
     vector_graph,
 )
@@ -89,3 +91,23 @@ def shard_documents(spark: SparkSession, folder: str) -> DataFrame:
     return sharding.kd_tree_shards(docs, 8).select(
         "doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot",
         F.lit(None).cast("int").alias("grown_shard"))
+
+
+def find_personal_data(spark: SparkSession, folder: str) -> DataFrame:
+    """Counts and places of each document's personal data; a digest covers those in plain form."""
+    found = personal_data.personal_data(read_table(spark, folder, "documents"))
+    plain = F.filter("spans", lambda span: span["plain"])
+
+    def listed(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda span: F.concat_ws(
+            ":", span["kind"], span["start"], span["end"])), ",")
+
+    counts = [F.size(F.filter(plain, lambda span, kind=kind: span["kind"] == kind)).cast("bigint")
+              .alias(f"n_{kind}") for kind in personal_data.KINDS]
+    return found.select("doc_id", *counts, F.sha2(listed(plain), 256).alias("base_sha256"),
+                        listed(F.col("spans")).alias("spans"))
+
+
+def audit_sources(spark: SparkSession, folder: str) -> DataFrame:
+    """How far the sources of each language differ in wording, and by which terms."""
+    return source_audit.source_divergence(read_table(spark, folder, "documents"))
