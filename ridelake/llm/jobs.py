@@ -102,8 +102,10 @@ def find_personal_data(spark: SparkSession, folder: str) -> DataFrame:
         return F.array_join(F.transform(spans, lambda span: F.concat_ws(
             ":", span["kind"], span["start"], span["end"])), ",")
 
-    counts = [F.size(F.filter(plain, lambda span, kind=kind: span["kind"] == kind)).cast("bigint")
-              .alias(f"n_{kind}") for kind in personal_data.KINDS]
+    def counted(kind: str) -> Column:
+        return F.size(F.filter(plain, lambda span: span["kind"] == kind)).cast("bigint").alias(f"n_{kind}")
+
+    counts = [counted(kind) for kind in personal_data.KINDS]
     return found.select("doc_id", *counts, F.sha2(listed(plain), 256).alias("base_sha256"),
                         listed(F.col("spans")).alias("spans"))
 

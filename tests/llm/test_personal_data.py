@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+import hashlib
 import random
 import re
 
 import numpy as np
 import pytest
 
+from ridelake.llm import jobs
 from ridelake.llm.personal_data import (
     CARD,
     EMAIL,
@@ -100,3 +102,16 @@ def test_documents(spark, tagger):
         ("email", "bobby.lee (at) example.org", False)]
     assert not any(got[i] for i in (None, -5, 0, 4, 5, 6, 7, 10, 11)) and set(KINDS) >= {s[0] for v in got.values() for s in v}
     assert personal_data(frame(spark, []), tagger=tagger).count() == 0
+
+
+def test_listed_places_and_digest(spark, tmp_path, monkeypatch, tagger):
+    """The job's digest columns against the patterns."""
+    monkeypatch.setattr(jobs.personal_data, "trained_tagger", lambda pieces: tagger)
+    rows = [row(1, "from 10.0.0.7, é a@b.org and 4111111111111111"), row(2, None), row(3, "8.8.8.8 8.8.4.4")]
+    frame(spark, rows).select("doc_id", "text").write.parquet(f"{tmp_path}/documents.parquet")
+    for got, (doc_id, text, *_) in zip(jobs.find_personal_data(spark, str(tmp_path)).orderBy("doc_id").collect(),
+                                       rows, strict=True):
+        spans = plain_spans(text or "")
+        listed = ",".join(f"{KINDS[kind]}:{start}:{end}" for kind, start, end in spans)
+        assert tuple(got) == (doc_id, *[sum(s[0] == k for s in spans) for k in range(4)],
+                              hashlib.sha256(listed.encode()).hexdigest(), listed)
