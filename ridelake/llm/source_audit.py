@@ -1,27 +1,32 @@
 """Which sources of a language differ in their wording, and by which terms.
 
 A term is a run of ASCII letters and further characters, with A-Z read as a-z. Each task counts its
-terms by text, then only 64-bit digests are shuffled. The least and the greatest text of every digest
-that matters show whether it stands for one term; a digest of several is split by text. Otherwise texts
-join again for the terms that are reported.
+terms by text and stores them; then only 64-bit digests are shuffled to add up the counts. The least and
+the greatest text of every digest that is kept show whether it stands for one term; a digest of several is
+counted again by text. Otherwise texts join again just for the terms that are reported.
 """
 
 from __future__ import annotations
 
+import os
+import uuid
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ridelake.llm.shared import broadcast_if_small, named
 from ridelake.llm.words import slices
+from ridelake.session import checkpoint_root
+from ridelake.sinks.files import remove
 
 #: Counted terms that a task holds before it adds up equal ones, and passes them on if too many are left.
-HELD_TERMS = 1 << 20
-#: Terms of one language that are compared in one task.
-TERMS_A_BUCKET = 1 << 19
+HELD_TERMS = 1 << 21
+#: Counts of one language that are compared in one task.
+ROWS_A_BUCKET = 1 << 20
 #: Shares that a comparison holds at once.
 CELLS = 1 << 20
 SCALE = 1_000_000_000
@@ -99,24 +104,29 @@ def distance(p: Column, q: Column) -> Column:
 def compare_sources(table: pa.Table) -> pa.Table:
     """Adds up the distances of every two sources over one bucket's terms of a language.
 
-    The row without places has every source's name and its share for a term that it lacks; the
-    others have one term each, with the places and shares of the sources that know it.
+    Rows without a digest name every source, with its share for a term that it lacks; the others have
+    the share of a source for a term that it knows.
     """
-    basis = table.filter(pa.compute.is_valid(table["names"])).slice(0, 1)
-    names = basis["names"][0].values
-    rare = basis["shares"].combine_chunks().flatten().to_numpy(zero_copy_only=False).astype(np.int64)
-    terms = table.filter(pa.compute.is_null(table["names"]))
+    basis = table.filter(pc.is_valid(table["source"])).sort_by("place")
+    names, rare = basis["source"].combine_chunks(), basis["share"].to_numpy()
+    terms = table.filter(pc.is_null(table["source"]))
+    digest, place, shares = (terms[c].to_numpy() for c in ("digest", "place", "share"))
+    apart = pc.fill_null(terms["apart"].combine_chunks().dictionary_encode().indices, -1).to_numpy()
+    order = np.lexsort((apart, digest))
+    digest, apart, place, shares = digest[order], apart[order], place[order], shares[order]
+    new = np.ones(len(order), bool)
+    new[1:] = (digest[1:] != digest[:-1]) | (apart[1:] != apart[:-1])
+    firsts, term = np.append(np.flatnonzero(new), len(order)), np.cumsum(new) - 1
     totals = np.zeros((len(names), len(names)), np.int64)
     step = max(CELLS // len(names), 1)
-    for at in range(0, len(terms), step):
-        part = terms.slice(at, step).combine_chunks()
-        places, shares = (part[c].combine_chunks() for c in ("places", "shares"))
-        row = np.repeat(np.arange(len(part)), places.value_lengths().to_numpy())
-        known = np.tile(rare[:, None], (1, len(part)))
-        known[places.flatten().to_numpy(), row] = shares.flatten().to_numpy()
+    for at in range(0, len(firsts) - 1, step):
+        end = min(at + step, len(firsts) - 1)
+        rows = slice(firsts[at], firsts[end])
+        known = np.tile(rare[:, None], (1, end - at))
+        known[place[rows], term[rows] - at] = shares[rows]
         for i in range(1, len(names)):
-            apart = known[:i] - known[i]
-            totals[i, :i] += (apart * apart // (known[:i] + known[i])).sum(axis=1)
+            gap = known[:i] - known[i]
+            totals[i, :i] += (gap * gap // (known[:i] + known[i])).sum(axis=1)
     totals += totals.T
     one, other = np.nonzero(~np.eye(len(names), dtype=bool))
     lang = table["lang"].combine_chunks().take(pa.array(np.zeros(len(one), np.int64)))
@@ -136,61 +146,76 @@ def source_divergence(docs: DataFrame, least_docs: int = 10, top_terms: int = 10
     language has no pairs; an empty table gives no rows. Shares are whole billionths, so the results
     don't depend on the order of rows. ``digest_bits`` narrows the digests.
     """
-    empty = F.lit("")
+    empty, spark = F.lit(""), docs.sparkSession
+    folder = os.path.join(checkpoint_root(spark), f"terms-{uuid.uuid4().hex}")
+
+    def stored(rows: DataFrame, name: str) -> DataFrame:
+        rows.write.parquet(f"{folder}/{name}")
+        return spark.read.parquet(f"{folder}/{name}")
+
     texts = named(docs, "lang", "source", "text").select(
         *[F.coalesce(F.col(c).cast("string"), empty).alias(c) for c in ("lang", "source", "text")])
     digest = F.shiftright(F.xxhash64("term"), 64 - digest_bits) if digest_bits < 64 else F.xxhash64("term")
-    counted = (texts.mapInArrow(count_terms, "lang string, source string, term string, n bigint, docs bigint")
-               .withColumn("digest", digest).checkpoint())
-    frequent = (counted.groupBy("lang", "digest").agg(F.sum("docs").alias("docs"))
-                .where(F.col("docs") >= least_docs).select("lang", "digest").checkpoint())
-    found = counted.join(broadcast_if_small(frequent), ["lang", "digest"], "left_semi")
-    spelled = (found.groupBy("digest").agg(F.min("term").alias("least"), F.max("term").alias("greatest"))
-               .checkpoint())
-    several = spelled.where("least <> greatest").select("digest", F.lit(True).alias("several")).checkpoint()
-    term = ["lang", "digest", "apart"]
-    of_term, of_lang, of_group = (Window.partitionBy(*k) for k in (term, ["lang"], ["lang", "source"]))
-    counts = (found.join(broadcast_if_small(several), "digest", "left")
-              .withColumn("apart", F.when(F.col("several"), F.col("term")).otherwise(empty))
-              .groupBy(*term, "source").agg(F.sum("n").alias("n"), F.sum("docs").alias("docs"))
-              .withColumn("docs", F.sum("docs").over(of_term))
-              .withColumn("lang_n", F.sum("n").over(of_term))
-              .withColumn("first", F.row_number().over(of_term.orderBy("source")) == 1)
-              .where(F.col("docs") >= least_docs).drop("docs").checkpoint())
-    sizes = counts.groupBy("lang", "source").agg(
-        F.sum("n").alias("total"), F.count_if("first").alias("terms"))
-    groups = (texts.select("lang", "source").distinct().join(sizes, ["lang", "source"], "left")
+    counted = stored(texts.mapInArrow(
+        count_terms, "lang string, source string, term string, n bigint, docs bigint"), "counted"
+        ).withColumn("digest", digest)
+
+    def frequent(rows: DataFrame, term: str) -> DataFrame:
+        """Counts by language, term and source of the terms in enough documents."""
+        every = Window.partitionBy("lang", term)
+        return (rows.select("lang", term, "source", "n", "docs").repartition("lang", term)
+                .groupBy("lang", term, "source").agg(F.sum("n").alias("n"), F.sum("docs").alias("docs"))
+                .withColumns({"docs": F.sum("docs").over(every), "lang_n": F.sum("n").over(every)})
+                .where(F.col("docs") >= least_docs).drop("docs"))
+
+    by_digest = stored(frequent(counted, "digest"), "by_digest")
+    kept = broadcast_if_small(by_digest.select("digest").distinct().checkpoint())
+    spelled = stored(counted.join(kept, "digest", "left_semi").select("digest", "term").distinct()
+                     .groupBy("digest").agg(F.min("term").alias("least"), F.max("term").alias("greatest")),
+                     "spelled")
+    several = broadcast_if_small(spelled.where("least <> greatest").select("digest").checkpoint())
+    split = frequent(counted.join(several, "digest", "left_semi"), "term")
+    counts = stored(by_digest.join(several, "digest", "left_anti").withColumn("apart", F.lit(None).cast("string"))
+                    .unionByName(split.select("lang", F.lit(0).cast("bigint").alias("digest"), "source", "n",
+                                              "lang_n", F.col("term").alias("apart"))), "counts")
+
+    of_lang = Window.partitionBy("lang")
+    totals = counts.groupBy("lang", "source").agg(F.sum("n").alias("total"))
+    terms = (counts.select("lang", "digest", "apart").distinct().groupBy("lang")
+             .agg(F.count("*").alias("terms")))
+    groups = (texts.select("lang", "source").distinct().join(totals, ["lang", "source"], "left")
+              .join(terms, "lang", "left")
               .select("lang", "source", F.coalesce("total", F.lit(0)).alias("total"),
-                      F.sum("total").over(of_lang).alias("lang_total"),
-                      F.coalesce(F.sum("terms").over(of_lang), F.lit(0)).alias("terms"),
+                      F.coalesce(F.sum("total").over(of_lang), F.lit(0)).alias("lang_total"),
+                      F.coalesce("terms", F.lit(0)).alias("terms"),
                       (F.row_number().over(of_lang.orderBy("source")) - 1).alias("place")).checkpoint())
     shares = counts.join(broadcast_if_small(groups), ["lang", "source"]).withColumn(
         "share", share(F.col("n"), F.col("total"), F.col("terms")))
 
     usual = share(F.col("lang_n"), F.col("lang_total"), F.col("terms"))
-    best = of_group.orderBy(F.desc("value"))
+    best = Window.partitionBy("lang", "source").orderBy(F.desc("value"))
     leading = (shares.withColumn("usual", usual).where("share > usual")
                .withColumn("value", distance(F.col("share"), F.col("usual")))
-               .withColumn("place", F.rank().over(best)).where(F.col("place") <= top_terms)
-               .join(spelled, "digest")
-               .withColumn("item", F.when(F.col("apart") == "", F.col("least")).otherwise(F.col("apart")))
-               .select("lang", "source", F.lit("term").alias("part"), "item", "value"))
-
-    buckets = 1 + counts.count() // TERMS_A_BUCKET
-    basis = (groups.withColumn("share", F.coalesce(share(F.lit(0), F.col("total"), F.col("terms")), F.lit(0)))
-             .groupBy("lang").agg(F.array_sort(F.collect_list(F.struct("place", "source", "share"))).alias("all"))
-             .select("lang", F.explode(F.sequence(F.lit(0), F.lit(buckets - 1))).alias("bucket"),
-                     F.col("all.source").alias("names"), F.lit(None).cast("array<int>").alias("places"),
-                     F.col("all.share").alias("shares")))
-    known = (shares.groupBy(*term).agg(F.collect_list(F.struct("place", "share")).alias("all"))
-             .select("lang", F.pmod(F.xxhash64("digest", "apart"), F.lit(buckets)).cast("int").alias("bucket"),
-                     F.lit(None).cast("array<string>").alias("names"), F.col("all.place").alias("places"),
-                     F.col("all.share").alias("shares")))
+               .withColumn("at", F.rank().over(best)).where(F.col("at") <= top_terms)
+               .join(spelled, "digest", "left")
+               .select("lang", "source", F.lit("term").alias("part"),
+                       F.coalesce("apart", "least").alias("item"), "value"))
+
+    buckets = 1 + counts.count() // ROWS_A_BUCKET
+    basis = groups.select(
+        "lang", F.explode(F.sequence(F.lit(0), F.lit(buckets - 1))).alias("bucket"),
+        F.lit(None).cast("bigint").alias("digest"), F.lit(None).cast("string").alias("apart"), "place",
+        F.coalesce(share(F.lit(0), F.col("total"), F.col("terms")), F.lit(0)).alias("share"), "source")
+    known = shares.select(
+        "lang", F.pmod(F.xxhash64("digest", "apart"), F.lit(buckets)).cast("int").alias("bucket"),
+        "digest", "apart", "place", "share", F.lit(None).cast("string").alias("source"))
     pairs = (basis.unionByName(known).groupBy("lang", "bucket")
              .applyInArrow(compare_sources, "lang string, source string, item string, value bigint")
              .groupBy("lang", "source", "item").agg(F.sum("value").alias("value"))
              .select("lang", "source", F.lit("pair").alias("part"), "item", "value"))
 
     ranked = Window.partitionBy("lang", "source", "part").orderBy(F.desc("value"), "item")
-    return (pairs.unionByName(leading).withColumn("rank", F.row_number().over(ranked))
-            .where((F.col("part") == "pair") | (F.col("rank") <= top_terms)))
+    result = (pairs.unionByName(leading).withColumn("rank", F.row_number().over(ranked))
+              .where((F.col("part") == "pair") | (F.col("rank") <= top_terms)).checkpoint())
+    remove(spark, folder)
+    return result
