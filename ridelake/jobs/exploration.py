@@ -51,7 +51,7 @@ def sample_trips_by_month(spark: SparkSession, source_dir: str, fraction: float
 
 
 def approx_top_zone_pairs(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The 50 heaviest zone pairs with their trip counts."""
+    """The 50 heaviest zone pairs and all above 1% of trips, with their trip counts."""
     return ex.heavy_zone_pairs(flat_rows(spark, source_dir))
 
 

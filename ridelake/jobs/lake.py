@@ -42,6 +42,11 @@ CLUSTER_KEYS = ["pickup_location_sk", "dropoff_location_sk", "payment_sk"]
 CLUSTER_ROWS_PER_FILE = 2_000_000
 CLUSTER_FILES_PER_MONTH = 16
 
+GOLD_PARTITIONS = {
+    FACT_TABLE: FACT_PARTITIONS, DIM_LOCATION_TABLE: [], DIM_DATETIME_TABLE: [], DIM_PAYMENT_TABLE: [],
+    FLAT_TABLE: FACT_PARTITIONS,
+}
+
 
 class EmptyInput(RuntimeError):
     """No delivered row has a pickup; existing tables are left as they are."""
@@ -81,16 +86,17 @@ def read_silver(spark: SparkSession, location: str) -> DataFrame:
         *SILVER_COLUMN_NAMES)
 
 
-def build_silver_version(spark: SparkSession, source_dir: str) -> str:
+def build_silver_version(spark: SparkSession, source_dir: str, root: str | None = None) -> str:
     """Conform, deduplicate and publish silver; fails before writing when no row has a pickup.
 
-    Returns the folder written, so that later steps of a job read their own version.
+    Returns the folder written, so that later steps of a job read their own version. ``root`` is the
+    lake to write to, by default that of ``source_dir``.
     """
     prepare(spark)
     current = trips.read_current(spark, source_dir)
     legacy = trips.read_legacy(spark, source_dir)
     require_rows(union_by_name([conform_current(current), conform_legacy(legacy)]))
-    return publish_silver(silver_rows(spark, source_dir), lake_root(spark, source_dir))
+    return publish_silver(silver_rows(spark, source_dir), root or lake_root(spark, source_dir))
 
 
 def build_silver(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -105,41 +111,45 @@ def silver_trips(spark: SparkSession, source_dir: str) -> DataFrame:
 
 # ----- gold -------------------------------------------------------------------------------
 
-def publish_gold_from(silver: DataFrame, root: str, cluster: bool = False) -> DataFrame:
-    """Write and register the five gold tables from silver; one row per table published.
+def publish_gold_versions(silver: DataFrame, root: str, cluster: bool = False) -> dict[str, str]:
+    """Write and register the five gold tables from silver; returns each one's version folder.
 
     The five writes are independent Spark jobs and run concurrently, so the small dimension
     jobs share the cluster with the two facts instead of waiting for them. With ``cluster`` the
     star fact is z-ordered on its location and payment keys as it is written, which saves
     rewriting it afterwards.
     """
-    spark = silver.sparkSession
-    layout = None
-    if cluster:
-        files = cluster_files(silver, CLUSTER_ROWS_PER_FILE)
-
-        def layout(df):
-            return clustered(df, CLUSTER_KEYS, FACT_PARTITIONS, files)
-
     plans = [
-        (FACT_TABLE, gold.fact_trips(silver), FACT_PARTITIONS, layout),
-        (DIM_LOCATION_TABLE, gold.dim_location(silver), [], None),
-        (DIM_DATETIME_TABLE, gold.dim_datetime(silver), [], None),
-        (DIM_PAYMENT_TABLE, gold.dim_payment(silver), [], None),
-        (FLAT_TABLE, gold.fact_trips_flat(silver), FACT_PARTITIONS, None),
+        (FACT_TABLE, gold.fact_trips(silver), cluster_layout(silver) if cluster else None),
+        (DIM_LOCATION_TABLE, gold.dim_location(silver), None),
+        (DIM_DATETIME_TABLE, gold.dim_datetime(silver), None),
+        (DIM_PAYMENT_TABLE, gold.dim_payment(silver), None),
+        (FLAT_TABLE, gold.fact_trips_flat(silver), None),
     ]
 
     def write(plan):
-        name, df, parts, lay = plan
-        out = tables.publish(df, root, name, parts, layout=lay)
-        return name, out.count(), ",".join(parts)
+        name, df, layout = plan
+        return name, tables.publish_version(df, root, name, GOLD_PARTITIONS[name], layout=layout)
 
     with ThreadPoolExecutor(max_workers=len(plans)) as pool:
-        rows = list(pool.map(write, plans))
+        return dict(pool.map(write, plans))
+
+
+def publish_gold_from(silver: DataFrame, root: str, cluster: bool = False) -> DataFrame:
+    """``publish_gold_versions``, returning one row per table: name, rows, partition columns."""
+    spark = silver.sparkSession
+    versions = publish_gold_versions(silver, root, cluster)
+    rows = [(name, read_gold(spark, name, location).count(), ",".join(GOLD_PARTITIONS[name]))
+            for name, location in versions.items()]
     return spark.createDataFrame(rows, "table_name string, row_count bigint, "
                                        "partition_columns string")
 
 
+def read_gold(spark: SparkSession, name: str, location: str) -> DataFrame:
+    """The rows of one version of a gold table."""
+    return tables.read_version(spark, location, None, GOLD_PARTITIONS[name])
+
+
 def publish_gold(spark: SparkSession, source_dir: str) -> DataFrame:
     """Build silver, then write and register the five gold tables from the published silver."""
     root = lake_root(spark, source_dir)
@@ -213,13 +223,17 @@ def cluster_files(rows: DataFrame, rows_per_file: int) -> int:
     return max(files_for(total or 0, rows_per_file), CLUSTER_FILES_PER_MONTH * full)
 
 
+def cluster_layout(rows: DataFrame, rows_per_file: int = CLUSTER_ROWS_PER_FILE):
+    """How a star fact over these rows is laid out: z-ordered on its three keys within each month."""
+    files = cluster_files(rows, rows_per_file)
+    return lambda df: clustered(df, CLUSTER_KEYS, FACT_PARTITIONS, files)
+
+
 def cluster_fact(fact: DataFrame, root: str,
                  rows_per_file: int = CLUSTER_ROWS_PER_FILE) -> DataFrame:
     """Rewrite a published star fact z-ordered on its three keys within each month."""
-    files = cluster_files(fact, rows_per_file)
     return tables.publish(fact, root, FACT_TABLE, FACT_PARTITIONS,
-                          layout=lambda df: clustered(df, CLUSTER_KEYS, FACT_PARTITIONS, files)
-                          ).select(*gold.FACT_COLUMNS)
+                          layout=cluster_layout(fact, rows_per_file)).select(*gold.FACT_COLUMNS)
 
 
 def cluster_fact_trips(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -278,10 +292,9 @@ def full_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
 def dimension_key_integrity(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per fact key column of freshly published tables: NULL keys, orphan keys and duplicate
     dimension keys."""
-    root = lake_root(spark, source_dir)
-    publish_gold_from(build_silver(spark, source_dir), root)
+    versions = publish_gold_versions(build_silver(spark, source_dir), lake_root(spark, source_dir))
     return checks.dimension_key_integrity(*[
-        tables.read_current(spark, root, name)
+        read_gold(spark, name, versions[name])
         for name in (FACT_TABLE, DIM_LOCATION_TABLE, DIM_DATETIME_TABLE, DIM_PAYMENT_TABLE)])
 
 

@@ -5,12 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ridelake.contract import (
-    SILVER_COLUMN_NAMES,
-    SILVER_PARTITIONS,
-    SILVER_SCHEMA,
-    SILVER_TABLE,
-)
+from ridelake.contract import SILVER_COLUMN_NAMES, SILVER_PARTITIONS, SILVER_TABLE
 from ridelake.jobs.lake import build_silver_version, read_silver
 from ridelake.plans import redelivery as rd
 from ridelake.session import checkpoint_root, lake_root, prepare
@@ -30,18 +25,18 @@ def redelivery_change_report(spark: SparkSession, source_dir: str) -> DataFrame:
     return rd.change_report(current, redeliveries)
 
 
-def apply_to_published_silver(spark: SparkSession, root: str, current: DataFrame,
-                              legacy: DataFrame, redeliveries: DataFrame,
-                              table: str = SILVER_TABLE,
-                              touched_files: DataFrame | None = None,
-                              location: str | None = None) -> DataFrame:
-    """Rewrite only the silver day partitions whose rows the latest file versions change.
-
-    Only days holding a row of a re-sent file are recomputed; their new rows are checkpointed,
-    compared by fingerprint with the published days, and just the differing days are
-    overwritten. Running it again with no newer version rewrites nothing. ``touched_files``
-    limits the recomputed days to those of some re-sent files (all versions still count).
-    ``location`` is the version to rewrite; by default, the table's current one.
+def update_silver(spark: SparkSession, root: str, current: DataFrame, legacy: DataFrame,
+                  redeliveries: DataFrame, table: str = SILVER_TABLE,
+                  touched_files: DataFrame | None = None,
+                  location: str | None = None) -> tuple[str, list[tuple]]:
+    """Publish silver with the day partitions replaced whose rows the latest file versions change.
+
+    Only days holding a row of a re-sent file are recomputed; their new rows are checkpointed and
+    compared by fingerprint with the published days, and just the differing days are written.
+    Running it again with no newer version writes nothing. ``touched_files`` limits the recomputed
+    days to those of some re-sent files (all versions still count). ``location`` is the version to
+    start from; by default, the table's current one. Returns the new version's folder and its
+    changed days.
     """
     checkpoint_root(spark)
     location = location or tables.current_location(spark, root, table)
@@ -55,21 +50,23 @@ def apply_to_published_silver(spark: SparkSession, root: str, current: DataFrame
     days = days.checkpoint()
     fresh = rd.silver_of_days(current, legacy, redeliveries, days).checkpoint()
     old = published.join(F.broadcast(days), SILVER_PARTITIONS, "left_semi")
-    changed = [tuple(r) for r in rd.changed_days(old, fresh).collect()]
-    if changed:
-        wanted = spark.createDataFrame(changed, "year int, month int, day int")
-        to_write = fresh.join(F.broadcast(wanted), SILVER_PARTITIONS, "left_semi")
-        present = {tuple(r) for r in to_write.select(*SILVER_PARTITIONS).distinct().collect()}
-        if present:
-            tables.overwrite_partitions(to_write.select(*SILVER_COLUMN_NAMES), location,
-                                        SILVER_PARTITIONS)
-        # Days whose every row was withdrawn have nothing to write; empty them explicitly.
-        for day in changed:
-            if day not in present:
-                tables.clear_partition(spark, location, dict(zip(SILVER_PARTITIONS, day)),
-                                       SILVER_SCHEMA)
-        tables.register(spark, table, tables.current_location(spark, root, table), "parquet",
-                        SILVER_PARTITIONS)
+    changed = [tuple(r) for r in rd.changed_partitions(old, fresh, SILVER_PARTITIONS).collect()]
+    return tables.publish_changes(of_partitions(fresh, changed, SILVER_PARTITIONS), changed, location,
+                                  root, table, SILVER_PARTITIONS), changed
+
+
+def of_partitions(rows: DataFrame, wanted: list[tuple], partition_by: list[str]) -> DataFrame:
+    """The rows of the given partitions (read by a table's layout, only their files are opened)."""
+    if not wanted:
+        return rows.where("false")
+    listed = rows.sparkSession.createDataFrame(wanted, ", ".join(f"{c} int" for c in partition_by))
+    return rows.join(F.broadcast(listed), partition_by, "left_semi").select(*rows.columns)
+
+
+def apply_to_published_silver(spark: SparkSession, root: str, current: DataFrame,
+                              legacy: DataFrame, redeliveries: DataFrame, **options) -> DataFrame:
+    """``update_silver``, returning the rows of the version that it ends with."""
+    location, _ = update_silver(spark, root, current, legacy, redeliveries, **options)
     return read_silver(spark, location)
 
 
@@ -87,22 +84,17 @@ def reprocess_published_month(spark: SparkSession, root: str, current: DataFrame
     """Replace one pickup month of the published silver with rows rebuilt from the latest file
     versions; every other partition stays as it is, and days that lose all rows are emptied.
 
-    New rows replace their days first, so a failure never leaves the month without trips.
+    The month's days are published together, so readers see all of them or none.
     """
     checkpoint_root(spark)
     location = location or tables.current_location(spark, root, SILVER_TABLE)
     rows = rd.in_month(rd.applied_silver(current, legacy, redeliveries), year, month)
     rows = rows.select(*SILVER_COLUMN_NAMES).checkpoint()
-    before, after = ({r["day"] for r in df.select("day").distinct().collect()}
-                     for df in (rd.in_month(read_silver(spark, location), year, month), rows))
-    if after:
-        tables.overwrite_partitions(rows, location, SILVER_PARTITIONS)
-    for day in sorted(before - after):
-        tables.clear_partition(spark, location, {"year": year, "month": month, "day": day},
-                               SILVER_SCHEMA)
-    tables.register(spark, SILVER_TABLE, tables.current_location(spark, root, SILVER_TABLE),
-                    "parquet", SILVER_PARTITIONS)
-    return read_silver(spark, location)
+    days = {r["day"] for df in (rd.in_month(read_silver(spark, location), year, month), rows)
+            for r in df.select("day").distinct().collect()}
+    changed = [(year, month, day) for day in sorted(days)]
+    return read_silver(spark, tables.publish_changes(rows, changed, location, root, SILVER_TABLE,
+                                                     SILVER_PARTITIONS))
 
 
 def reprocess_month(spark: SparkSession, source_dir: str, year: int = 2023,

@@ -9,7 +9,9 @@ group grows, so small days are counted exactly and large ones within the sketch'
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+import math
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ridelake.contract import DROPOFF, PICKUP, TRIP_COLUMN_NAMES
@@ -75,19 +77,24 @@ def sample_trips(silver: DataFrame, fraction: float = 0.01, seed: int = 42) -> D
     return silver.where(u < F.lit(fraction))
 
 
-def heavy_zone_pairs(flat: DataFrame, limit: int = 50) -> DataFrame:
-    """The heaviest (pickup, dropoff) pairs with their trip counts.
+def heavy_zone_pairs(flat: DataFrame, limit: int = 50, share: float = 0.01) -> DataFrame:
+    """The heaviest (pickup, dropoff) pairs with their trip counts, and all above a share of trips.
 
     Counts are exact: a partial aggregate per task is bounded by the zone-pair domain (zones
-    squared), so memory does not grow with trips, and every pair above any share of trips is
-    found. Ties are broken by zone IDs so the report is stable.
+    squared), so memory does not grow with trips. Ties are broken by zone IDs so the report is
+    stable. At most ``1 / share`` pairs can lie above the share.
     """
     pairs = (flat.where(F.col("pickup_location_id").isNotNull() &
                         F.col("dropoff_location_id").isNotNull())
              .groupBy("pickup_location_id", "dropoff_location_id")
              .agg(F.count(_one()).alias("trips")))
-    return pairs.orderBy(F.col("trips").desc(), "pickup_location_id",
-                         "dropoff_location_id").limit(limit)
+    heaviest = pairs.orderBy(F.col("trips").desc(), "pickup_location_id", "dropoff_location_id") \
+        .limit(max(limit, math.ceil(1 / share))).withColumn("place", F.row_number().over(
+            Window.orderBy(F.col("trips").desc(), "pickup_location_id", "dropoff_location_id")))
+    total = pairs.agg(F.sum("trips").alias("all_trips"))
+    return (heaviest.crossJoin(F.broadcast(total))
+            .where((F.col("place") <= limit) | (F.col("trips") > share * F.col("all_trips")))
+            .drop("place", "all_trips"))
 
 
 def daily_pickup_zone_sketches(flat: DataFrame, lg_k: int = ZONES_LG_K) -> DataFrame:

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from ridelake.contract import PICKUP, SILVER_COLUMN_NAMES, TRIP_COLUMN_NAMES
 from ridelake.operators.conform import conform
 from ridelake.operators.dimensional import BROADCAST_ROW_LIMIT, has_at_most
+from ridelake.plans.exploration import row_fingerprint
 from ridelake.plans.silver import add_calendar_parts, silver_trips
 
 
@@ -87,23 +88,25 @@ def touched_days(current: DataFrame, redeliveries: DataFrame) -> DataFrame:
                     F.dayofmonth(PICKUP).alias("day")).distinct())
 
 
-def day_fingerprints(silver: DataFrame) -> DataFrame:
-    """Order-independent fingerprint of each day partition's rows: count and hash sums."""
-    cols = [F.col(c) for c in TRIP_COLUMN_NAMES]
-    return silver.groupBy("year", "month", "day").agg(
+def fingerprints(rows: DataFrame, partition_by: list[str]) -> DataFrame:
+    """Order-independent fingerprint of each partition's rows: count and hash sums.
+
+    The place of a NULL counts, so a value that moves to a neighbouring empty column is a change.
+    """
+    row = row_fingerprint([c for c in rows.columns if c not in partition_by])
+    return rows.groupBy(*partition_by).agg(
         F.count(F.lit(1)).alias("rows"),
-        F.sum(F.xxhash64(*cols).cast("decimal(38,0)")).alias("hash_sum"),
-        F.sum(F.hash(*cols).cast("bigint")).alias("hash_mix"))
+        F.sum(row.cast("decimal(38,0)")).alias("hash_sum"),
+        F.sum(F.hash(row).cast("bigint")).alias("hash_mix"))
 
 
-def changed_days(old: DataFrame, new: DataFrame) -> DataFrame:
-    """Days whose rows differ between two silver versions (either side may lack the day)."""
-    a, b = day_fingerprints(old).alias("a"), day_fingerprints(new).alias("b")
-    keys = ["year", "month", "day"]
-    joined = a.join(b, keys, "full_outer")
+def changed_partitions(old: DataFrame, new: DataFrame, partition_by: list[str]) -> DataFrame:
+    """Partitions whose rows differ between two versions of a table (either may lack the partition)."""
+    a, b = fingerprints(old, partition_by).alias("a"), fingerprints(new, partition_by).alias("b")
+    joined = a.join(b, partition_by, "full_outer")
     same = ((F.col("a.rows") == F.col("b.rows")) & (F.col("a.hash_sum") == F.col("b.hash_sum"))
             & (F.col("a.hash_mix") == F.col("b.hash_mix")))
-    return joined.where(~F.coalesce(same, F.lit(False))).select(*keys)
+    return joined.where(~F.coalesce(same, F.lit(False))).select(*partition_by)
 
 
 def in_month(df: DataFrame, year: int, month: int) -> DataFrame:

@@ -45,14 +45,13 @@ def test_apply_and_reprocess_follow_their_definitions(spark, small_dir):
     assert applied.exceptAll(expected).count() == 0 and expected.exceptAll(applied).count() == 0
 
     root = lake_root(spark, small_dir)
-    location = tables.current_location(spark, root, "silver.yellow_taxi")
-    stamps = {p: os.path.getmtime(os.path.join(dp, p))
-              for dp, _, files in os.walk(location) for p in files if p.endswith(".parquet")}
+    def held():
+        table = os.path.join(root, "silver", "yellow_taxi")
+        return {os.path.join(folder, f) for folder, _, found in os.walk(table) for f in found}
+
+    before = held()
     again = jobs.apply_to_published_silver(spark, root, current, legacy, redeliveries)
-    assert again.count() == expected.count()
-    after = {p: os.path.getmtime(os.path.join(dp, p))
-             for dp, _, files in os.walk(location) for p in files if p.endswith(".parquet")}
-    assert after == stamps
+    assert again.count() == expected.count() and held() == before
 
     month = jobs.reprocess_month(spark, small_dir, 2023, 3).select(*SILVER_COLUMN_NAMES)
     base = silver_rows(spark, small_dir)
@@ -94,6 +93,10 @@ def test_withdrawing_every_row_of_a_day_empties_that_day(spark, scratch_dir):
                                     table="t9.silver")
     days = sorted((r["day"], r["total_amount"]) for r in out.collect())
     assert days == [(4, 11.0), (9, 7.0)]
-    location = tables.current_location(spark, scratch_dir, "t9.silver")
-    stale = os.path.join(location, "year=2023", "month=3", "day=3")
-    assert not os.path.exists(stale) or not [f for f in os.listdir(stale) if f.endswith(".parquet")]
+    assert {r["day"] for r in spark.table("t9.silver").select("day").collect()} == {4, 9}
+
+
+def test_a_value_that_moves_to_an_empty_column_is_a_change(spark):
+    rows = spark.createDataFrame([(0.5, None, 1), (None, 2.0, 2)], "extra double, mta_tax double, day int")
+    moved = spark.createDataFrame([(None, 0.5, 1), (None, 2.0, 2)], "extra double, mta_tax double, day int")
+    assert [tuple(r) for r in rd.changed_partitions(rows, moved, ["day"]).collect()] == [(1,)]

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+from datetime import timedelta
 from concurrent.futures import ThreadPoolExecutor
 
 import pytest
@@ -36,15 +37,37 @@ def test_failed_write_leaves_published_table(spark, scratch_dir):
     assert tables.read_current(spark, scratch_dir, "t2.things").count() == 1
 
 
-def test_overwrite_partitions_touches_only_given_partitions(spark, scratch_dir):
+def test_changed_partitions_make_a_version_and_older_ones_expire(spark, scratch_dir):
     rows = spark.createDataFrame([(1, 1), (2, 2), (3, 3)], "v int, p int")
-    tables.publish(rows, scratch_dir, "t3.parts", ["p"])
-    location = tables.current_location(spark, scratch_dir, "t3.parts")
-    before = {d: os.listdir(os.path.join(location, d)) for d in ["p=1", "p=3"]}
-    tables.overwrite_partitions(spark.createDataFrame([(20, 2)], "v int, p int"), location, ["p"])
-    spark.catalog.refreshTable("t3.parts")
-    assert sorted(tuple(r) for r in spark.table("t3.parts").collect()) == [(1, 1), (3, 3), (20, 2)]
-    assert {d: os.listdir(os.path.join(location, d)) for d in ["p=1", "p=3"]} == before
+    first = tables.publish_version(rows, scratch_dir, "t3.parts", ["p"])
+    reader = tables.read_version(spark, first, rows.schema, ["p"])
+    second = tables.publish_changes(spark.createDataFrame([(20, 2)], "v int, p int"), [(2,), (3,)], first,
+                                    scratch_dir, "t3.parts", ["p"])
+    expected = [(1, 1), (20, 2)]
+    for current in (spark.table("t3.parts"), tables.read_current(spark, scratch_dir, "t3.parts"),
+                    tables.read_version(spark, second, rows.schema, ["p"])):
+        assert sorted(tuple(r) for r in current.select("v", "p").collect()) == expected
+    assert [r["v"] for r in spark.table("t3.parts").where("p = 2").collect()] == [20]
+    # A reader that began before keeps its own rows.
+    assert sorted(r["v"] for r in reader.collect()) == [1, 2, 3]
+    assert tables.own_parts(spark, second) == [os.path.join(os.path.basename(second), "p=2")]
+    assert tables.publish_changes(rows, [], second, scratch_dir, "t3.parts", ["p"]) == second
+
+    assert tables.expire_versions(spark, scratch_dir, "t3.parts", timedelta(days=1)) == 0
+    assert sorted(r["v"] for r in reader.collect()) == [1, 2, 3]
+    assert tables.expire_versions(spark, scratch_dir, "t3.parts") == 2
+    assert tables.expire_versions(spark, scratch_dir, "t3.parts") == 0
+    assert sorted(tuple(r) for r in spark.table("t3.parts").select("v", "p").collect()) == expected
+    none = tables.publish_changes(rows.where("false"), [(1,), (2,)], second, scratch_dir, "t3.parts", ["p"])
+    assert tables.read_version(spark, none, rows.schema, ["p"]).count() == spark.table("t3.parts").count() == 0
+
+
+def test_files_being_written_do_not_expire(spark, scratch_dir):
+    tables.publish(spark.range(3), scratch_dir, "t5.things")
+    unfinished = os.path.join(scratch_dir, "t5", "things", "version=abc")
+    spark.range(5).write.parquet(unfinished)
+    assert tables.expire_versions(spark, scratch_dir, "t5.things") == 0
+    assert spark.read.parquet(unfinished).count() == 5
 
 
 def test_clustering_keeps_rows_and_narrows_key_ranges(spark):
