@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ridelake.jobs.common import flat_rows, silver_rows
 from ridelake.plans import analytics as a
+from ridelake.plans import demand, repeats
 from ridelake.plans import quality as q
-from ridelake.session import prepare
+from ridelake.session import checkpoint_root, prepare
 from ridelake.sources import trips
 
 
@@ -129,3 +130,14 @@ def cross_format_duplicates(spark: SparkSession, source_dir: str) -> DataFrame:
 def conflicting_trip_versions(spark: SparkSession, source_dir: str) -> DataFrame:
     """Trips that silver holds more than once with differing details, which reports count twice."""
     return q.conflicting_trip_versions(silver_rows(spark, source_dir))
+
+
+def peak_trips_under_way_by_day(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The most trips under way at once on each day, and when that was reached."""
+    checkpoint_root(spark)
+    return demand.peak_trips_by_day(silver_rows(spark, source_dir))
+
+
+def near_repeat_trips(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Trips that silver probably holds twice, as seconds or cents differ."""
+    return repeats.near_repeats(silver_rows(spark, source_dir))

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,7 +12,7 @@ from ridelake.operators.conform import union_by_name
 from ridelake.operators.dimensional import distinct_over_roles
 from ridelake.operators.graph import stationary_rank
 from ridelake.plans import exploration as ex
-from ridelake.plans import tip_model
+from ridelake.plans import demand, tip_model
 from ridelake.plans.silver import conform_current, conform_legacy
 from ridelake.session import checkpoint_root, prepare
 from ridelake.sources import trips
@@ -94,3 +96,10 @@ def monthly_pickup_zones_from_day_sketches(spark: SparkSession, source_dir: str)
     """Monthly distinct pickup zones from merged per-day sketches (days, trips, estimate)."""
     return ex.monthly_pickup_zones_from_sketches(
         ex.daily_pickup_zone_sketches(flat_rows(spark, source_dir)))
+
+
+def zone_hourly_demand_forecast(spark: SparkSession, source_dir: str,
+                                first_day: dt.date = dt.date(2023, 5, 25)) -> DataFrame:
+    """Each zone's expected and actual pickups in every hour of the week from ``first_day``."""
+    checkpoint_root(spark)
+    return demand.forecast_demand(silver_rows(spark, source_dir), first_day)

@@ -6,7 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ridelake.contract import SILVER_COLUMN_NAMES, SILVER_PARTITIONS, SILVER_TABLE
+from ridelake.jobs.common import silver_rows
 from ridelake.jobs.lake import build_silver_version, read_silver
+from ridelake.plans import history
 from ridelake.plans import redelivery as rd
 from ridelake.session import checkpoint_root, lake_root, prepare
 from ridelake.sinks import tables
@@ -104,3 +106,18 @@ def reprocess_month(spark: SparkSession, source_dir: str, year: int = 2023,
     current, legacy, redeliveries = _inputs(spark, source_dir)
     return reprocess_published_month(spark, lake_root(spark, source_dir), current, legacy,
                                      redeliveries, year, month, location)
+
+
+def trip_version_history(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every delivered trip row with the times between which its file held it."""
+    current, _, redeliveries = _inputs(spark, source_dir)
+    checkpoint_root(spark)
+    return history.version_history(current, redeliveries)
+
+
+def monthly_revenue_restatements(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Trips and revenue of every month before and after each delivery that changed them."""
+    current, legacy, redeliveries = _inputs(spark, source_dir)
+    checkpoint_root(spark)
+    return history.revenue_restatements(history.version_history(current, redeliveries), legacy,
+                                        silver_rows(spark, source_dir))

@@ -23,6 +23,11 @@ def has_at_most(df: DataFrame, rows: int) -> bool:
     return df.limit(rows + 1).count() <= rows
 
 
+def broadcast_if_small(df: DataFrame, rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+    """``df`` marked for broadcast when its row count is proven small; a larger one is shuffled."""
+    return F.broadcast(df) if has_at_most(df, rows) else df
+
+
 def distinct_values(df: DataFrame, col: str, alias: str | None = None) -> DataFrame:
     """Distinct values of one column, NULL included."""
     return df.select(F.col(col).alias(alias or col)).distinct()
