@@ -26,6 +26,9 @@ ORDER, BITS = 5, 6
 HELD_SEQUENCES = 1 << 21
 #: Sequences in a part of the model; a part takes 8 bytes for each in every task.
 PART_SEQUENCES = 1 << 24
+#: Different texts from which on a language's own spread counts, and the least spread of ordinary prose
+#: (the distance between the quartiles of the logarithm of perplexity).
+FEW_TEXTS, LEAST_SPREAD = 30, 0.03
 COUNT_BITS = 63 - ORDER * BITS
 SLOT_BITS = 20
 
@@ -273,7 +276,27 @@ def _repeated_lines(data: np.ndarray, bounds: np.ndarray, words: Words) -> np.nd
     return np.bincount(text[~first], minlength=len(bounds) - 1).astype(np.int64)
 
 
-def quality_rules(docs: DataFrame, lower_width: float = 10.0,
+def perplexity_bands(measured: DataFrame, lower_width: float, upper_width: float) -> DataFrame:
+    """Each language's perplexity band: _lang, lower and upper.
+
+    Every different text counts once, however many copies it has. A language of under FEW_TEXTS
+    texts, or one whose texts differ by less than half as much as those of all languages do on average,
+    takes that average for its spread.
+    """
+    q = F.percentile_approx("surprise", [0.25, 0.75], 10_000)
+    languages = (measured.where("not base_failed").dropDuplicates(["lang", "text_hash"])
+                 .groupBy("lang").agg(q.alias("q"), F.count("surprise").alias("texts"))
+                 .withColumn("spread", F.col("q")[1] - F.col("q")[0]).checkpoint())
+    usual = languages.where(F.col("texts") >= FEW_TEXTS).agg(
+        F.sum(F.col("texts") * F.col("spread")) / F.sum("texts")).first()[0]
+    usual = max(usual or 0.0, LEAST_SPREAD)
+    sure = (F.col("texts") >= FEW_TEXTS) & (F.col("spread") >= usual / 2)
+    spread = F.when(sure, F.col("spread")).otherwise(F.greatest("spread", F.lit(usual)))
+    return languages.select(F.col("lang").alias("_lang"), F.exp(F.col("q")[0] - lower_width * spread).alias("lower"),
+                            F.exp(F.col("q")[1] + upper_width * spread).alias("upper"))
+
+
+def quality_rules(docs: DataFrame, lower_width: float = 8.0,
                   upper_width: float = 3.5) -> DataFrame:
     """Text statistics, perplexity and verdict of every document.
 
@@ -282,8 +305,9 @@ def quality_rules(docs: DataFrame, lower_width: float = 10.0,
     and kept.
     base_failed: under 50 words, or over half of them in three-word runs found twice or more. The
     other documents of a language set its band: the quartiles of the logarithm of their perplexity,
-    widened by ``lower_width`` and ``upper_width`` times the distance between them. Short texts with
-    well-known lines lie far below the others, junk lies above. kept: not base_failed, and within the
+    widened by ``lower_width`` and ``upper_width`` times the distance between them (see
+    ``perplexity_bands``). Endlessly predictable wording lies below, junk above. A text whose copies
+    make up most of the corpus is as predictable. kept: not base_failed, and within the
     band. A null lang is a language
     of its own. A null, empty or blank text has no words and fails; perplexity is null under five
     bytes and without letters or digits. Equal rows get equal results; an empty table gives an empty one.
@@ -300,12 +324,7 @@ def quality_rules(docs: DataFrame, lower_width: float = 10.0,
                               & (F.col("text_hash") == F.col("_hash")), "left")
                 .withColumn("base_failed", F.expr("n_words < 50 or 100 * n_repeat_words > 50 * n_words"))
                 .checkpoint())
-    quartiles = F.percentile_approx("surprise", [0.25, 0.75], 10_000)
-    spread = F.col("q")[1] - F.col("q")[0]
-    bands = (measured.where("not base_failed").groupBy(F.col("lang").alias("_lang"))
-             .agg(quartiles.alias("q"))
-             .select("_lang", F.exp(F.col("q")[0] - lower_width * spread).alias("lower"),
-                     F.exp(F.col("q")[1] + upper_width * spread).alias("upper")).checkpoint())
+    bands = perplexity_bands(measured, lower_width, upper_width).checkpoint()
     perplexity = F.exp("surprise")
     return (measured.join(broadcast_if_small(bands), F.col("lang").eqNullSafe(F.col("_lang")), "left")
             .select("doc_id", "lang", *MEASURES, "base_failed", perplexity.alias("perplexity"), "lower", "upper",

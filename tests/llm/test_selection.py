@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import random
 from collections import Counter, defaultdict
 
 import numpy as np
@@ -55,6 +56,23 @@ def test_unlike_text_lies_outside_the_band(spark):
     assert not kept.pop(99) and all(kept.values())
 
 
+def test_copies_and_rare_languages_do_not_narrow_the_band(spark):
+    rows = [row(i, prose(200, 1)) for i in range(80)] + [row(100 + i, prose(120 + 9 * i, 50 + i)) for i in range(20)]
+    rows += [row(200 + i, prose(150, 90 + i), lang="xx") for i in range(3)]
+    assert all(r.kept for r in quality_rules(frame(spark, rows)).collect() if r.doc_id >= 80)
+
+
+def test_predictable_wording_lies_below_the_band(spark):
+    """A few short words in ever new order, made up for the test, pass the text statistics."""
+    pick = random.Random(4)
+    few = prose(60, 3).lower().replace(".", "").split()[:14]
+    rows = [row(i, prose(200, i)) for i in range(300)]
+    rows += [row(1000 + i, " ".join(pick.choice(few) for _ in range(150))) for i in range(12)]
+    got = {r.doc_id: r for r in quality_rules(frame(spark, rows)).collect()}
+    assert all(r.kept == (doc_id < 1000) for doc_id, r in got.items())
+    assert all(not r.base_failed and r.perplexity < r.lower for doc_id, r in got.items() if doc_id >= 1000)
+
+
 def test_common_junk_lies_outside_the_band(spark):
     """Signs after every word, made up for the test, in so many texts that the model knows them."""
     rows = [row(i, prose(60 + i, i)) for i in range(100)]
