@@ -18,24 +18,29 @@ from ridelake.contract import (
     FACT_TABLE,
     FLAT_TABLE,
     PICKUP,
+    SILVER_COLUMN_NAMES,
     SILVER_PARTITIONS,
     SILVER_TABLE,
+    TRIP_COLUMN_NAMES,
 )
 from ridelake.jobs.lake import (
     GOLD_PARTITIONS,
     build_silver_version,
     cluster_layout,
     publish_gold_versions,
+    publish_silver,
     read_gold,
     read_silver,
 )
+from ridelake.jobs.landing import DEFAULT_MONTHS, landed_copies
 from ridelake.jobs.redelivery import of_partitions, update_silver
 from ridelake.operators.dimensional import BROADCAST_ROW_LIMIT, distinct_over_roles, has_at_most
 from ridelake.plans import gold
 from ridelake.plans import redelivery as rd
+from ridelake.plans.silver import clean
 from ridelake.session import checkpoint_root, lake_root, prepare
 from ridelake.sinks import tables
-from ridelake.sources import trips
+from ridelake.sources import landing, trips
 
 FACTS = {FACT_TABLE: gold.fact_trips, FLAT_TABLE: gold.fact_trips_flat}
 # Each dimension's plan, the silver columns whose values it lists, and its own column for them.
@@ -157,3 +162,71 @@ def expire_table_versions(spark: SparkSession, source_dir: str,
     return spark.createDataFrame(
         [(name, rows_of(spark, name, done[name][0]), removed[name]) for name in TABLES],
         "table_name string, row_count bigint, removed_files bigint")
+
+
+LOADS_TABLE = "silver.month_loads"
+LOAD_PARTITIONS = ["load_month", *SILVER_PARTITIONS]
+
+
+def load_month(root: str, listing: DataFrame, year: int, month: int,
+               versions: dict[str, str]) -> tuple[dict[str, str], tuple]:
+    """Load one month's delivered files into a lake, or load them again.
+
+    ``versions`` are the lake's tables so far, none before the first month. The month's distinct rows are
+    kept in a table of their own, by the month they were delivered for and their pickup day. Silver
+    then takes the days that changed from all months' loads, so a month loaded again replaces just what
+    it brought before. A month without files fails before any table is touched. Returns the tables and
+    (year, month, files loaded, files rejected, silver rows gained, silver rows).
+    """
+    spark = listing.sparkSession
+    bronze = os.path.join(root, "bronze")
+    with landing.arrow_batches_of_few_files(spark):
+        ledger = landing.land_files(listing, [(year, month)], bronze).checkpoint()
+    copies = landed_copies(spark, bronze, ledger)
+    rows, rejected = landing.read_landed(copies)
+    landing.require_accepted(copies, rejected)
+    code = year * 100 + month
+    loaded = clean(rows.drop("path")).withColumn("load_month", F.lit(code)).checkpoint()
+
+    if not versions:
+        loads = tables.publish_version(loaded, root, LOADS_TABLE, LOAD_PARTITIONS)
+        silver = publish_silver(loaded.drop("load_month"), root)
+        done = publish_gold_versions(read_silver(spark, silver), root, cluster=True)
+        gained = total = rows_of(spark, SILVER_TABLE, silver)
+    else:
+        def held(location: str) -> DataFrame:
+            return tables.read_version(spark, location, loaded.schema, LOAD_PARTITIONS)
+
+        before = held(versions[LOADS_TABLE]).where(F.col("load_month") == code).select(*loaded.columns)
+        changed = [tuple(r) for r in rd.changed_partitions(before, loaded, LOAD_PARTITIONS).collect()]
+        loads = tables.publish_changes(of_partitions(loaded, changed, LOAD_PARTITIONS), changed,
+                                       versions[LOADS_TABLE], root, LOADS_TABLE, LOAD_PARTITIONS)
+        days = sorted({part[1:] for part in changed})
+        fresh = (of_partitions(held(loads), days, SILVER_PARTITIONS).dropDuplicates(TRIP_COLUMN_NAMES)
+                 .select(*SILVER_COLUMN_NAMES).checkpoint())
+        old = read_silver(spark, versions[SILVER_TABLE])
+        days = [tuple(r) for r in rd.changed_partitions(
+            of_partitions(old, days, SILVER_PARTITIONS), fresh, SILVER_PARTITIONS).collect()]
+        silver = tables.publish_changes(of_partitions(fresh, days, SILVER_PARTITIONS), days,
+                                        versions[SILVER_TABLE], root, SILVER_TABLE, SILVER_PARTITIONS)
+        gold_now = update_gold(root, versions, versions[SILVER_TABLE], silver, days)
+        done = {name: location for name, (location, _) in gold_now.items()}
+        total = rows_of(spark, SILVER_TABLE, silver)
+        gained = total - old.count()
+    files, bad = copies.count(), rejected.select("path").distinct().count()
+    return ({LOADS_TABLE: loads, SILVER_TABLE: silver} | done,
+            (year, month, files - bad, bad, gained, total))
+
+
+def load_lake_month_by_month(spark: SparkSession, source_dir: str,
+                             months: list[tuple[int, int]] = DEFAULT_MONTHS) -> DataFrame:
+    """Fill an empty lake with one delivered month after the other; one row per month loaded."""
+    prepare(spark)
+    checkpoint_root(spark)
+    root = os.path.join(lake_root(spark, source_dir), "monthly")
+    listing, versions, done = trips.read_landing_listing(spark, source_dir), {}, []
+    for year, month in months:
+        versions, row = load_month(root, listing, year, month, versions)
+        done.append(row)
+    return spark.createDataFrame(done, "year int, month int, files_loaded bigint, files_rejected bigint, "
+                                       "rows_added bigint, silver_rows bigint")

@@ -9,9 +9,11 @@ import re
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from ridelake.contract import TRIP_COLUMNS
 from ridelake.jobs import landing as jobs
+from ridelake.plans.silver import clean
 from ridelake.sources import landing
 
 NUMBER = re.compile(r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$")
@@ -127,6 +129,23 @@ def test_landing_refresh_with_a_missing_month_leaves_silver(spark):
     assert spark.table("silver.yellow_taxi").count() == before
 
 
+def test_landing_refresh_builds_silver_from_the_landed_copies_alone(spark, scratch_dir):
+    """A temporary file and another month's file, both readable, add nothing."""
+    small = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    listing = spark.read.parquet(os.path.join(small, "raw_files.parquet"))
+    content = listing.where("path LIKE '%yellow_tripdata_2023-04%'").limit(1)
+    extra = [content.withColumn("path", F.lit(f"yellow_taxi/2023/01/{name}.parquet"))
+             for name in ("_yellow_tripdata_2023-01_x", "yellow_tripdata_2022-12_x")]
+    wanted = listing.where("path RLIKE '/yellow_tripdata_2023-01[^/]*[.]parquet$'")
+    (wanted.unionByName(extra[0]).unionByName(extra[1]).write.parquet(os.path.join(scratch_dir, "raw_files.parquet")))
+    counts = {r[0]: r[1] for r in jobs.full_refresh_from_landing(spark, scratch_dir, [(2023, 1)]).collect()}
+    rows, _ = landing.read_landed(wanted)
+    expected = clean(rows.drop("path"))
+    published = spark.table("silver.yellow_taxi").select(*expected.columns)
+    assert counts["silver.yellow_taxi"] == expected.count() > 0
+    assert published.exceptAll(expected).count() == expected.exceptAll(published).count() == 0
+
+
 def test_landing_twice_replaces_copies_with_the_same_bytes(spark, scratch_dir):
     small = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
     listing = spark.read.parquet(os.path.join(small, "raw_files.parquet"))

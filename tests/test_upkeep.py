@@ -7,7 +7,7 @@ import os
 from pyspark.sql import functions as F
 
 from ridelake.contract import DIM_DATETIME_TABLE, FACT_TABLE, FLAT_TABLE, SILVER_TABLE
-from ridelake.jobs import lake, redelivery, upkeep
+from ridelake.jobs import lake, landing, redelivery, upkeep
 from ridelake.plans import gold
 from ridelake.plans import redelivery as rd
 from ridelake.sinks import tables
@@ -69,3 +69,34 @@ def test_dimension_loses_and_gains_values(spark, scratch_dir):
     after, changed = upkeep.update_dimension(scratch_dir, DIM_DATETIME_TABLE, at, rest.unionByName(new), old, new)
     assert changed == 1 and same(gold.dim_datetime(rest.unionByName(new)), lake.read_gold(spark, DIM_DATETIME_TABLE, after))
     assert upkeep.update_dimension(scratch_dir, DIM_DATETIME_TABLE, after, rest.unionByName(new), new, new) == (after, 0)
+
+
+def test_months_loaded_one_by_one_equal_a_full_refresh(spark, scratch_dir):
+    folder = os.path.join(os.environ["TEST_DATA_DIR"], "odd")
+    listing = spark.read.parquet(f"{folder}/raw_files.parquet")
+    spark.sparkContext.setCheckpointDir(spark.conf.get("spark.checkpoint.dir"))
+    versions, total = {}, 0
+    for month in (1, 2, 5):
+        versions, (_, _, loaded, rejected, gained, rows) = upkeep.load_month(scratch_dir, listing, 2023, month, versions)
+        assert loaded > 0 and rows == total + gained
+        total = rows
+    landing.full_refresh_from_landing(spark, folder, [(2023, 1), (2023, 2), (2023, 5)])
+    for name in upkeep.TABLES:
+        assert same(spark.table(name), tables.read_version(spark, versions[name], None)), name
+
+    held = files_of(os.path.join(scratch_dir, "silver")) | files_of(os.path.join(scratch_dir, "gold"))
+    again, (*_, gained, rows) = upkeep.load_month(scratch_dir, listing, 2023, 1, versions)
+    assert (again, gained, rows) == (versions, 0, total)
+    assert held == files_of(os.path.join(scratch_dir, "silver")) | files_of(os.path.join(scratch_dir, "gold"))
+
+    # January's files now hold what February's did.
+    name = F.element_at(F.split("path", "/"), -1)
+    february = listing.where(name.startswith("yellow_tripdata_2023-02")).limit(1).select("content").first()[0]
+    changed = listing.withColumn("content", F.when(name.startswith("yellow_tripdata_2023-01"), F.lit(february))
+                                 .otherwise(F.col("content"))).withColumn("length", F.length("content").cast("bigint"))
+    after, row = upkeep.load_month(scratch_dir, changed, 2023, 1, versions)
+    expected, _ = {}, None
+    for month in (2, 5):
+        expected, want = upkeep.load_month(os.path.join(scratch_dir, "other"), listing, 2023, month, expected)
+    assert row[-1] == want[-1]
+    assert same(lake.read_silver(spark, after["silver.yellow_taxi"]), lake.read_silver(spark, expected["silver.yellow_taxi"]))
