@@ -12,7 +12,7 @@ from ridelake.operators.conform import union_by_name
 from ridelake.operators.dimensional import distinct_over_roles
 from ridelake.operators.graph import stationary_rank
 from ridelake.plans import exploration as ex
-from ridelake.plans import demand, tip_model
+from ridelake.plans import demand, patterns, routes, tip_model
 from ridelake.plans.silver import conform_current, conform_legacy
 from ridelake.session import checkpoint_root, prepare
 from ridelake.sources import trips
@@ -103,3 +103,15 @@ def zone_hourly_demand_forecast(spark: SparkSession, source_dir: str,
     """Each zone's expected and actual pickups in every hour of the week from ``first_day``."""
     checkpoint_root(spark)
     return demand.forecast_demand(silver_rows(spark, source_dir), first_day)
+
+
+def refund_patterns(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Combinations of trip attributes that are frequent among refunds, with their lift."""
+    checkpoint_root(spark)
+    return patterns.refund_patterns(silver_rows(spark, source_dir))
+
+
+def fastest_zone_routes(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The least typical travel time between every two zones, by any number of legs."""
+    checkpoint_root(spark)
+    return routes.fastest_routes(routes.typical_legs(flat_rows(spark, source_dir)).checkpoint())

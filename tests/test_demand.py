@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import heapq
 import math
 import os
 
@@ -10,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from ridelake.jobs import analytics, exploration
-from ridelake.plans import demand, repeats
+from ridelake.plans import demand, patterns, repeats
 from ridelake.plans.exploration import heavy_zone_pairs
 from ridelake.plans.silver import silver_trips, with_silver
 from tests.helpers import assert_same_rows, duck_rows
@@ -77,3 +78,35 @@ def test_all_pairs_above_one_percent_are_listed(spark):
     got = heavy_zone_pairs(flat.unionByName(rare)).collect()
     assert {(r[0], r[2]) for r in got} == {(z, 10) for z in range(60)}
     assert len(heavy_zone_pairs(rare).collect()) == 40 and heavy_zone_pairs(rare.where("false")).count() == 0
+
+
+def test_refund_patterns_match_a_cube(spark, small_dir):
+    assert_same_rows(exploration.refund_patterns(spark, small_dir),
+                     duck_rows(small_dir, with_silver(patterns.REFUND_PATTERNS_SQL)))
+
+
+def test_no_refunds_give_no_patterns(spark):
+    trips = exploration.silver_rows(spark, os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001"))
+    assert patterns.refund_patterns(trips.where("total_amount > 0").limit(50)).count() == 0
+
+
+def test_routes_match_a_plain_search(spark, small_dir):
+    legs = {(a, b): (s, 1) for a, b, s in duck_rows(small_dir, with_silver("""
+        SELECT pulocationid, dolocationid, median(s) FROM (
+          SELECT *, CAST(floor(epoch(tpep_dropoff_datetime)) - floor(epoch(tpep_pickup_datetime)) AS BIGINT) AS s FROM silver) t
+        WHERE s > 0 AND pulocationid <> dolocationid AND pulocationid NOT IN (264, 265) AND dolocationid NOT IN (264, 265)
+        GROUP BY 1, 2""")).rows}
+    after = {}
+    for (a, b), (seconds, _) in legs.items():
+        after.setdefault(a, []).append((b, seconds))
+    expected = set()
+    for start in after:
+        best, heap = {}, [(0.0, 0, start)]
+        while heap:
+            seconds, n, at = heapq.heappop(heap)
+            if at not in best:
+                best[at] = (seconds, n)
+                for to, more in after.get(at, []):
+                    heapq.heappush(heap, (seconds + more, n + 1, to))
+        expected |= {(start, to, s, n, legs.get((start, to), (None,))[0]) for to, (s, n) in best.items() if to != start}
+    assert {tuple(r) for r in exploration.fastest_zone_routes(spark, small_dir).collect()} == expected
