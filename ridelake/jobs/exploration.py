@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ridelake.jobs.common import flat_rows, silver_rows
+from ridelake.operators.communities import communities
 from ridelake.operators.conform import union_by_name
 from ridelake.operators.dimensional import distinct_over_roles
 from ridelake.operators.graph import stationary_rank
@@ -115,3 +116,16 @@ def fastest_zone_routes(spark: SparkSession, source_dir: str) -> DataFrame:
     """The least typical travel time between every two zones, by any number of legs."""
     checkpoint_root(spark)
     return routes.fastest_routes(routes.typical_legs(flat_rows(spark, source_dir)).checkpoint())
+
+
+def zone_communities(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each zone's community: areas whose zones exchange more trips than chance would give.
+
+    Trips from or to an unknown zone are left out. A community is named by its smallest zone.
+    """
+    checkpoint_root(spark)
+    ends = [F.col("pickup_location_id").alias("src"), F.col("dropoff_location_id").alias("dst")]
+    flows = (flat_rows(spark, source_dir).select(*ends).where(
+        ~F.col("src").isin(routes.UNKNOWN_ZONES) & ~F.col("dst").isin(routes.UNKNOWN_ZONES))
+        .groupBy("src", "dst").agg(F.count(F.lit(1)).alias("weight")))
+    return communities(flows).select(F.col("id").alias("location_id"), "community")

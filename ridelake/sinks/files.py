@@ -2,9 +2,13 @@
 
 from __future__ import annotations
 
+import os
+import uuid
 from dataclasses import dataclass
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+
+from ridelake.session import checkpoint_root
 
 
 @dataclass(frozen=True)
@@ -34,3 +38,15 @@ def remove(spark: SparkSession, path: str) -> bool:
     """Delete a file, or a folder with all it holds; False if it is gone already."""
     system, at = _open(spark, path)
     return system.delete(at, True)
+
+
+def stored(df: DataFrame) -> DataFrame:
+    """The rows written below the shared checkpoint folder and read back.
+
+    Like a checkpoint this cuts lineage, but Spark then also knows the true size. Use it in long loops:
+    joined checkpoints multiply their estimated sizes in every step.
+    """
+    spark = df.sparkSession
+    path = os.path.join(checkpoint_root(spark), f"step-{uuid.uuid4().hex}")
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)

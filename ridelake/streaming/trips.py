@@ -5,7 +5,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ridelake.contract import PICKUP, SILVER_COLUMN_NAMES, SILVER_PARTITIONS
@@ -55,24 +55,80 @@ def hourly_zone_counts(conformed_stream: DataFrame, store: str, checkpoint: str)
               .agg(F.count(F.lit(1)).alias("trips")))
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        updates = batch.withColumn("window_day", F.to_date("window_start")).checkpoint()
-        old = read_or_none(spark, store)
-        merged = updates
-        if old is not None:
-            days = updates.select("window_day").distinct()
-            kept = (old.join(F.broadcast(days), "window_day", "left_semi")
-                    .join(updates.select("window_start", "pulocationid"),
-                          [old["window_start"] == updates["window_start"],
-                           old["pulocationid"].eqNullSafe(updates["pulocationid"])], "left_anti"))
-            merged = updates.unionByName(kept.select(*updates.columns)).checkpoint()
-        (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("window_day").parquet(store))
+        upsert_days(batch.withColumn("window_day", F.to_date("window_start")), store, "window_day",
+                    ["window_start", "pulocationid"])
 
     with stateful_settings(conformed_stream.sparkSession):
         run_available(counts.writeStream.outputMode("update").foreachBatch(upsert), checkpoint)
 
 
+def upsert_days(updates: DataFrame, store: str, day: str, keys: list[str]) -> None:
+    """Replace or add rows by key in a store partitioned by day; only the updates' days are rewritten."""
+    spark = updates.sparkSession
+    updates = updates.checkpoint()
+    old = read_or_none(spark, store)
+    merged = updates
+    if old is not None:
+        days = updates.select(day).distinct()
+        kept = (old.join(F.broadcast(days), day, "left_semi")
+                .join(updates.select(*keys), [old[k].eqNullSafe(updates[k]) for k in keys], "left_anti"))
+        merged = updates.unionByName(kept.select(*updates.columns)).checkpoint()
+    (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy(day).parquet(store))
+
+
+def joined_sessions(parts: DataFrame, keys: list[str], gap_seconds: int) -> DataFrame:
+    """Joins parts of sessions that follow each other by at most the gap, within equal keys.
+
+    ``parts`` has session_start, session_end and trips; a part may be a single pickup. NULL keys are equal.
+    """
+    order = Window.partitionBy(*keys).orderBy("session_start", "session_end")
+    ended = F.max(F.unix_micros("session_end")).over(order.rowsBetween(Window.unboundedPreceding, -1))
+    begins = F.coalesce(F.unix_micros("session_start") - ended > gap_seconds * 1_000_000, F.lit(True))
+    return (parts.withColumn("begins", begins.cast("int")).withColumn("nth", F.sum("begins").over(order))
+            .groupBy(*keys, "nth").agg(F.min("session_start").alias("session_start"),
+                                       F.max("session_end").alias("session_end"), F.sum("trips").alias("trips"))
+            .drop("nth"))
+
+
+def zone_pickup_sessions(conformed_stream: DataFrame, store: str, checkpoint: str,
+                         gap_seconds: int = 600) -> None:
+    """Keep each zone's unbroken runs of pickups current, whatever the order in which rows arrive.
+
+    Pickups of one zone within one slot as long as the gap always belong together, so the stream's state
+    holds only first, last and number of pickups for each zone and slot, without a watermark. A batch
+    replaces the slots it touched, and then the sessions of their days, which joins sessions that a late row
+    connects. Totals are absolute, so a replayed batch writes the same. A session over midnight is
+    stored in a part for each day; ``read_sessions`` joins them.
+    """
+    slots_store, sessions_store = os.path.join(store, "slots"), os.path.join(store, "sessions")
+    day = F.to_date(PICKUP).alias("day")
+    slot = F.floor(F.unix_micros(PICKUP) / (gap_seconds * 1_000_000)).alias("slot")
+    slots = (conformed_stream.where(F.col(PICKUP).isNotNull()).groupBy(day, "pulocationid", slot)
+             .agg(F.min(PICKUP).alias("session_start"), F.max(PICKUP).alias("session_end"),
+                  F.count(F.lit(1)).alias("trips")))
+
+    def upsert(batch: DataFrame, batch_id: int) -> None:
+        touched = batch.checkpoint()
+        if touched.isEmpty():
+            return
+        upsert_days(touched, slots_store, "day", ["day", "pulocationid", "slot"])
+        days = F.broadcast(touched.select("day").distinct())
+        parts = batch.sparkSession.read.parquet(slots_store).join(days, "day", "left_semi")
+        (joined_sessions(parts, ["day", "pulocationid"], gap_seconds)
+         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy("day").parquet(sessions_store))
+
+    with stateful_settings(conformed_stream.sparkSession):
+        run_available(slots.writeStream.outputMode("update").foreachBatch(upsert), checkpoint)
+
+
+def read_sessions(spark: SparkSession, store: str, gap_seconds: int = 600) -> DataFrame | None:
+    """The sessions kept by ``zone_pickup_sessions``, whole over midnight; None before the first row."""
+    parts = read_or_none(spark, os.path.join(store, "sessions"))
+    return None if parts is None else joined_sessions(parts, ["pulocationid"], gap_seconds)
+
+
 def monthly_revenue_upsert(conformed_stream: DataFrame, trip_store: str, table_root: str,
                            name: str, checkpoint: str) -> None:
     """Upsert trips and revenue per pickup month as rows arrive, counting repeats once.
@@ -182,3 +238,19 @@ HOURLY_ZONE_COUNTS_SQL = _hourly_zone_counts_sql()
 MONTHLY_REVENUE_SQL = """
 SELECT year, month, CAST(count(*) AS BIGINT) AS trips, sum(total_amount) AS revenue
 FROM silver GROUP BY 1, 2"""
+
+
+def _pickup_sessions_sql() -> str:
+    from ridelake.plans.silver import CONFORMED_CURRENT_SQL
+    return f"""
+WITH pickups AS (SELECT pulocationid, tpep_pickup_datetime AS pickup FROM ({CONFORMED_CURRENT_SQL}) c
+                 WHERE tpep_pickup_datetime IS NOT NULL),
+     marked AS (SELECT *, coalesce(epoch_us(pickup) - epoch_us(lag(pickup) OVER w) > 600000000, true) AS begins
+                FROM pickups WINDOW w AS (PARTITION BY pulocationid ORDER BY pickup)),
+     numbered AS (SELECT *, count(*) FILTER (begins) OVER (
+                    PARTITION BY pulocationid ORDER BY pickup RANGE UNBOUNDED PRECEDING) AS nth FROM marked)
+SELECT pulocationid, min(pickup) AS session_start, max(pickup) AS session_end, CAST(count(*) AS BIGINT) AS trips
+FROM numbered GROUP BY pulocationid, nth"""
+
+
+PICKUP_SESSIONS_SQL = _pickup_sessions_sql()

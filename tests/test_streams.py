@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 
 import pyarrow as pa
@@ -14,6 +15,7 @@ from ridelake.operators.conform import conform
 from ridelake.streaming import trips as trip_streams
 from ridelake.streaming.common import stream_files
 from ridelake.plans.silver import silver_trips
+from tests.helpers import assert_same_rows, duck_rows
 
 
 def _split(source_dir: str, table: str, target: str, parts: int) -> list[str]:
@@ -69,6 +71,44 @@ def test_hourly_zone_counts_stream_matches_batch(spark, scratch_dir, small_dir):
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
 
 
+def test_pickup_sessions_whatever_the_arrival(spark, scratch_dir, small_dir):
+    """Rows in four shuffled files, with a restart after two, give the sessions of all rows at once."""
+    src, staged = os.path.join(scratch_dir, "arriving"), os.path.join(scratch_dir, "staged")
+    parts = _split(small_dir, "trip_records", staged, 4)
+    os.makedirs(src)
+    store = os.path.join(scratch_dir, "sessions")
+    for some in (parts[:2], parts[2:]):
+        for p in some:
+            os.rename(p, os.path.join(src, os.path.basename(p)))
+        trip_streams.zone_pickup_sessions(
+            conform(stream_files(spark, src, "*.parquet", max_files_per_trigger=1)), store,
+            os.path.join(scratch_dir, "progress"))
+    assert_same_rows(trip_streams.read_sessions(spark, store).select(
+        "pulocationid", "session_start", "session_end", "trips"),
+        duck_rows(small_dir, trip_streams.PICKUP_SESSIONS_SQL))
+
+
+def test_a_late_pickup_joins_two_sessions(spark, scratch_dir):
+    """Made-up pickups around midnight: gaps of ten minutes join, a microsecond more does not."""
+    at = dt.datetime(2023, 3, 1, 23, 50)
+    minute, us = dt.timedelta(minutes=1), dt.timedelta(microseconds=1)
+    src, store = os.path.join(scratch_dir, "arriving"), os.path.join(scratch_dir, "sessions")
+
+    def arrive(times):
+        spark.createDataFrame([(1, t) for t in times], "PULocationID bigint, tpep_pickup_datetime timestamp") \
+            .coalesce(1).write.mode("append").parquet(src)
+        trip_streams.zone_pickup_sessions(conform(stream_files(spark, src, "*.parquet")), store,
+                                          os.path.join(scratch_dir, "progress"))
+        return sorted((r.session_start, r.session_end, r.trips)
+                      for r in trip_streams.read_sessions(spark, store).collect())
+
+    assert trip_streams.read_sessions(spark, store) is None
+    assert arrive([at, at + 20 * minute, at + 30 * minute + us]) == [
+        (at, at, 1), (at + 20 * minute, at + 20 * minute, 1), (at + 30 * minute + us, at + 30 * minute + us, 1)]
+    assert arrive([at + 10 * minute, None]) == [
+        (at, at + 20 * minute, 3), (at + 30 * minute + us, at + 30 * minute + us, 1)]
+
+
 def test_monthly_upsert_counts_repeats_once(spark, scratch_dir, small_dir):
     src = os.path.join(scratch_dir, "arriving")
     _split(small_dir, "trip_records", src, 3)
