@@ -8,6 +8,7 @@ so of the notices that match one place only the best aligned counts.
 
 from __future__ import annotations
 
+import re
 from bisect import bisect_left
 from collections import Counter, defaultdict
 from collections.abc import Iterator, Mapping
@@ -51,10 +52,35 @@ _ISC_START = (
     "in all copies.")
 
 
-def _gnu(kind: str, version: str) -> tuple[str, ...]:
+_CREATIVE_COMMONS = {
+    "BY": "Attribution",
+    "BY-SA": "Attribution-ShareAlike",
+    "BY-ND": "Attribution-NoDerivatives",
+    "BY-NC": "Attribution-NonCommercial",
+    "BY-NC-SA": "Attribution-NonCommercial-ShareAlike",
+    "BY-NC-ND": "Attribution-NonCommercial-NoDerivatives",
+}
+
+
+def _under(*names: str) -> tuple[str, ...]:
+    """Short notices that name a license, for names that could also stand for something else."""
+    return tuple(f"{verb} under {name}" for verb in ("licensed", "released", "distributed") for name in names)
+
+
+def _spdx(*identifiers: str) -> tuple[str, ...]:
+    return tuple(f"SPDX-License-Identifier: {identifier}" for identifier in identifiers)
+
+
+def _gnu(kind: str, short: str, version: str) -> tuple[str, ...]:
     """The notices of a GNU license."""
     name = f"GNU {kind} Public License"
+    numbers = (version,) if "." in version else (version, f"{version}.0")
+    identifier = f"{short}-{numbers[-1]}"
     return (
+        *(f"{name} {sign}{number}" for sign in ("version ", "v") for number in numbers),
+        *(f"GNU {short} {sign}{number}" for sign in ("version ", "v") for number in numbers),
+        *_under(f"{short}v{version}", f"the {short}v{version}", identifier),
+        *_spdx(identifier, f"{identifier}-only", f"{identifier}-or-later", f"{identifier}+"),
         f"licensed under the {name}, version {version}",
         f"under the terms of the {name} version {version} as published by the Free Software Foundation",
         f"it under the terms of the {name} as published by the Free Software Foundation, either version "
@@ -66,14 +92,20 @@ def _gnu(kind: str, version: str) -> tuple[str, ...]:
 NOTICES: dict[str, tuple[str, ...]] = {
     "Apache-2.0": (
         "Licensed under the Apache License, Version 2.0",
+        "Apache License, Version 2.0",
+        "Apache License 2.0",
+        "Apache License v2.0",
+        "Apache 2.0 License",
+        *_under("Apache 2.0", "Apache-2.0"),
+        *_spdx("Apache-2.0"),
         'you may not use this file except in compliance with the License. You may obtain a copy of '
         'the License at http://www.apache.org/licenses/LICENSE-2.0 Unless required by applicable '
         'law or agreed to in writing, software distributed under the License is distributed on an '
         '"AS IS" BASIS, WITHOUT WARRANTIES OR CONDITIONS OF ANY KIND, either express or implied.',
     ),
     "MIT": (
-        "Released under the MIT License",
-        "Licensed under the MIT License",
+        *_under("the MIT License", "MIT License", "MIT"),
+        *_spdx("MIT"),
         _MIT_START,
         f"{_MIT_START}, and to permit persons to whom the Software is furnished to do so, subject to the "
         "following conditions: The above copyright notice and this permission notice shall be included "
@@ -84,21 +116,22 @@ NOTICES: dict[str, tuple[str, ...]] = {
         "IN AN ACTION OF CONTRACT, TORT OR OTHERWISE, ARISING FROM, OUT OF OR IN CONNECTION WITH THE "
         "SOFTWARE OR THE USE OR OTHER DEALINGS IN THE SOFTWARE.",
     ),
-    "GPL-1.0": _gnu("General", "1"),
-    "GPL-2.0": _gnu("General", "2"),
-    "GPL-3.0": _gnu("General", "3"),
-    "LGPL-2.0": _gnu("Library General", "2"),
-    "LGPL-2.1": _gnu("Lesser General", "2.1"),
-    "LGPL-3.0": _gnu("Lesser General", "3"),
-    "AGPL-3.0": _gnu("Affero General", "3"),
+    "GPL-1.0": _gnu("General", "GPL", "1"),
+    "GPL-2.0": _gnu("General", "GPL", "2"),
+    "GPL-3.0": _gnu("General", "GPL", "3"),
+    "LGPL-2.0": _gnu("Library General", "LGPL", "2"),
+    "LGPL-2.1": _gnu("Lesser General", "LGPL", "2.1"),
+    "LGPL-3.0": _gnu("Lesser General", "LGPL", "3"),
+    "AGPL-3.0": _gnu("Affero General", "AGPL", "3"),
     # The start alone leaves open which conditions follow.
     "BSD": (_BSD_START,),
     "BSD-2-Clause": (
-        "Licensed under the BSD 2-Clause License", _BSD_TWO, f"{_BSD_TWO} {_BSD_END}"),
+        "BSD 2-Clause License", *_spdx("BSD-2-Clause"), _BSD_TWO, f"{_BSD_TWO} {_BSD_END}"),
     "BSD-3-Clause": (
-        "Licensed under the BSD 3-Clause License", _BSD_THREE, f"{_BSD_THREE} {_BSD_END}"),
+        "BSD 3-Clause License", *_spdx("BSD-3-Clause"), _BSD_THREE, f"{_BSD_THREE} {_BSD_END}"),
     "ISC": (
-        "Licensed under the ISC License",
+        *_under("the ISC License"),
+        *_spdx("ISC"),
         _ISC_START,
         f'{_ISC_START} THE SOFTWARE IS PROVIDED "AS IS" AND THE AUTHOR DISCLAIMS ALL WARRANTIES WITH '
         "REGARD TO THIS SOFTWARE INCLUDING ALL IMPLIED WARRANTIES OF MERCHANTABILITY AND FITNESS. IN NO "
@@ -112,20 +145,37 @@ NOTICES: dict[str, tuple[str, ...]] = {
         "you may not use this file except in compliance with the License.",
     ),
     "MPL-2.0": (
-        "Licensed under the Mozilla Public License, version 2.0",
+        "Mozilla Public License, version 2.0",
+        "Mozilla Public License 2.0",
+        *_spdx("MPL-2.0"),
         "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy "
         "of the MPL was not distributed with this file, You can obtain one at http://mozilla.org/MPL/2.0/.",
     ),
-    "CC-BY-NC-4.0": (
-        "Licensed under CC BY-NC 4.0",
-        "licensed under a Creative Commons Attribution-NonCommercial 4.0 International License",
+    "BSL-1.0": (
+        "Boost Software License, Version 1.0",
+        "Boost Software License 1.0",
+        *_spdx("BSL-1.0"),
+    ),
+    "Unlicense": (
+        *_under("the Unlicense"),
+        *_spdx("Unlicense"),
+        "This is free and unencumbered software released into the public domain.",
     ),
-    "CC-BY-4.0": (
-        "Licensed under CC BY 4.0",
-        "licensed under a Creative Commons Attribution 4.0 International License",
+    "CC0-1.0": (
+        "CC0 1.0 Universal",
+        *_under("CC0", "CC0 1.0"),
+        *_spdx("CC0-1.0"),
     ),
+    **{f"CC-{short}-4.0": (
+        f"CC {short} 4.0",
+        f"CC-{short}-4.0",
+        f"Creative Commons {name} 4.0 International License",
+        f"licensed under a Creative Commons {name} 4.0 International License",
+    ) for short, name in _CREATIVE_COMMONS.items()},
 }
 
+#: Within the same sentence, such a word before a notice turns it around.
+_DENIAL = re.compile(rb"(\b(not|never|nor|neither)|n't|n\xe2\x80\x99t)\s[^.!?]*$", re.IGNORECASE)
 _MARKS = np.zeros(256, bool)
 _MARKS[[ord(c) for c in ".,;:()\"'"]] = True
 
@@ -198,24 +248,39 @@ def scanner(notices: Mapping[str, tuple[str, ...]], least: float):
             data = np.frombuffer(version.encode(), np.uint8)
             listed.append((name, bare_words(data, np.array([0, len(data)]))[1]))
     known = np.unique(np.concatenate([words for _, words in listed]))
-    member = np.zeros((len(listed), len(known) + 1), np.int8)
+    member = np.zeros((len(listed), len(known) + 1), bool)
     for i, (_, words) in enumerate(listed):
-        member[i, np.searchsorted(known, words)] = 1
+        member[i, np.searchsorted(known, words)] = True
+
+    def starts(codes: np.ndarray, order: np.ndarray, edge: np.ndarray, i: int, width: int,
+               need: float) -> np.ndarray:
+        """Places where the notice can begin: enough of its words follow, its rarest among them."""
+        terms, missing = np.flatnonzero(member[i]), int(len(listed[i][1]) - need)
+        # Of one word more than may be missing, at least one is there.
+        rarest = terms[np.argsort(edge[terms + 1] - edge[terms], kind="stable")[:missing + 1]]
+        near = np.concatenate([order[edge[t]:edge[t + 1]] for t in rarest])
+        if not len(near):
+            return near
+        # Each place once: those before a rare word, back to the one before it.
+        near = np.unique(near)
+        back = np.minimum(np.diff(near, prepend=-1), width)
+        begin = np.repeat(near - back + 1, back) + np.arange(back.sum()) - np.repeat(np.cumsum(back) - back, back)
+        begin = begin[member[i][codes[begin]]]
+        sums = np.concatenate([[0], np.cumsum(member[i][codes])])
+        return begin[sums[np.minimum(begin + width, len(codes))] - sums[begin] >= need]
 
     def found(codes: np.ndarray, text: np.ndarray) -> Iterator[tuple]:
         """Text, notice, coverage, first word, length and score of every match.
 
         The score is the number of paired words less those that only one side has.
         """
+        order = np.argsort(codes.astype(np.int16), kind="stable")
+        edge = np.concatenate([[0], np.cumsum(np.bincount(codes, minlength=len(known) + 1))])
         for i, (name, notice) in enumerate(listed):
             width, need = len(notice) * 3 // 2 + 2, least * len(notice)
-            sums = np.concatenate([[0], np.cumsum(member[i][codes])])
-            begin = np.arange(len(codes))
-            inside = sums[np.minimum(begin + width, len(codes))] - sums[begin]
-            likely = np.flatnonzero((inside >= need) & (member[i][codes] > 0))
             terms, after = np.searchsorted(known, notice).tolist(), -1
             distinct = len(set(terms))
-            for at in likely.tolist():
+            for at in starts(codes, order, edge, i, width, need).tolist():
                 if at < after:
                     continue
                 last = min(at + width, int(np.searchsorted(text, text[at], "right")))
@@ -223,10 +288,17 @@ def scanner(notices: Mapping[str, tuple[str, ...]], least: float):
                 if len(set(part) & set(terms)) < distinct - (len(terms) - need):
                     continue
                 pairs = aligned(part, terms)
-                if len(pairs) >= need and pairs[0][0] == 0:
-                    after = at + pairs[-1][0] + 1
-                    score = 3 * len(pairs) - len(terms) - (after - at)
-                    yield int(text[at]), name, len(pairs) / len(terms), at, after - at, score
+                if len(pairs) < need or pairs[0][0]:
+                    continue
+                size = pairs[-1][0] + 1
+                if size - len(pairs) <= max(1, len(terms) // 2):
+                    after = at + size
+                    yield int(text[at]), name, len(pairs) / len(terms), at, size, 3 * len(pairs) - len(terms) - size
+
+    def denied(data: np.ndarray, words: Words, hit: tuple) -> bool:
+        first = max(int(words.first[hit[0]]), hit[3] - 4)
+        before = data[words.starts[first]:words.starts[hit[3]]].tobytes()
+        return _DENIAL.search(before) is not None
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -237,7 +309,8 @@ def scanner(notices: Mapping[str, tuple[str, ...]], least: float):
                 by_text = defaultdict(list)
                 for hit in found(codes, words.text):
                     by_text[hit[0]].append(hit)
-                hits = [hit for some in by_text.values() for hit in best_of_each_place(some)]
+                hits = [hit for some in by_text.values() for hit in best_of_each_place(some)
+                        if not denied(data, words, hit)]
                 if not hits:
                     continue
                 text, name, coverage, at, size, _ = zip(*hits, strict=True)
@@ -259,8 +332,10 @@ def license_notices(docs: DataFrame, notices: Mapping[str, tuple[str, ...]] = NO
     n_words of the stretch in the text. Case and punctuation at the ends of words don't matter.
     Only places where enough of the notice's words lie close together are aligned; no match can be
     elsewhere. Where several notices match the same words, only the best aligned one gives a row; words
-    that only the text or only the notice has count against it. Texts without a notice, null ones included, give no row; repeated rows and notices
-    that stand in a text more than once give a row each.
+    that only the text or only the notice has count against it, and the text may have at most half as
+    many more words as the notice. Notices denied by a "not" up to four words before them don't count.
+    Texts without a notice, null ones included, give no row; repeated rows and notices that stand in a
+    text more than once give a row each.
     """
     docs = named(docs, "doc_id", "text")
     kind = dict(docs.dtypes)["doc_id"]

@@ -7,11 +7,12 @@ import random
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from ridelake.llm import perplexity
 from ridelake.llm.language import identify_languages
-from ridelake.llm.licenses import NOTICES, aligned, license_notices
+from ridelake.llm.licenses import NOTICES, aligned, license_notices, scanner
 from ridelake.llm.mixing import mixed, repeats, source_targets
 from ridelake.llm.packing import best_fit, packed
 from ridelake.llm.perplexity import (
@@ -25,7 +26,7 @@ from ridelake.llm.perplexity import (
 )
 from ridelake.llm.sharding import kd_tree_shards
 from tests.conftest import data_dir
-from tests.llm.made_up import WORD, frame, odd_rows, prose, row
+from tests.llm.made_up import WORD, frame, odd_rows, prose, row, words
 
 
 def statistics(text):
@@ -257,6 +258,49 @@ def test_licenses_with_shared_wording_are_told_apart(spark):
     assert got == [(i, name, 30, len(notice.split())) for i, (name, notice) in enumerate(listed)]
 
 
+@pytest.mark.parametrize(("text", "license"), [
+    ("Licensed under CC BY-SA 4.0", "CC-BY-SA-4.0"), ("see the Apache License 2.0 for more", "Apache-2.0"),
+    ("the GNU General Public License, version 2.0", "GPL-2.0"), ("GNU General Public License v2", "GPL-2.0"),
+    ("GNU Lesser General Public License v3.0", "LGPL-3.0"), ("Released under GPLv3.", "GPL-3.0"),
+    ("Distributed under the Boost Software License, Version 1.0.", "BSL-1.0"), ("licensed under CC0", "CC0-1.0"),
+    ("This is free and unencumbered software released into the public domain.", "Unlicense"),
+    ("// SPDX-License-Identifier: GPL-2.0-or-later", "GPL-2.0"), ("SPDX-License-Identifier: MIT", "MIT"),
+    ("This file is not licensed under the MIT License", None), ("isn't covered by the Apache License 2.0", None),
+    ("Do not remove. Licensed under the MIT License", "MIT"), ("Apache has a new License since 2.0", None),
+])
+def test_short_forms_of_notices(text, license):
+    assert scanned([text]) == ([(0, license)] if license else [])
+
+
+def scanned(texts):
+    batch = pa.RecordBatch.from_pydict({"doc_id": list(range(len(texts))), "text": texts})
+    return [(r["doc_id"], r["license"]) for out in scanner(NOTICES, 0.9)([batch]) for r in out.to_pylist()]
+
+
+def test_no_notice_is_missed_by_looking_near_its_rarest_words():
+    """Notices with a word in ten lost or replaced, set into made-up text, against aligning every place."""
+    pick, notices = random.Random(5), {"a": (" ".join(words(40, 7)),), "b": (" ".join(words(12, 8)), "one two three")}
+    texts = []
+    for i in range(60):
+        notice = pick.choice([n for some in notices.values() for n in some]).split()
+        for _ in range(pick.randrange(len(notice) // 8 + 2)):
+            notice[pick.randrange(len(notice))] = pick.choice(["", "changed", "more words"])
+        texts.append(" ".join([*words(30, i), *notice, *words(30, i + 100)]))
+    expected = set()
+    for i, text in enumerate(texts):
+        text = text.split()
+        for name, some in notices.items():
+            for notice in (n.split() for n in some):
+                for at in range(len(text)):
+                    pairs = aligned(text[at:at + len(notice) * 3 // 2 + 2], notice)
+                    if (len(pairs) >= 0.9 * len(notice) and pairs[0][0] == 0
+                            and pairs[-1][0] + 1 - len(pairs) <= max(1, len(notice) // 2)):
+                        expected.add((i, name))
+    batch = pa.RecordBatch.from_pydict({"doc_id": list(range(len(texts))), "text": texts})
+    got = {(r["doc_id"], r["license"]) for out in scanner(notices, 0.9)([batch]) for r in out.to_pylist()}
+    assert got == expected and 10 < len(got) < 60
+
+
 def test_alignment_keeps_order():
     assert aligned([1, 2, 9, 3, 4], [1, 2, 3, 4]) == [(0, 0), (1, 1), (3, 2), (4, 3)]
     pairs = aligned([5, 1, 7, 2, 8, 3], [0, 1, 2, 3, 4])
