@@ -29,23 +29,23 @@ def redelivery_change_report(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def update_silver(spark: SparkSession, root: str, current: DataFrame, legacy: DataFrame,
                   redeliveries: DataFrame, table: str = SILVER_TABLE,
-                  touched_files: DataFrame | None = None,
+                  touched_files: DataFrame | None = None, days: DataFrame | None = None,
                   location: str | None = None) -> tuple[str, list[tuple]]:
     """Publish silver with the day partitions replaced whose rows the latest file versions change.
 
     Only days holding a row of a re-sent file are recomputed; their new rows are checkpointed and
     compared by fingerprint with the published days, and just the differing days are written.
     Running it again with no newer version writes nothing. ``touched_files`` limits the recomputed
-    days to those of some re-sent files (all versions still count). ``location`` is the version to
-    start from; by default, the table's current one. Returns the new version's folder and its
+    days to those of some re-sent files (all versions still count); a caller that knows these days
+    passes them as ``days`` instead. ``location`` is the version to start from; by default, the table's current one. Returns the new version's folder and its
     changed days.
     """
     checkpoint_root(spark)
     location = location or tables.current_location(spark, root, table)
     published = read_silver(spark, location)
-    if touched_files is None:
+    if days is None and touched_files is None:
         days = rd.touched_days(current, redeliveries)
-    else:
+    elif days is None:
         files = F.broadcast(touched_files)
         days = rd.touched_days(current.join(files, "source_file", "left_semi"),
                                redeliveries.join(files, "source_file", "left_semi"))

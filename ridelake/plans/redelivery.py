@@ -88,6 +88,17 @@ def touched_days(current: DataFrame, redeliveries: DataFrame) -> DataFrame:
                     F.dayofmonth(PICKUP).alias("day")).distinct())
 
 
+def delivered_by_day(current: DataFrame, legacy: DataFrame) -> DataFrame:
+    """Every delivered row with a pickup, conformed, with its calendar parts and source_file.
+
+    Stored by day, it lets an update read only the days it touches. Rows of the older format, whose files
+    are never re-sent, have no source_file.
+    """
+    rows = conform(current, keep=["source_file"]).unionByName(
+        conform(legacy).withColumn("source_file", F.lit(None).cast("string")))
+    return add_calendar_parts(rows.where(F.col(PICKUP).isNotNull()))
+
+
 def fingerprints(rows: DataFrame, partition_by: list[str]) -> DataFrame:
     """Order-independent fingerprint of each partition's rows: count and hash sums.
 

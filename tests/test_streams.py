@@ -10,10 +10,12 @@ import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
 from ridelake.contract import SILVER_COLUMN_NAMES
+from ridelake.jobs import streams
 from ridelake.jobs.common import silver_rows
 from ridelake.operators.conform import conform
 from ridelake.streaming import trips as trip_streams
 from ridelake.streaming.common import stream_files
+from ridelake.plans.redelivery import APPLIED_SILVER_SQL
 from ridelake.plans.silver import silver_trips
 from tests.helpers import assert_same_rows, duck_rows
 
@@ -243,3 +245,7 @@ def test_monthly_upsert_after_a_batch_without_pickups(spark, scratch_dir, small_
                        os.path.join(source, f"{name}.parquet", "part-2.parquet"))
     trips = sum(r["trips"] for r in streams.stream_monthly_revenue_upsert(spark, source).collect())
     assert trips == silver_rows(spark, small_dir).count()
+
+
+def test_redelivery_job_equals_replacing_all_files(spark, small_dir):
+    assert_same_rows(streams.stream_redelivery_upsert(spark, small_dir), duck_rows(small_dir, APPLIED_SILVER_SQL))
