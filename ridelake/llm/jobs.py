@@ -18,6 +18,7 @@ from ridelake.llm import (
     repeated_spans,
     sharding,
     source_audit,
+    threshold_profile,
     token_store,
     vector_graph,
 )
@@ -63,6 +64,11 @@ def group_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
         "doc_id", "n_shingles", "component_id", "kept")
 
 
+def profile_thresholds(spark: SparkSession, folder: str) -> DataFrame:
+    """Near-duplicate groups and kept documents at similarities of 0.5 to 0.9, to choose a threshold."""
+    return threshold_profile.threshold_profile(read_table(spark, folder, "documents"))
+
+
 def store_tokens(spark: SparkSession, folder: str, tokenizer_folder: str | None = None) -> DataFrame:
     """Each document's place, length and checksum, read back from its stored token ids.
 
