@@ -28,9 +28,9 @@ BATCH = 25
 BLOCK_ROWS = 1_000
 
 
-def band_count(percent: int, miss: float) -> int:
+def band_count(percent: int, miss: float, band_rows: int = BAND_ROWS) -> int:
     """Bands that let a pair at the threshold share none with at most the given probability."""
-    hit = (percent / 100) ** BAND_ROWS
+    hit = (percent / 100) ** band_rows
     return 1 if hit == 1 else math.ceil(math.log(miss) / math.log(1 - hit))
 
 
@@ -48,9 +48,9 @@ def least_matches(n: int, percent: int, miss: float) -> int:
     return n
 
 
-def sketcher(size: int, bands: int):
+def sketcher(size: int, bands: int, band_rows: int):
     """An Arrow task that sketches each text: set size, set hash, band keys, signature."""
-    factors = mix(np.arange(1, bands * BAND_ROWS + 1, dtype=U64)) | U64(1)
+    factors = mix(np.arange(1, bands * band_rows + 1, dtype=U64)) | U64(1)
 
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -64,7 +64,7 @@ def sketcher(size: int, bands: int):
                     for i, factor in enumerate(factors):
                         least[full, i] = np.minimum.reduceat(hashes * factor, at[full])
                     sets[full] = mix(np.add.reduceat(mix(hashes), at[full]) + sizes[full].astype(U64))
-                by_band = least.reshape(len(sizes), bands, BAND_ROWS) * factors[:BAND_ROWS]
+                by_band = least.reshape(len(sizes), bands, band_rows) * factors[:band_rows]
                 keys = mix(by_band.sum(axis=2, dtype=U64) + factors[:bands] * U64(3))
                 signature = ((least >> U64(20)) & U64(0xFFFF)).astype("<u2")
                 rows = batch.slice(first, len(sizes))
@@ -119,10 +119,10 @@ def linked_rows(signatures: np.ndarray, at: np.ndarray, hashes: np.ndarray, side
     return label
 
 
-def verifier(size: int, bands: int, percent: int, miss: float):
+def verifier(size: int, values: int, percent: int, miss: float):
     """An Arrow task over rows sorted by bucket that returns each bucket's links as stars."""
     needed = [least_matches(n, percent, miss)
-              for n in range(BATCH, bands * BAND_ROWS + 1, BATCH)]
+              for n in range(BATCH, values + 1, BATCH)]
 
     def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table in _whole_buckets(batches):
@@ -179,7 +179,7 @@ def _whole_buckets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
 
 
 def near_duplicates(docs: DataFrame, percent: int = 85, size: int = 5,
-                    miss: float = 1e-5) -> DataFrame:
+                    miss: float = 1e-5, band_rows: int = BAND_ROWS) -> DataFrame:
     """Groups documents whose sets of ``size``-word shingles overlap by ``percent`` or more.
 
     ``docs`` needs doc_id (integer) and text; other columns are ignored. Returns a row per input
@@ -189,13 +189,17 @@ def near_duplicates(docs: DataFrame, percent: int = 85, size: int = 5,
     texts have none, and each of their rows is a group of its own. Rows with equal text and id are
     the same document and get equal results. A null doc_id is never a component_id unless its whole
     group has null ids. An empty table gives an empty result.
+
+    ``miss`` is the chance that a pair just at the threshold is overlooked, and ``band_rows`` the signature
+    values that must agree for two texts to be compared. Fewer of them need fewer bands, which pays at
+    low thresholds, but bring more unlike texts together.
     """
     docs = named(docs, "doc_id", "text")
-    bands = 5 * math.ceil(band_count(percent, miss) / 5)
+    bands = 5 * math.ceil(band_count(percent, miss, band_rows) / 5)
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text",
                         F.xxhash64("text").alias("text_hash"))
     sketches = texts.mapInArrow(
-        sketcher(size, bands),
+        sketcher(size, bands, band_rows),
         "doc_id bigint, text_hash bigint, n_shingles bigint, set_id bigint, "
         "bands array<bigint>, signature binary").checkpoint()
     found = sketches.where("set_id is not null")
@@ -232,7 +236,7 @@ def near_duplicates(docs: DataFrame, percent: int = 85, size: int = 5,
     links = (placed.join(pool, "set_id").repartition("bucket", "low", "high")
              .sortWithinPartitions("bucket", "low", "high", "set_id")
              .select("bucket", "low", "high", "block", "set_id", "signature", "text")
-             .mapInArrow(verifier(size, bands, percent, miss), "a bigint, b bigint"))
+             .mapInArrow(verifier(size, bands * band_rows, percent, miss), "a bigint, b bigint"))
 
     joined = components(links)
     grouped = joined.union(joined.select("component", "component").distinct())

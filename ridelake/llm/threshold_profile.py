@@ -27,7 +27,7 @@ def threshold_profile(docs: DataFrame, percents: Sequence[int] = (50, 60, 70, 80
     docs = named(docs, "doc_id", "text").select("doc_id", "text")
     every, profile = docs.agg(F.count(F.lit(1)).alias("every")), []
     for percent in sorted(percents):
-        grouped = near_duplicates(docs, percent, miss=miss).select("doc_id", "component_id")
+        grouped = near_duplicates(docs, percent, miss=miss, band_rows=3).select("doc_id", "component_id")
         sizes = grouped.groupBy("component_id").agg(F.count(F.lit(1)).alias("members")).where("members > 1").checkpoint()
         counts = sizes.agg(F.count(F.lit(1)).alias("groups"), F.coalesce(F.sum("members"), F.lit(0)).alias("members"))
         profile.append(counts.crossJoin(every).select(
