@@ -11,8 +11,8 @@ from ridelake.llm.shared import named
 
 #: A row's place along a dimension has 10 bits for its value and 16 for a hash that splits ties.
 VALUE_BITS, TIE_BITS, STEP_BITS = 10, 16, 13
-#: Rows of a shard are numbered in this many parts at once.
-SLOT_PARTS = 1024
+#: Rows are numbered in this many parts at once, or in more of about ``PART_ROWS`` rows each.
+SLOT_PARTS, PART_ROWS = 1024, 1_000_000
 
 
 def kd_tree_shards(docs: DataFrame, shards: int, categories: Sequence[str] = ("source", "lang"),
@@ -54,7 +54,8 @@ def kd_tree_shards(docs: DataFrame, shards: int, categories: Sequence[str] = ("s
     while parts > 1:
         nodes = _split(nodes, dims)
         parts = (parts + 1) // 2
-    return _numbered(nodes.select("doc_id", "size", "text_crc32", "shard"), shards)
+    slot_parts = max(SLOT_PARTS, rows.count() // PART_ROWS)
+    return _numbered(nodes.select("doc_id", "size", "text_crc32", "shard"), max(1, slot_parts // shards))
 
 
 def _split(nodes: DataFrame, dims: list[str]) -> DataFrame:
@@ -98,9 +99,8 @@ def _crossing(rows: DataFrame, step) -> DataFrame:
                           "step").alias("at")).select("shard", "at.step", "at.below").checkpoint())
 
 
-def _numbered(rows: DataFrame, shards: int) -> DataFrame:
+def _numbered(rows: DataFrame, parts: int) -> DataFrame:
     """Adds slot: a gapless number within the shard, from part counts and places within a part."""
-    parts = max(1, SLOT_PARTS // shards)
     rows = rows.withColumn("part", F.pmod(F.xxhash64("doc_id", "text_crc32"), F.lit(parts)))
     before = Window.partitionBy("shard").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
     starts = (rows.groupBy("shard", "part").agg(F.count("*").alias("n"))
