@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ridelake.contract import PICKUP, PROMISED_SILVER_COLUMNS
+from ridelake.operators.conform import union_by_name
 
 
 class MissingPromisedColumn(RuntimeError):
@@ -26,36 +27,28 @@ def dimension_key_integrity(fact: DataFrame, dim_loc: DataFrame, dim_dt: DataFra
     """Per fact key column: fact rows, NULL keys, keys missing from the dimension, and keys that
     occur more than once in the dimension.
 
-    The fact is reduced to (key column, key, rows) in one scan with map-side aggregation, so the
-    join to the dimensions is over distinct keys only, never over the fact's rows.
+    Fact and dimensions are counted by key in one aggregate, map-side first, so each distinct key is
+    moved once and nothing is joined.
     """
-    roles = F.array(*[
-        F.struct(F.lit(name).alias("key_column"), F.lit(dim).alias("dim"), F.col(name).alias("key"))
-        for name, dim in FACT_KEY_ROLES])
-    fact_keys = (fact.select(F.inline(roles))
-                 .groupBy("key_column", "dim", "key").agg(F.count(F.lit(1)).alias("rows")))
-    dims = (dim_loc.select(F.lit("location").alias("dim"), F.col("location_sk").alias("key"))
-            .unionByName(dim_dt.select(F.lit("datetime").alias("dim"),
-                                       F.col("datetime_sk").alias("key")))
-            .unionByName(dim_pay.select(F.lit("payment").alias("dim"),
-                                        F.col("payment_sk").alias("key")))
+    used = F.array(*[F.struct(F.lit(dim).alias("dim"), F.col(name).alias("key"), F.lit(name).alias("role"))
+                     for name, dim in FACT_KEY_ROLES])
+    held = [df.select(F.lit(dim).alias("dim"), F.col(f"{dim}_sk").alias("key"), F.lit("dim").alias("role"))
             .where(F.col("key").isNotNull())
-            .groupBy("dim", "key").agg(F.count(F.lit(1)).alias("dim_rows")))
-    per_key = fact_keys.join(dims, ["dim", "key"], "left")
-    counts = per_key.groupBy("key_column", "dim").agg(
-        F.sum("rows").alias("fact_rows"),
-        F.sum(F.when(F.col("key").isNull(), F.col("rows")).otherwise(0)).alias("null_keys"),
-        F.sum(F.when(F.col("key").isNotNull() & F.col("dim_rows").isNull(), F.col("rows"))
-              .otherwise(0)).alias("orphan_keys"))
-    dup = (dims.where(F.col("dim_rows") > 1).groupBy("dim")
-           .agg(F.count(F.lit(1)).alias("duplicate_dim_keys")))
-    return (counts.join(dup, "dim", "left")
-            .select("key_column",
-                    F.col("fact_rows").cast("bigint"),
-                    F.col("null_keys").cast("bigint"),
-                    F.col("orphan_keys").cast("bigint"),
-                    F.coalesce(F.col("duplicate_dim_keys"), F.lit(0)).cast("bigint")
-                    .alias("duplicate_dim_keys")))
+            for dim, df in (("location", dim_loc), ("datetime", dim_dt), ("payment", dim_pay))]
+    per_key = union_by_name([fact.select(F.inline(used)), *held]).groupBy("dim", "key").agg(
+        *[F.count_if(F.col("role") == name).alias(name) for name, _ in FACT_KEY_ROLES],
+        F.count_if(F.col("role") == "dim").alias("dim_rows"))
+    roles = F.array(*[F.struct(F.lit(name).alias("key_column"), F.lit(dim).alias("role_dim"),
+                               F.col(name).alias("rows")) for name, dim in FACT_KEY_ROLES])
+    known = F.col("key").isNotNull()
+    return (per_key.select("dim", "key", "dim_rows", F.inline(roles)).where("dim = role_dim")
+            .groupBy("key_column").agg(
+                F.sum("rows").alias("fact_rows"),
+                F.sum(F.when(~known, F.col("rows")).otherwise(0)).alias("null_keys"),
+                F.sum(F.when(known & (F.col("dim_rows") == 0), F.col("rows")).otherwise(0))
+                .alias("orphan_keys"),
+                F.count_if(known & (F.col("dim_rows") > 1)).alias("duplicate_dim_keys"))
+            .where("fact_rows > 0"))
 
 
 def star_hourly_trips(fact: DataFrame, dim_dt: DataFrame) -> DataFrame:
