@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 
 from ridelake.contract import SILVER_COLUMN_NAMES, SILVER_SCHEMA
 from ridelake.jobs import lake
-from ridelake.jobs.common import silver_rows
-from ridelake.plans import checks, gold, reports
+from ridelake.jobs.common import conformed_rows, silver_rows
+from ridelake.plans import checks, gold, reports, silver
 from ridelake.plans.silver import SILVER_TRIPS_SQL
 from tests.helpers import assert_same_rows, duck_rows
 
@@ -90,3 +90,28 @@ def test_layer_reconciliation_balances(spark, small_dir):
     r = lake.layer_row_reconciliation(spark, small_dir).collect()[0]
     assert r["raw_rows"] - r["null_pickup_rows"] - r["merged_rows"] == r["silver_rows"]
     assert r["facts_match"]
+
+
+def test_rows_for_writing_take_one_shuffle_and_merge_the_same_repeats(spark, small_dir):
+    rows = conformed_rows(spark, small_dir)
+    laid = silver.clean_by(rows.unionByName(rows), ["year", "month"], rows_per_piece=100)
+    assert laid._jdf.queryExecution().executedPlan().toString().count("Exchange") == 1
+    expected = silver.clean(rows)
+    assert laid.columns == expected.columns
+    assert laid.exceptAll(expected).count() == 0 and expected.exceptAll(laid).count() == 0
+
+
+def test_key_integrity_counts_faults_without_a_join(spark):
+    fact = spark.createDataFrame(
+        [("t1", "a", "b", None), ("t1", "x", "b", "p"), ("t2", "a", "b", "p")],
+        "pickup_datetime_sk string, pickup_location_sk string, dropoff_location_sk string, payment_sk string")
+
+    def dim(name, *keys):
+        return spark.createDataFrame([(k,) for k in keys], f"{name}_sk string")
+
+    found = checks.dimension_key_integrity(fact, dim("location", "a", "b", "b", None),
+                                           dim("datetime", "t1"), dim("payment", "p", None, None))
+    assert "Join" not in found._jdf.queryExecution().executedPlan().toString()
+    assert sorted(tuple(r) for r in found.collect()) == [
+        ("dropoff_location_sk", 3, 0, 0, 1), ("payment_sk", 3, 1, 0, 0),
+        ("pickup_datetime_sk", 3, 0, 1, 0), ("pickup_location_sk", 3, 0, 1, 1)]
