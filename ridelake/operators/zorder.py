@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 KEY_BITS = 16
+CODE_BITS = 60
 
 
 def hex_prefix_rank(c: Column | str, bits: int = KEY_BITS) -> Column:
@@ -31,6 +32,16 @@ def hex_prefix_rank(c: Column | str, bits: int = KEY_BITS) -> Column:
     return F.coalesce(F.shiftright(v, digits * 4 - bits), F.lit(0).cast("long"))
 
 
+def key_code(c: Column | str) -> Column:
+    """The first 15 digits of a hex key as a number in the same order; NULL is 0."""
+    return hex_prefix_rank(c, CODE_BITS)
+
+
+def code_rank(c: Column | str, bits: int = KEY_BITS) -> Column:
+    """``hex_prefix_rank`` of the key that a ``key_code`` stands for."""
+    return F.shiftright(c, CODE_BITS - bits)
+
+
 def interleave_bits(parts: list[Column], bits: int = KEY_BITS) -> Column:
     """Interleave the low ``bits`` bits of each part into one long (Morton code)."""
     n = len(parts)
@@ -52,13 +63,12 @@ def clustered(df: DataFrame, keys: list[str], partition_cols: list[str], files:
               rank=hex_prefix_rank) -> DataFrame:
     """Rows of ``df`` range-partitioned into ``files`` tasks on (partition columns, z-value) and
     sorted by z-value inside each task; no row is added, lost or changed."""
-    z = "__zorder"
-    tie = "__zorder_tie"
-    laid = (df.withColumn(z, zorder_value(keys, rank))
-              .withColumn(tie, F.xxhash64(*[F.col(c) for c in df.columns]))
-              .repartitionByRange(max(1, files), *partition_cols, z, tie)
-              .sortWithinPartitions(*partition_cols, z, tie))
-    return laid.drop(z, tie)
+    # Both values are derived again after the shuffle, so that it doesn't carry them.
+    order = {"__zorder": zorder_value(keys, rank),
+             "__zorder_tie": F.xxhash64(*[F.col(c) for c in df.columns])}
+    laid = (df.repartitionByRange(max(1, files), *partition_cols, *order.values())
+              .withColumns(order).sortWithinPartitions(*partition_cols, *order))
+    return laid.drop(*order)
 
 
 def files_for(rows: int, rows_per_file: int) -> int:

@@ -64,6 +64,11 @@ def fact_trips(silver: DataFrame) -> DataFrame:
     )
 
 
+def with_pickup_key(fact: DataFrame) -> DataFrame:
+    """A star fact with the key of its own pickup time."""
+    return fact.withColumn("pickup_datetime_sk", surrogate_key(PICKUP))
+
+
 def fact_trips_joined(silver: DataFrame, dim_loc: DataFrame, dim_dt: DataFrame,
                       dim_pay: DataFrame) -> DataFrame:
     """The star fact by looking keys up in supplied dimensions (two roles for location)."""
