@@ -79,9 +79,11 @@ def update_dimension(root: str, name: str, location: str, silver: DataFrame, bef
            .subtract(held.select(F.col(column).alias("value"))).checkpoint())
     if gone.limit(1).count() + new.limit(1).count() == 0:
         return location, 0
-    kept = held.join(gone, held[column].eqNullSafe(gone["value"]), "left_anti")
-    added = plan(new.select(*[F.col("value").alias(role) for role in roles]))
-    return tables.publish_version(kept.unionByName(added), root, name), 1
+    # Everything else in a dimension follows from its values, so only these are moved.
+    values = held.select(F.col(column).alias("value"))
+    kept = values.join(gone, values["value"].eqNullSafe(gone["value"]), "left_anti").unionByName(new)
+    rows = plan(kept.select(*[F.col("value").alias(role) for role in roles]))
+    return tables.publish_version(rows, root, name, layout=tables.as_laid), 1
 
 
 def update_gold(root: str, versions: dict[str, str], silver_before: str, silver_after: str,
@@ -102,7 +104,7 @@ def update_gold(root: str, versions: dict[str, str], silver_before: str, silver_
         changed = [tuple(r) for r in rd.changed_partitions(
             old.select(*new.columns), new, FACT_PARTITIONS).collect()]
         rows = of_partitions(new, changed, FACT_PARTITIONS)
-        layout = cluster_layout(rows) if changed and name == FACT_TABLE else None
+        layout = cluster_layout(rows) if changed and name == FACT_TABLE else tables.as_laid
         done[name] = (tables.publish_changes(rows, changed, versions[name], root, name, FACT_PARTITIONS,
                                              layout=layout), len(changed))
     old, new = (of_partitions(rows, days, SILVER_PARTITIONS) for rows in (before, silver))
