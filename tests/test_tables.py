@@ -180,3 +180,23 @@ def test_layer_check_shows_a_missing_dimension_key(spark):
         gold.fact_trips(silver), places.where(F.col(places.columns[0]) != lost),
         gold.dim_datetime(silver), gold.dim_payment(silver)).collect()
     assert any(v for r in report for k, v in r.asDict().items() if "orphan" in k)
+
+
+def test_clustering_moves_short_codes_and_gives_every_key_back(spark):
+    from ridelake.plans import gold
+
+    silver = lake.silver_rows(spark, os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001"))
+    fact = gold.fact_trips(silver)
+    alike = "0123456789abcde"  # keys that begin alike have no code of their own
+    for rows in (fact, fact.withColumn("payment_sk", F.concat(F.lit(alike), F.col("vendor_id").cast("string")))):
+        laid = lake.cluster_layout(rows)(rows)
+        assert laid.columns == rows.columns
+        assert laid.exceptAll(rows).count() == 0 and rows.exceptAll(laid).count() == 0
+    plan = lake.cluster_layout(fact)(fact)._jdf.queryExecution().optimizedPlan().toString()
+    moved = plan[plan.index("RepartitionByExpression"):]
+    assert "AS pickup_datetime_sk" not in moved
+
+
+def test_tasks_stay_small(spark):
+    assert int(spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum")) >= 200
+    assert spark.conf.get("spark.sql.files.maxPartitionBytes") == "16m"
