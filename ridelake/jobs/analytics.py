@@ -98,7 +98,7 @@ def duration_median_by_hour(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def _raw(spark: SparkSession, source_dir: str):
-    prepare(spark)
+    prepare(spark, source_dir)
     return trips.read_current(spark, source_dir), trips.read_legacy(spark, source_dir)
 
 

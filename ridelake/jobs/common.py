@@ -12,14 +12,14 @@ from ridelake.sources import trips
 
 def silver_rows(spark: SparkSession, source_dir: str) -> DataFrame:
     """Silver trips from both delivered formats (not written)."""
-    prepare(spark)
+    prepare(spark, source_dir)
     return silver.silver_trips(trips.read_current(spark, source_dir),
                                trips.read_legacy(spark, source_dir))
 
 
 def silver_rows_by(spark: SparkSession, source_dir: str, partition_by: list[str]) -> DataFrame:
     """``silver_rows``, laid out for writing by ``partition_by``."""
-    prepare(spark)
+    prepare(spark, source_dir)
     return silver.clean_by(conformed_rows(spark, source_dir), partition_by)
 
 

@@ -36,7 +36,7 @@ def approx_fare_median_by_month(spark: SparkSession, source_dir: str) -> DataFra
 
 def approx_distinct_trips(spark: SparkSession, source_dir: str) -> DataFrame:
     """Raw rows with a pickup and an HLL estimate of the distinct trips among them."""
-    prepare(spark)
+    prepare(spark, source_dir)
     conformed = union_by_name([conform_current(trips.read_current(spark, source_dir)),
                                conform_legacy(trips.read_legacy(spark, source_dir))])
     return ex.approx_distinct_trips(conformed)

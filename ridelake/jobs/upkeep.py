@@ -127,7 +127,7 @@ def refresh_lake(spark: SparkSession, source_dir: str, root: str,
     Silver goes first, then gold follows its changed days. Returns each table's version and the number
     of its changed partitions. Tables that are up to date are left alone.
     """
-    prepare(spark)
+    prepare(spark, source_dir)
     checkpoint_root(spark)
     silver, days = update_silver(
         spark, root, trips.read_current(spark, source_dir), trips.read_legacy(spark, source_dir),
@@ -223,7 +223,7 @@ def load_month(root: str, listing: DataFrame, year: int, month: int,
 def load_lake_month_by_month(spark: SparkSession, source_dir: str,
                              months: list[tuple[int, int]] = DEFAULT_MONTHS) -> DataFrame:
     """Fill an empty lake with one delivered month after the other; one row per month loaded."""
-    prepare(spark)
+    prepare(spark, source_dir)
     checkpoint_root(spark)
     root = os.path.join(lake_root(spark, source_dir), "monthly")
     listing, versions, done = trips.read_landing_listing(spark, source_dir), {}, []

@@ -6,7 +6,7 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
-from ridelake.contract import SILVER_COLUMN_NAMES, SILVER_SCHEMA
+from ridelake.contract import DROPOFF, PICKUP, SILVER_COLUMN_NAMES, SILVER_SCHEMA, TRIP_COLUMNS
 from ridelake.jobs import lake
 from ridelake.jobs.common import conformed_rows, silver_rows
 from ridelake.plans import checks, gold, reports, silver
@@ -101,6 +101,17 @@ def test_rows_for_writing_take_one_shuffle_and_merge_the_same_repeats(spark, sma
     assert laid.exceptAll(expected).count() == 0 and expected.exceptAll(laid).count() == 0
 
 
+def test_pieces_for_writing_are_dealt_out_evenly(spark):
+    # 40 days of 100 trips each: without numbering them, some tasks would get several days and others none.
+    rows = spark.range(4000).select(
+        *[F.col("id").cast(t).alias(n) if n not in (PICKUP, DROPOFF) else
+          F.timestamp_seconds(F.floor(F.col("id") / 100) * 86400 + F.col("id") % 100).alias(n)
+          for n, t in TRIP_COLUMNS])
+    laid = silver.clean_by(rows, ["year", "month", "day"], rows_per_piece=100)
+    sizes = [r["count"] for r in laid.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == 4000 and max(sizes) <= 200
+
+
 def test_key_integrity_counts_faults_without_a_join(spark):
     fact = spark.createDataFrame(
         [("t1", "a", "b", None), ("t1", "x", "b", "p"), ("t2", "a", "b", "p")],

@@ -9,6 +9,7 @@ from concurrent.futures import ThreadPoolExecutor
 import pytest
 from pyspark.sql import functions as F
 
+from ridelake import session
 from ridelake.jobs import lake
 from ridelake.operators.zorder import clustered
 from ridelake.sinks import tables
@@ -200,3 +201,14 @@ def test_clustering_moves_short_codes_and_gives_every_key_back(spark):
 def test_tasks_stay_small(spark):
     assert int(spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum")) >= 200
     assert spark.conf.get("spark.sql.files.maxPartitionBytes") == "16m"
+
+
+def test_shuffles_are_cut_by_the_size_of_the_delivered_trips(spark, scratch_dir, monkeypatch):
+    spark.range(1000).write.parquet(os.path.join(scratch_dir, "trip_records.parquet"))
+    monkeypatch.setattr(session, "BYTES_A_PART", 10)
+    try:
+        session.prepare(spark, scratch_dir)
+        parts = int(spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum"))
+        assert parts >= session.delivered_bytes(spark, scratch_dir) / 10 > 200
+    finally:
+        session.prepare(spark)
