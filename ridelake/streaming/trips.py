@@ -12,7 +12,8 @@ from ridelake.contract import PICKUP, SILVER_COLUMN_NAMES, SILVER_PARTITIONS
 from ridelake.plans.silver import add_calendar_parts
 from ridelake.sinks import tables
 from ridelake.streaming.common import (
-    merge_new_trips,
+    append_trips,
+    new_trips,
     overwrite_batch,
     read_or_none,
     register_path,
@@ -35,7 +36,7 @@ def keep_silver_current(conformed_stream: DataFrame, store: str, checkpoint: str
     arrives. A restart resumes from the checkpoint; a replayed batch appends nothing twice.
     """
     def merge(batch: DataFrame, batch_id: int) -> None:
-        merge_new_trips(silver_batch(batch), store)
+        append_trips(new_trips(silver_batch(batch), store), store)
 
     run_available(conformed_stream.writeStream.foreachBatch(merge), checkpoint)
     if table:
@@ -133,21 +134,20 @@ def monthly_revenue_upsert(conformed_stream: DataFrame, trip_store: str, table_r
                            name: str, checkpoint: str) -> None:
     """Upsert trips and revenue per pickup month as rows arrive, counting repeats once.
 
-    Each batch's new distinct trips (see ``merge_new_trips``) are summed per month and added to
+    Each batch's new distinct trips (see ``new_trips``) are summed per month and added to
     the monthly table, which is small and swapped whole. The monthly table records the last batch
     it applied, and is updated before the trip store, so a batch replayed after a failure is
     applied exactly once.
     """
     def upsert(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        rows = silver_batch(batch)
+        fresh = new_trips(silver_batch(batch), trip_store)
         current = tables.current_location(spark, table_root, name)
         old = read_or_none(spark, current) if current else None
         applied = old.agg(F.max("batch_id")).collect()[0][0] if old is not None else None
         if applied is not None and applied >= batch_id:
-            merge_new_trips(rows, trip_store)
+            append_trips(fresh, trip_store)
             return
-        fresh = _new_rows(rows, trip_store)
         delta = fresh.groupBy("year", "month").agg(
             F.count(F.lit(1)).alias("trips"), F.sum("total_amount").alias("revenue"))
         combined = delta if old is None else old.drop("batch_id").unionByName(delta)
@@ -156,25 +156,11 @@ def monthly_revenue_upsert(conformed_stream: DataFrame, trip_store: str, table_r
                        F.sum("revenue").alias("revenue"))
                   .withColumn("batch_id", F.lit(int(batch_id)).cast("long")))
         tables.publish(totals.checkpoint(), table_root, name)
-        merge_new_trips(rows, trip_store)
+        append_trips(fresh, trip_store)
 
     run_available(conformed_stream.writeStream.foreachBatch(upsert), checkpoint)
 
 
-def _new_rows(rows: DataFrame, store: str) -> DataFrame:
-    """Distinct batch rows that the trip store does not hold yet (nothing is written)."""
-    from ridelake.contract import TRIP_COLUMN_NAMES
-    spark = rows.sparkSession
-    fresh = rows.dropDuplicates(TRIP_COLUMN_NAMES)
-    existing = read_or_none(spark, store)
-    if existing is None:
-        return fresh
-    days = fresh.select(*SILVER_PARTITIONS).distinct()
-    held = existing.join(F.broadcast(days), SILVER_PARTITIONS, "left_semi")
-    cond = [fresh[c].eqNullSafe(held[c]) for c in TRIP_COLUMN_NAMES]
-    return fresh.join(held, cond, "left_anti")
-
-
 def late_record_alerts(trip_stream: DataFrame, store: str, checkpoint: str,
                        max_lag_hours: int = 24) -> None:
     """Flag arriving rows picked up more than ``max_lag_hours`` before the newest plausible pickup

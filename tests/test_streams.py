@@ -11,10 +11,10 @@ from pyspark.sql import functions as F
 
 from ridelake.contract import SILVER_COLUMN_NAMES
 from ridelake.jobs import streams
-from ridelake.jobs.common import silver_rows
+from ridelake.jobs.common import conformed_rows, silver_rows
 from ridelake.operators.conform import conform
 from ridelake.streaming import trips as trip_streams
-from ridelake.streaming.common import stream_files
+from ridelake.streaming.common import append_trips, new_trips, stream_files
 from ridelake.plans.redelivery import APPLIED_SILVER_SQL
 from ridelake.plans.silver import silver_trips
 from tests.helpers import assert_same_rows, duck_rows
@@ -249,3 +249,15 @@ def test_monthly_upsert_after_a_batch_without_pickups(spark, scratch_dir, small_
 
 def test_redelivery_job_equals_replacing_all_files(spark, small_dir):
     assert_same_rows(streams.stream_redelivery_upsert(spark, small_dir), duck_rows(small_dir, APPLIED_SILVER_SQL))
+
+
+def test_new_trips_of_a_batch_come_laid_out_by_day(spark, small_dir, scratch_dir):
+    """One shuffle merges repeats and lays out the rows, so no day is spread over the tasks."""
+    batch = trip_streams.silver_batch(conformed_rows(spark, small_dir))
+    store = os.path.join(scratch_dir, "trips")
+    fresh = new_trips(batch.unionByName(batch), store)
+    tasks = fresh.select("year", "month", "day", F.spark_partition_id().alias("task")).distinct()
+    assert tasks.count() == tasks.drop("task").distinct().count()
+    assert fresh.count() == batch.distinct().count()
+    append_trips(fresh, store)
+    assert new_trips(batch, store).count() == 0
