@@ -16,7 +16,7 @@ from ridelake.sources import trips
 
 
 def _inputs(spark: SparkSession, source_dir: str):
-    prepare(spark)
+    prepare(spark, source_dir)
     return (trips.read_current(spark, source_dir), trips.read_legacy(spark, source_dir),
             trips.read_redeliveries(spark, source_dir))
 
@@ -54,7 +54,7 @@ def update_silver(spark: SparkSession, root: str, current: DataFrame, legacy: Da
     old = published.join(F.broadcast(days), SILVER_PARTITIONS, "left_semi")
     changed = [tuple(r) for r in rd.changed_partitions(old, fresh, SILVER_PARTITIONS).collect()]
     return tables.publish_changes(of_partitions(fresh, changed, SILVER_PARTITIONS), changed, location,
-                                  root, table, SILVER_PARTITIONS), changed
+                                  root, table, SILVER_PARTITIONS, layout=tables.as_laid), changed
 
 
 def of_partitions(rows: DataFrame, wanted: list[tuple], partition_by: list[str]) -> DataFrame:

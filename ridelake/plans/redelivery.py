@@ -11,11 +11,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ridelake.contract import PICKUP, SILVER_COLUMN_NAMES, TRIP_COLUMN_NAMES
+from ridelake.contract import PICKUP, SILVER_PARTITIONS, TRIP_COLUMN_NAMES
 from ridelake.operators.conform import conform
 from ridelake.operators.dimensional import BROADCAST_ROW_LIMIT, has_at_most
 from ridelake.plans.exploration import row_fingerprint
-from ridelake.plans.silver import add_calendar_parts, silver_trips
+from ridelake.plans.silver import add_calendar_parts, clean_by, silver_trips
 
 
 def _small(df: DataFrame) -> DataFrame:
@@ -129,12 +129,13 @@ def silver_of_days(current: DataFrame, legacy: DataFrame, redeliveries: DataFram
     """Applied silver rows of the given pickup days only.
 
     Identical rows share their pickup day, so rows are filtered to those days (a small broadcast
-    list) before deduplication: only the touched days are shuffled, not the whole table.
+    list) before deduplication: only the touched days are shuffled, not the whole table. The rows are laid
+    out for writing by day.
     """
     conformed = conform(replace_resent_files(current, redeliveries)).unionByName(conform(legacy))
     with_day = add_calendar_parts(conformed.where(F.col(PICKUP).isNotNull()))
     kept = with_day.join(_small(days), ["year", "month", "day"], "left_semi")
-    return kept.dropDuplicates(TRIP_COLUMN_NAMES).select(*SILVER_COLUMN_NAMES)
+    return clean_by(kept, SILVER_PARTITIONS)
 
 
 # DuckDB reference SQL over views named trip_records, trip_records_legacy and trip_redeliveries.

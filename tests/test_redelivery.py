@@ -100,3 +100,12 @@ def test_a_value_that_moves_to_an_empty_column_is_a_change(spark):
     rows = spark.createDataFrame([(0.5, None, 1), (None, 2.0, 2)], "extra double, mta_tax double, day int")
     moved = spark.createDataFrame([(None, 0.5, 1), (None, 2.0, 2)], "extra double, mta_tax double, day int")
     assert [tuple(r) for r in rd.changed_partitions(rows, moved, ["day"]).collect()] == [(1,)]
+
+
+def test_recomputed_days_come_laid_out_for_writing(spark, small_dir):
+    """Every day is in one task already, so writing them needs no further shuffle."""
+    delivered = [spark.read.parquet(os.path.join(small_dir, f"{name}.parquet"))
+                 for name in ("trip_records", "trip_records_legacy", "trip_redeliveries")]
+    rows = rd.silver_of_days(*delivered, rd.touched_days(delivered[0], delivered[2]))
+    tasks = rows.select("year", "month", "day", F.spark_partition_id().alias("task")).distinct()
+    assert rows.count() > 0 and tasks.count() == tasks.drop("task").distinct().count()
