@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ridelake.contract import SILVER_COLUMN_NAMES, SILVER_PARTITIONS, SILVER_TABLE
+from ridelake.contract import PICKUP, SILVER_COLUMN_NAMES, SILVER_PARTITIONS, SILVER_TABLE
 from ridelake.jobs.common import silver_rows
 from ridelake.jobs.lake import build_silver_version, read_silver
 from ridelake.plans import history
@@ -30,31 +30,38 @@ def redelivery_change_report(spark: SparkSession, source_dir: str) -> DataFrame:
 def update_silver(spark: SparkSession, root: str, current: DataFrame, legacy: DataFrame,
                   redeliveries: DataFrame, table: str = SILVER_TABLE,
                   touched_files: DataFrame | None = None, days: DataFrame | None = None,
-                  location: str | None = None) -> tuple[str, list[tuple]]:
+                  location: str | None = None) -> tuple[str, list[tuple], tuple[DataFrame, DataFrame]]:
     """Publish silver with the day partitions replaced whose rows the latest file versions change.
 
-    Only days holding a row of a re-sent file are recomputed; their new rows are checkpointed and
-    compared by fingerprint with the published days, and just the differing days are written.
-    Running it again with no newer version writes nothing. ``touched_files`` limits the recomputed
-    days to those of some re-sent files (all versions still count); a caller that knows these days
-    passes them as ``days`` instead. ``location`` is the version to start from; by default, the table's current one. Returns the new version's folder and its
-    changed days.
+    Only rows that differ between versions of a re-sent file are derived again; the other rows of the days
+    that change are taken over from the published ones as they lie. Running it again with no newer version
+    writes nothing. ``touched_files`` limits the update to the days of some re-sent files (all versions still
+    count), which are then recomputed whole; a caller that knows these days passes them as ``days`` instead.
+    ``location`` is the version to start from; by default, the table's current one. Returns the new version's
+    folder, its changed days, and the rows compared: those published before, and those that replace them.
     """
     checkpoint_root(spark)
     location = location or tables.current_location(spark, root, table)
     published = read_silver(spark, location)
     if days is None and touched_files is None:
-        days = rd.touched_days(current, redeliveries)
-    elif days is None:
-        files = F.broadcast(touched_files)
-        days = rd.touched_days(current.join(files, "source_file", "left_semi"),
-                               redeliveries.join(files, "source_file", "left_semi"))
-    days = days.checkpoint()
-    fresh = rd.silver_of_days(current, legacy, redeliveries, days).checkpoint()
-    old = published.join(F.broadcast(days), SILVER_PARTITIONS, "left_semi")
+        moved = rd.moved_rows(current, redeliveries).checkpoint()
+        fresh = rd.silver_of_moved(current, legacy, redeliveries, moved).checkpoint()
+        old, kept = rd.among(published, moved).checkpoint(), rd.among(published, moved, "left_anti")
+    else:
+        if days is None:
+            files = F.broadcast(touched_files)
+            days = rd.touched_days(current.join(files, "source_file", "left_semi"),
+                                   redeliveries.join(files, "source_file", "left_semi"))
+        days = days.checkpoint()
+        fresh = rd.silver_of_days(current, legacy, redeliveries, days).checkpoint()
+        old, kept = published.join(F.broadcast(days), SILVER_PARTITIONS, "left_semi"), None
     changed = [tuple(r) for r in rd.changed_partitions(old, fresh, SILVER_PARTITIONS).collect()]
-    return tables.publish_changes(of_partitions(fresh, changed, SILVER_PARTITIONS), changed, location,
-                                  root, table, SILVER_PARTITIONS, layout=tables.as_laid), changed
+    rows = of_partitions(fresh, changed, SILVER_PARTITIONS)
+    if kept is not None:
+        rows = (of_partitions(kept, changed, SILVER_PARTITIONS).unionByName(rows)
+                .sortWithinPartitions(*SILVER_PARTITIONS, PICKUP))
+    return tables.publish_changes(rows, changed, location, root, table, SILVER_PARTITIONS,
+                                  layout=tables.as_laid), changed, (old, fresh)
 
 
 def of_partitions(rows: DataFrame, wanted: list[tuple], partition_by: list[str]) -> DataFrame:
@@ -68,7 +75,7 @@ def of_partitions(rows: DataFrame, wanted: list[tuple], partition_by: list[str])
 def apply_to_published_silver(spark: SparkSession, root: str, current: DataFrame,
                               legacy: DataFrame, redeliveries: DataFrame, **options) -> DataFrame:
     """``update_silver``, returning the rows of the version that it ends with."""
-    location, _ = update_silver(spark, root, current, legacy, redeliveries, **options)
+    location, *_ = update_silver(spark, root, current, legacy, redeliveries, **options)
     return read_silver(spark, location)
 
 

@@ -53,7 +53,7 @@ TABLES = [SILVER_TABLE, *GOLD_PARTITIONS]
 
 
 def _values_gone(silver: DataFrame, before: DataFrame, after: DataFrame, roles: list[str]) -> DataFrame:
-    """Values of the changed days' old rows that no silver row holds any more."""
+    """Values of the rows before an update that no silver row holds any more."""
     suspects = (distinct_over_roles(before, roles, "value")
                 .subtract(distinct_over_roles(after, roles, "value")).checkpoint())
     listed = suspects.withColumnRenamed("value", "suspect")
@@ -68,8 +68,8 @@ def update_dimension(root: str, name: str, location: str, silver: DataFrame, bef
                      after: DataFrame) -> tuple[str, int]:
     """Publish a dimension anew if its values changed; returns its version and 1, or 0 if they didn't.
 
-    ``before`` and ``after`` are the changed days' silver rows. Only values that these days lost are
-    looked up in the rest of silver.
+    ``before`` and ``after`` hold at least the silver rows that went and came. Only values that these lost
+    are looked up in the rest of silver.
     """
     plan, roles, column = DIMENSIONS[name]
     spark = silver.sparkSession
@@ -87,12 +87,14 @@ def update_dimension(root: str, name: str, location: str, silver: DataFrame, bef
 
 
 def update_gold(root: str, versions: dict[str, str], silver_before: str, silver_after: str,
-                days: list[tuple]) -> dict[str, tuple[str, int]]:
+                days: list[tuple], compared: tuple[DataFrame, DataFrame] | None = None,
+                ) -> dict[str, tuple[str, int]]:
     """Carry changed silver days into the gold tables; returns each one's version and the number of its
     changed partitions.
 
     Facts are derived again for the months of these days only, and just the months that differ are
-    written. The star fact stays clustered.
+    written. The star fact stays clustered. Dimensions follow the rows of these days, before and after, or
+    fewer: ``compared`` may hold just those among which silver differs.
     """
     spark = SparkSession.getActiveSession()
     before, silver = read_silver(spark, silver_before), read_silver(spark, silver_after)
@@ -107,7 +109,7 @@ def update_gold(root: str, versions: dict[str, str], silver_before: str, silver_
         layout = cluster_layout(rows) if changed and name == FACT_TABLE else tables.as_laid
         done[name] = (tables.publish_changes(rows, changed, versions[name], root, name, FACT_PARTITIONS,
                                              layout=layout), len(changed))
-    old, new = (of_partitions(rows, days, SILVER_PARTITIONS) for rows in (before, silver))
+    old, new = compared or [of_partitions(rows, days, SILVER_PARTITIONS) for rows in (before, silver)]
     for name in DIMENSIONS:
         done[name] = update_dimension(root, name, versions[name], silver, old, new) if days else (
             versions[name], 0)
@@ -129,11 +131,11 @@ def refresh_lake(spark: SparkSession, source_dir: str, root: str,
     """
     prepare(spark, source_dir)
     checkpoint_root(spark)
-    silver, days = update_silver(
+    silver, days, compared = update_silver(
         spark, root, trips.read_current(spark, source_dir), trips.read_legacy(spark, source_dir),
         trips.read_redeliveries(spark, source_dir), location=versions[SILVER_TABLE])
     return {SILVER_TABLE: (silver, len(days))} | update_gold(
-        root, versions, versions[SILVER_TABLE], silver, days)
+        root, versions, versions[SILVER_TABLE], silver, days, compared)
 
 
 def rows_of(spark: SparkSession, name: str, location: str) -> int:

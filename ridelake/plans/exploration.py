@@ -52,12 +52,12 @@ def approx_fare_median_by_month(flat: DataFrame) -> DataFrame:
                  F.percentile_approx("fare_amount", 0.5, QUANTILE_ACCURACY).alias("median_fare")))
 
 
-def row_fingerprint(cols: list[str]) -> Column:
+def row_fingerprint(cols: list[str], salt: int = 0) -> Column:
     """A 64-bit hash of a row that tells NULL apart from any value (a NULL bitmask is hashed
-    along with the values)."""
+    along with the values). Another ``salt`` gives an independent hash."""
     mask = sum((F.when(F.col(c).isNull(), F.lit(1 << i)).otherwise(F.lit(0))
                 for i, c in enumerate(cols)), F.lit(0))
-    return F.xxhash64(mask.cast("long"), *[F.col(c) for c in cols])
+    return F.xxhash64(mask.cast("long") + F.lit(salt << 32), *[F.col(c) for c in cols])
 
 
 def approx_distinct_trips(conformed: DataFrame) -> DataFrame:

@@ -15,7 +15,10 @@ from ridelake.contract import PICKUP, SILVER_PARTITIONS, TRIP_COLUMN_NAMES
 from ridelake.operators.conform import conform
 from ridelake.operators.dimensional import BROADCAST_ROW_LIMIT, has_at_most
 from ridelake.plans.exploration import row_fingerprint
-from ridelake.plans.silver import add_calendar_parts, clean_by, silver_trips
+from ridelake.plans.silver import add_calendar_parts, clean, clean_by, silver_trips
+
+# Fingerprints that are sent to every task, at most. They take about 80 bytes each there.
+FINGERPRINT_LIMIT = 4_000_000
 
 
 def _small(df: DataFrame) -> DataFrame:
@@ -88,6 +91,32 @@ def touched_days(current: DataFrame, redeliveries: DataFrame) -> DataFrame:
                     F.dayofmonth(PICKUP).alias("day")).distinct())
 
 
+def moved_rows(current: DataFrame, redeliveries: DataFrame) -> DataFrame:
+    """Fingerprints of the rows that re-sent files don't hold in every version, the first delivery included.
+
+    Whichever of these versions silver has taken, it needs no other rows changed to take the latest. Versions
+    are compared by two hashes of each row, so that few bytes move however wide the rows are.
+    """
+    stamps = latest_stamps(redeliveries).select("source_file", "versions")
+    first = (conform(current.join(_small(stamps), "source_file", "left_semi"), keep=["source_file"])
+             .withColumn("delivered_at", F.lit(None).cast(redeliveries.schema["delivered_at"].dataType)))
+    rows = (first.unionByName(conform(redeliveries, keep=["source_file", "delivered_at"]))
+            .where(F.col(PICKUP).isNotNull())
+            .select("source_file", "delivered_at", row_fingerprint(TRIP_COLUMN_NAMES).alias("row"),
+                    row_fingerprint(TRIP_COLUMN_NAMES, salt=1).alias("check")))
+    held = (rows.repartition("row").distinct().groupBy("row", "source_file", "check")
+            .agg(F.count(F.lit(1)).alias("held_by")))
+    return (held.join(_small(stamps), "source_file").where(F.col("held_by") <= F.col("versions"))
+            .select("row").distinct())
+
+
+def among(rows: DataFrame, moved: DataFrame, how: str = "left_semi") -> DataFrame:
+    """Rows whose fingerprint is among ``moved``, or with ``left_anti`` all others."""
+    if has_at_most(moved, FINGERPRINT_LIMIT):
+        moved = F.broadcast(moved)
+    return rows.withColumn("row", row_fingerprint(TRIP_COLUMN_NAMES)).join(moved, "row", how).drop("row")
+
+
 def delivered_by_day(current: DataFrame, legacy: DataFrame) -> DataFrame:
     """Every delivered row with a pickup, conformed, with its calendar parts and source_file.
 
@@ -124,6 +153,13 @@ def in_month(df: DataFrame, year: int, month: int) -> DataFrame:
     return df.where((F.col("year") == year) & (F.col("month") == month))
 
 
+def silver_of_moved(current: DataFrame, legacy: DataFrame, redeliveries: DataFrame,
+                    moved: DataFrame) -> DataFrame:
+    """Applied silver rows with a fingerprint among ``moved`` only, each day's in one task."""
+    conformed = conform(replace_resent_files(current, redeliveries)).unionByName(conform(legacy))
+    return clean(among(conformed, moved)).repartition(*SILVER_PARTITIONS)
+
+
 def silver_of_days(current: DataFrame, legacy: DataFrame, redeliveries: DataFrame,
                    days: DataFrame) -> DataFrame:
     """Applied silver rows of the given pickup days only.

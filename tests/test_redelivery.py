@@ -109,3 +109,27 @@ def test_recomputed_days_come_laid_out_for_writing(spark, small_dir):
     rows = rd.silver_of_days(*delivered, rd.touched_days(delivered[0], delivered[2]))
     tasks = rows.select("year", "month", "day", F.spark_partition_id().alias("task")).distinct()
     assert rows.count() > 0 and tasks.count() == tasks.drop("task").distinct().count()
+
+
+def test_only_rows_that_differ_between_versions_are_derived_again(spark, scratch_dir):
+    """Made-up trips: one file's first delivery and two later versions, told apart by their totals."""
+    import datetime as dt
+
+    schema = "VendorID bigint, tpep_pickup_datetime timestamp_ntz, total_amount double, source_file string"
+
+    def rows(file, *totals):
+        return [(1, dt.datetime(2023, 3, 3, 8, 0), float(t), file) for t in totals]
+
+    current = spark.createDataFrame(rows("f", 1, 2, 3) + rows("g", 2, 9), schema)
+    sent = [(*r, dt.datetime(2023, 4, day)) for day, totals in ((1, (1, 2)), (2, (1, 3, 4))) for r in rows("f", *totals)]
+    redeliveries = spark.createDataFrame(sent, schema + ", delivered_at timestamp_ntz")
+    moved = rd.moved_rows(current, redeliveries)
+    assert sorted(r["total_amount"] for r in rd.among(conform(current), moved).collect()) == [2, 2, 3]
+    assert sorted(r["total_amount"] for r in rd.among(conform(redeliveries), moved).collect()) == [2, 3, 4]
+
+    # Whichever version silver has taken, the latest comes out, and trips of other files stay.
+    legacy = current.where("false")
+    for i, held in enumerate((current, rd.replace_resent_files(current, redeliveries.where("day(delivered_at) = 1")))):
+        tables.publish(rd.silver_trips(held, legacy), scratch_dir, f"t10.silver{i}", ["year", "month", "day"])
+        out = jobs.apply_to_published_silver(spark, scratch_dir, current, legacy, redeliveries, table=f"t10.silver{i}")
+        assert sorted(r["total_amount"] for r in out.collect()) == [1, 2, 3, 4, 9]
